@@ -30,7 +30,22 @@ def _watermarked(df: DataFrame, time: str, delay: str | None) -> DataFrame:
 
 
 def complete_rows(df: DataFrame, entity: str = ENTITY, time: str = TIME, place: str = PLACE) -> DataFrame:
-    return df.where(F.col(entity).isNotNull() & F.col(time).isNotNull() & F.col(place).isNotNull())
+    """Rows with an entity, an event time and a place.
+
+    Written as one expression over the event time, so that the optimizer
+    keeps it above a watermark: every row, complete or not, still moves the
+    watermark forward.
+    """
+    return df.where(rows_above_watermark(F.col(entity).isNotNull() & F.col(place).isNotNull(), time))
+
+
+def rows_above_watermark(condition, time: str):
+    """``condition AND time IS NOT NULL`` as a single predicate on ``time``.
+
+    Spark pushes filters below a watermark unless they refer to its event
+    time; a pushed filter would hide rows from the watermark.
+    """
+    return F.when(condition, F.col(time).isNotNull()).otherwise(F.lit(False))
 
 
 def sighting_counts(df: DataFrame, entity: str = ENTITY, time: str = TIME, place: str = PLACE,

@@ -39,3 +39,14 @@ def move(spark: SparkSession, src: str, dst: str, mtime_ms: int | None = None) -
         raise OSError(f"could not move {src} to {dst}")
     if mtime_ms is not None:
         fs.setTimes(d, int(mtime_ms), -1)
+
+
+def copy(spark: SparkSession, src: str, dst: str, mtime_ms: int | None = None) -> None:
+    """Copy one file (keeps the source); optionally set the copy's modification time."""
+    jvm = spark.sparkContext._jvm
+    sfs, s = _fs(spark, src)
+    dfs, d = _fs(spark, dst)
+    if not jvm.org.apache.hadoop.fs.FileUtil.copy(sfs, s, dfs, d, False, spark.sparkContext._jsc.hadoopConfiguration()):
+        raise OSError(f"could not copy {src} to {dst}")
+    if mtime_ms is not None:
+        dfs.setTimes(d, int(mtime_ms), -1)

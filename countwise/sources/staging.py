@@ -23,13 +23,20 @@ _EXT = {"json": "json", "text": "txt", "parquet": "parquet", "csv": "csv"}
 
 def stage_as_file_stream(df: DataFrame, batch: str | Column, watched_dir: str, staging_dir: str,
                          fmt: str = "parquet", order_by: tuple[str, ...] = (),
-                         prefix: str = "batch", options: dict | None = None) -> list[str]:
+                         prefix: str = "batch", options: dict | None = None,
+                         columns: list[str] | None = None, settle: bool = False) -> list[str]:
     """Write ``df`` as one file per batch value and move the files into ``watched_dir``.
 
     ``batch`` must be an integer column (or expression); files are named
     ``{prefix}-{batch:015d}.{ext}`` so names sort in batch order.  Rows within
-    a file follow ``order_by``.  The batch column is not written into the
-    files.  Returns the moved file paths in batch order.
+    a file follow ``order_by``.  Only ``columns`` (default: all) are written;
+    the batch column never is.  Returns the moved file paths in batch order.
+
+    With ``settle``, an empty file follows every batch file.  Spark judges
+    late rows in a micro-batch against the watermark that was current when
+    the previous micro-batch started; an empty micro-batch after each batch
+    makes that the watermark computed from all earlier batches, so late rows
+    are judged against every batch before theirs.
     """
     spark = df.sparkSession
     batch_col = batch if isinstance(batch, Column) else F.col(batch)
@@ -37,8 +44,10 @@ def stage_as_file_stream(df: DataFrame, batch: str | Column, watched_dir: str, s
     if isinstance(batch, str):
         data = data.drop(batch)
     # one task per batch value, so each batch becomes exactly one file
-    writer = (data.repartition("__batch").sortWithinPartitions("__batch", *order_by)
-              .write.mode("errorifexists").partitionBy("__batch").format(fmt))
+    ordered = data.repartition("__batch").sortWithinPartitions("__batch", *order_by)
+    if columns is not None:
+        ordered = ordered.select(*columns, "__batch")
+    writer = ordered.write.mode("errorifexists").partitionBy("__batch").format(fmt)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     writer.save(staging_dir)
@@ -48,13 +57,23 @@ def stage_as_file_stream(df: DataFrame, batch: str | Column, watched_dir: str, s
         m = re.search(r"__batch=(-?\d+)/", path)
         keyed.append((int(m.group(1)), path))
     keyed.sort()
+    empty = None
+    if settle:
+        empty_dir = join_path(staging_dir, "__empty")
+        spark.createDataFrame([], ordered.drop("__batch").schema).coalesce(1).write.format(fmt).save(empty_dir)
+        empty = fs.list_files(spark, join_path(empty_dir, "part-*"))[0]
     fs.make_dirs(spark, watched_dir)
-    base_ms = int(time.time() * 1000) - 1000 * (len(keyed) + 1)
+    step = 2 if settle else 1
+    base_ms = int(time.time() * 1000) - 1000 * step * (len(keyed) + 1)
     moved = []
+    ext = _EXT.get(fmt, fmt)
     for i, (value, path) in enumerate(keyed):
-        target = join_path(watched_dir, f"{prefix}-{value:015d}.{_EXT.get(fmt, fmt)}")
-        fs.move(spark, path, target, mtime_ms=base_ms + 1000 * i)
+        target = join_path(watched_dir, f"{prefix}-{value:015d}.{ext}")
+        fs.move(spark, path, target, mtime_ms=base_ms + 1000 * step * i)
         moved.append(target)
+        if empty is not None:
+            fs.copy(spark, empty, join_path(watched_dir, f"{prefix}-{value:015d}-settle.{ext}"),
+                    mtime_ms=base_ms + 1000 * (step * i + 1))
     return moved
 
 
