@@ -4,8 +4,9 @@ A global numbering never funnels rows through one partition.  Rows are
 range-partitioned on the sort key plus a tie-breaking column (so even one
 value holding a third of all rows is spread over many ranges), sorted within
 each range, tagged with their index in the range, and materialized once.
-The per-range row counts (one row per partition) give each range its offset,
-and a broadcast join of that small table adds the global position.
+The per-range row counts (one number per partition) give each range its
+offset, applied as a literal map from partition to offset: no join and no
+single-partition step.
 """
 
 from __future__ import annotations
@@ -50,13 +51,16 @@ def number_in_order(df: DataFrame, order: list[Column], tiebreak: list[str],
     tagged = ranged.withColumn("__rid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("__rid"), _INDEX_BITS)
     index = F.col("__rid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
-    counts = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    # one row per partition: the broadcast side is bounded by the partition count
-    numbered = (tagged.join(F.broadcast(offsets), part == F.col("__part"))
-                .withColumn(position, (F.col("__offset") + index + 1).cast("bigint"))
-                .drop("__rid", "__part", "__offset"))
+    # one count per range partition: bounded by the partition count, not the data
+    counts = sorted((int(r[0]), int(r[1])) for r in
+                    tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1))).collect())
+    offsets, running = [], 0
+    for p, n_rows in counts:
+        offsets += [F.lit(p), F.lit(running)]
+        running += n_rows
+    offset = F.element_at(F.create_map(*offsets), part) if offsets else F.lit(0)
+    numbered = (tagged.withColumn(position, (offset + index + 1).cast("bigint"))
+                .drop("__rid"))
     return numbered.sortWithinPartitions(position)
 
 

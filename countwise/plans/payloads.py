@@ -27,7 +27,7 @@ INGEST_COLUMNS = ["msg_offset", "publish_time", "id", "mac", "capture_time", "ln
 
 
 def payload_stream(spark: SparkSession, tables: str, work_dir: str, per: str = "hour",
-                   settle: bool = True) -> DataFrame:
+                   settle: bool = False) -> DataFrame:
     """The raw topic archive as a stream in offset order, one micro-batch per
     publish hour (or day)."""
     df = read_table(spark, tables, "probe_payloads")

@@ -17,11 +17,11 @@ from countwise.sources.staging import stage_as_file_stream
 
 
 def replay_as_stream(df: DataFrame, batch: Column, work_dir: str, name: str,
-                     order_by: tuple[str, ...] = (), settle: bool = True) -> DataFrame:
+                     order_by: tuple[str, ...] = (), settle: bool = False) -> DataFrame:
     """Stage ``df`` as Parquet files (one per batch value) and open them as a stream.
 
-    ``settle`` (for watermarked queries) puts an empty micro-batch after each
-    batch, so a batch's late rows are judged against all batches before it.
+    ``settle`` puts an empty micro-batch after each batch, for queries that
+    must run with Spark's default (one batch behind) late-row watermark.
     """
     spark = df.sparkSession
     watched = join_path(work_dir, name, "watched")

@@ -61,8 +61,34 @@ def _collector(spark: SparkSession) -> _Collector:
     return _COLLECTORS[key]
 
 
+# Judging late rows against the watermark of the current micro-batch (all
+# earlier batches) rather than the one before it.  Spark reads the setting
+# when a query starts; it allows one chain of stateful operators.
+EXACT_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
+def start_query(spark: SparkSession, writer: DataStreamWriter, exact_lateness: bool = True,
+                **start_args) -> StreamingQuery:
+    """Start a query; with ``exact_lateness`` a row is late when its event
+    time (or window end) is at or before the greatest event time of all
+    earlier micro-batches minus the delay."""
+    saved = {}
+    if exact_lateness:
+        for key, value in EXACT_LATENESS.items():
+            saved[key] = spark.conf.get(key, None)
+            spark.conf.set(key, value)
+    try:
+        return writer.start(**start_args)
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_available_now(spark: SparkSession, writer: DataStreamWriter, checkpoint: str,
-                      wait_seconds: float = 30.0) -> QueryReport:
+                      wait_seconds: float = 30.0, exact_lateness: bool = True) -> QueryReport:
     """Run ``writer`` over all data available now (then stop) with a checkpoint.
 
     Restarting with the same checkpoint continues where the last run
@@ -70,7 +96,8 @@ def run_available_now(spark: SparkSession, writer: DataStreamWriter, checkpoint:
     sinks see each micro-batch at most once more (they are idempotent).
     """
     collector = _collector(spark)
-    query: StreamingQuery = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = start_query(spark, writer.option("checkpointLocation", checkpoint).trigger(availableNow=True),
+                        exact_lateness)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
