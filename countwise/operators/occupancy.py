@@ -32,11 +32,15 @@ def _watermarked(df: DataFrame, time: str, delay: str | None) -> DataFrame:
 def complete_rows(df: DataFrame, entity: str = ENTITY, time: str = TIME, place: str = PLACE) -> DataFrame:
     """Rows with an entity, an event time and a place.
 
-    Written as one expression over the event time, so that the optimizer
-    keeps it above a watermark: every row, complete or not, still moves the
-    watermark forward.
+    On a stream it is written as one expression over the event time, so
+    the optimizer keeps it above a watermark: every row, complete or not,
+    still moves the watermark forward.  On a batch it is a plain conjunction
+    that reaches the Parquet scan.
     """
-    return df.where(rows_above_watermark(F.col(entity).isNotNull() & F.col(place).isNotNull(), time))
+    present = F.col(entity).isNotNull() & F.col(place).isNotNull()
+    if df.isStreaming:
+        return df.where(rows_above_watermark(present, time))
+    return df.where(present & F.col(time).isNotNull())
 
 
 def rows_above_watermark(condition, time: str):

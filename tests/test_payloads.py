@@ -108,3 +108,18 @@ def test_payload_edge_cases(spark):
     assert got[1]["capture_time"] == dt.datetime(2026, 3, 2, 0, 14, 31)
     assert got[5]["id"] is None and got[5]["brand"] is None
     assert [k for k, v in got.items() if v is None] == [2, 3, 4, 7, 8, 9, 10, 11, 12]
+
+
+def test_payload_streams_equal_sighting_streams_over_decoded_rows(spark, sf001, scratch):
+    """The raw-topic stream jobs equal the sighting-stream statements applied to
+    the accepted decoded payloads, with publish time as arrival time."""
+    from countwise.plans import payloads, probe_streams
+    from tests.oracle import assert_same
+
+    raw = spark.read.parquet(f"{sf001}/probe_payloads.parquet")
+    decoded = decode_probe_payloads(raw).where("reject_reason is null")
+    decoded.select(F.col("msg_offset").alias("msg_id"), F.col("publish_time").alias("ingest_time"),
+                   "mac", "capture_time", "lng_lat") \
+        .write.parquet(f"{scratch}/probe_sightings.parquet")
+    assert_same(payloads.payload_sighting_counts(spark, sf001), scratch, probe_streams.SIGHTING_COUNTS_SQL)
+    assert_same(payloads.payload_occupancy(spark, sf001), scratch, probe_streams.OCCUPANCY_SQL)
