@@ -50,3 +50,13 @@ def window_text(start: str | Column, end: str | Column) -> Column:
 def time_micros(c: str | Column) -> Column:
     """Microseconds since the epoch: an exact numeric key for any timestamp precision."""
     return F.unix_micros(col_of(c))
+
+
+def rows_above_watermark(condition: Column, time: str) -> Column:
+    """``condition AND time IS NOT NULL`` as a single predicate on ``time``.
+
+    Spark pushes filters below a watermark unless they refer to its event
+    time; a pushed filter would hide rows from the watermark, which must see
+    every row.
+    """
+    return F.when(condition, F.col(time).isNotNull()).otherwise(F.lit(False))

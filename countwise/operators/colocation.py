@@ -17,7 +17,8 @@ an adjacent bucket:
 * the explicit pair list is a band join on (place, bucket) against the
   three neighbour buckets, after collapsing repeated records into weights;
   each pair is found exactly once and then expanded to its multiplicity;
-* counts at any time use the closed form n * (N - n) per entity and place.
+* counts at any time use the closed form n * (N - n) per entity and place,
+  with the place totals joined back (no window over a whole place).
 """
 
 from __future__ import annotations
@@ -110,8 +111,10 @@ def pair_counts_any_time(df: DataFrame, place, entity: str, out: str = "pairs")
     other entities at any time; positive only."""
     places = _cols(place)
     per_entity = df.groupBy(*places, entity).agg(F.count(F.lit(1)).alias("__n"))
-    total = F.sum("__n").over(Window.partitionBy(*places))
-    return (per_entity.withColumn("__total", total)
+    # totals per place joined back on the place: adaptive execution splits a
+    # busy place's rows over several tasks (skew join) or broadcasts the totals
+    totals = per_entity.groupBy(*places).agg(F.sum("__n").alias("__total"))
+    return (per_entity.join(totals, places)
             .select(*places, entity, (F.col("__n") * (F.col("__total") - F.col("__n"))).alias(out))
             .where(F.col(out) > 0))
 

@@ -12,10 +12,10 @@ window too, so a busy place is spread over all of its minutes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from countwise.functions.times import time_micros, window_text
+from countwise.functions.times import rows_above_watermark, time_micros, window_text
 
 from countwise.operators import colocation
 
@@ -43,15 +43,6 @@ def complete_rows(df: DataFrame, entity: str = ENTITY, time: str = TIME, place:
     return df.where(present & F.col(time).isNotNull())
 
 
-def rows_above_watermark(condition, time: str):
-    """``condition AND time IS NOT NULL`` as a single predicate on ``time``.
-
-    Spark pushes filters below a watermark unless they refer to its event
-    time; a pushed filter would hide rows from the watermark.
-    """
-    return F.when(condition, F.col(time).isNotNull()).otherwise(F.lit(False))
-
-
 def sighting_counts(df: DataFrame, entity: str = ENTITY, time: str = TIME, place: str = PLACE,
                     delay: str | None = DELAY, duration: str = MINUTE) -> DataFrame:
     """Distinct event times per (window, place, entity): ``window_start,
@@ -133,7 +124,6 @@ def occupancy_alert(df: DataFrame, minimum: int = 2, entity: str = ENTITY, time:
 
 def busiest_place_minutes(occ: DataFrame, n: int = 10, place: str = PLACE, count: str = "devices") -> DataFrame:
     """Top ``n`` (minute, place) by distinct devices; ties by window_start then place."""
-    from pyspark.sql import Window
     order = [F.col(count).desc(), F.col("window_start").asc(), F.col(place).asc()]
     top = occ.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"),
