@@ -50,3 +50,27 @@ def copy(spark: SparkSession, src: str, dst: str, mtime_ms: int | None = None) -
         raise OSError(f"could not copy {src} to {dst}")
     if mtime_ms is not None:
         dfs.setTimes(d, int(mtime_ms), -1)
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write (or replace) a small text file, such as a marker or a per-batch figure."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_texts(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """Contents of the small text files matching a glob, by path."""
+    result = {}
+    jvm = spark.sparkContext._jvm
+    for path in list_files(spark, pattern):
+        fs, p = _fs(spark, path)
+        stream = fs.open(p)
+        try:
+            result[path] = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+    return result

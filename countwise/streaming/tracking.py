@@ -11,10 +11,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from countwise.operators.streams import first_rows_per_key
 from countwise.session import join_path
+from countwise.sources import fs
 from countwise.streaming.sinks import EPOCH, EpochTable
 
 
@@ -23,26 +23,28 @@ class LateRows:
 
     For batch ``b`` the watermark is the greatest event time of batches
     before ``b`` minus ``delay_seconds``; a row is late when its event time
-    is at or before it.  Late rows go to ``late_rows``; each batch's greatest
-    event time goes to ``batch_max`` (one row per batch).
+    is at or before it.  Late rows go to the ``late_rows`` table; each
+    batch's greatest event time is kept as one small file per batch.
     """
 
     def __init__(self, work_dir: str, time: str = "capture_time", delay_seconds: int = 60):
         self.time = time
         self.delay = dt.timedelta(seconds=delay_seconds)
         self.late = EpochTable(join_path(work_dir, "late_rows"))
-        self.maxes = EpochTable(join_path(work_dir, "batch_max"))
+        self.max_dir = join_path(work_dir, "batch_max")
         self._known: dict[int, dt.datetime | None] | None = None
 
     def _load(self, spark) -> dict[int, dt.datetime | None]:
         if self._known is None:
-            schema = T.StructType([T.StructField("max_time", T.TimestampType())])
-            rows = self.maxes.read(spark, schema).collect()
-            self._known = {int(r[EPOCH]): r["max_time"] for r in rows}
+            self._known = {}
+            for path, text in fs.read_small_texts(spark, join_path(self.max_dir, "*.txt")).items():
+                batch_id = int(path.rsplit("/", 1)[1].split(".")[0])
+                self._known[batch_id] = dt.datetime.fromisoformat(text) if text else None
         return self._known
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        known = self._load(batch.sparkSession)
+        spark = batch.sparkSession
+        known = self._load(spark)
         earlier = [v for k, v in known.items() if k < epoch_id and v is not None]
         t = F.col(self.time)
         if earlier:
@@ -51,9 +53,10 @@ class LateRows:
         else:
             late = batch.limit(0)
         self.late.write(late, epoch_id)
-        batch_max = batch.agg(F.max(t).alias("max_time"))
-        self.maxes.write(batch_max, epoch_id)
-        known[int(epoch_id)] = batch_max.first()["max_time"]
+        batch_max = batch.agg(F.max(t)).first()[0]
+        fs.write_small_text(spark, join_path(self.max_dir, f"{int(epoch_id)}.txt"),
+                            batch_max.isoformat() if batch_max else "")
+        known[int(epoch_id)] = batch_max
 
 
 class FirstPerKey:
