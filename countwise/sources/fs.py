@@ -74,3 +74,9 @@ def read_small_texts(spark: SparkSession, pattern: str) -> dict[str, str]:
         finally:
             stream.close()
     return result
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes under a file or folder."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())

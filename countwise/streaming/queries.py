@@ -1,5 +1,11 @@
 """Helpers that run a streaming DataFrame into a sink and hand back the
-sink's content as a batch DataFrame."""
+sink's content as a batch DataFrame.
+
+A new query's state partitions are sized from the input staged under its
+work folder (one per 128 MB, capped by ``spark.sql.shuffle.partitions``):
+a small replay does not pay for hundreds of state stores per micro-batch,
+and a large one gets the session's full parallelism.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +14,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countwise.session import join_path
-from countwise.streaming.runner import QueryReport, run_available_now
+from countwise.sources import fs
+from countwise.streaming.runner import QueryReport, run_available_now, state_partitions_for
+
+
+def _sized(spark: SparkSession, work_dir: str, state_partitions: int | None) -> int:
+    """State partitions: as given, or sized from the input staged under ``work_dir``."""
+    if state_partitions:
+        return state_partitions
+    staged = fs.total_bytes(spark, work_dir) if fs.exists(spark, work_dir) else 0
+    return state_partitions_for(spark, staged)
 from countwise.streaming.sinks import EPOCH, EpochTable, latest_by_key
 
 
 def run_updates(result: DataFrame, work_dir: str, keys: list[str], as_json: bool = False,
-                json_options: dict | None = None) -> tuple[DataFrame, QueryReport]:
+                json_options: dict | None = None,
+                state_partitions: int | None = None) -> tuple[DataFrame, QueryReport]:
     """Run ``result`` in update mode into a table of updates and return its
     latest state per key.  With ``as_json`` each update is stored as one
     JSON message (a changelog a relay can carry)."""
@@ -26,7 +42,8 @@ def run_updates(result: DataFrame, work_dir: str, keys: list[str], as_json: bool
     else:
         sink = EpochTable(join_path(work_dir, "updates"))
     report = run_available_now(spark, result.writeStream.outputMode("update").foreachBatch(sink),
-                               join_path(work_dir, "checkpoint"))
+                               join_path(work_dir, "checkpoint"),
+                               state_partitions=_sized(spark, work_dir, state_partitions))
     if as_json:
         raw = sink.read(spark, T.StructType([T.StructField("value", T.StringType())]))
         updates = raw.select(F.from_json("value", schema, json_options or {}).alias("r"), EPOCH).select("r.*", EPOCH)
@@ -35,23 +52,25 @@ def run_updates(result: DataFrame, work_dir: str, keys: list[str], as_json: bool
     return latest_by_key(updates, keys), report
 
 
-def run_append_files(result: DataFrame, work_dir: str, fmt: str = "parquet",
-                     name: str = "output") -> tuple[DataFrame, QueryReport]:
+def run_append_files(result: DataFrame, work_dir: str, fmt: str = "parquet", name: str = "output",
+                     state_partitions: int | None = None) -> tuple[DataFrame, QueryReport]:
     """Run ``result`` in append mode into a file sink (exactly once through
     its commit log) and return the written rows."""
     spark = result.sparkSession
     path = join_path(work_dir, name)
     writer = result.writeStream.outputMode("append").format(fmt).option("path", path)
-    report = run_available_now(spark, writer, join_path(work_dir, "checkpoint-" + name))
+    report = run_available_now(spark, writer, join_path(work_dir, "checkpoint-" + name),
+                               state_partitions=_sized(spark, work_dir, state_partitions))
     return spark.read.schema(result.schema).format(fmt).load(path), report
 
 
 def run_batches(result: DataFrame, work_dir: str, fn, output_mode: str = "append",
-                name: str = "batches") -> QueryReport:
+                name: str = "batches", state_partitions: int | None = None) -> QueryReport:
     """Run ``result`` with a per-micro-batch function ``fn(batch, batch_id)``."""
     spark = result.sparkSession
     return run_available_now(spark, result.writeStream.outputMode(output_mode).foreachBatch(fn),
-                             join_path(work_dir, "checkpoint-" + name))
+                             join_path(work_dir, "checkpoint-" + name),
+                             state_partitions=_sized(spark, work_dir, state_partitions))
 
 
 def save_report(spark: SparkSession, report: QueryReport, work_dir: str, name: str = "report") -> DataFrame:

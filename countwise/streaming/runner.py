@@ -67,16 +67,29 @@ def _collector(spark: SparkSession) -> _Collector:
 EXACT_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
+def state_partitions_for(spark: SparkSession, input_bytes: int,
+                         bytes_per_partition: int = 128 * 1024 * 1024) -> int:
+    """State partitions for a stream over ``input_bytes`` of input: one per
+    ``bytes_per_partition``, at least one, at most the session's shuffle
+    partitions.  A stateful query keeps this number for its whole life (it
+    is stored in the checkpoint), so it is sized from the whole input."""
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-int(input_bytes) // bytes_per_partition)))
+
+
 def start_query(spark: SparkSession, writer: DataStreamWriter, exact_lateness: bool = True,
-                **start_args) -> StreamingQuery:
+                state_partitions: int | None = None, **start_args) -> StreamingQuery:
     """Start a query; with ``exact_lateness`` a row is late when its event
     time (or window end) is at or before the greatest event time of all
-    earlier micro-batches minus the delay."""
+    earlier micro-batches minus the delay.  ``state_partitions`` sets the
+    partition count of a new query's state (ignored on restart)."""
+    settings = dict(EXACT_LATENESS) if exact_lateness else {}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(int(state_partitions))
     saved = {}
-    if exact_lateness:
-        for key, value in EXACT_LATENESS.items():
-            saved[key] = spark.conf.get(key, None)
-            spark.conf.set(key, value)
+    for key, value in settings.items():
+        saved[key] = spark.conf.get(key, None)
+        spark.conf.set(key, value)
     try:
         return writer.start(**start_args)
     finally:
@@ -88,7 +101,8 @@ def start_query(spark: SparkSession, writer: DataStreamWriter, exact_lateness: b
 
 
 def run_available_now(spark: SparkSession, writer: DataStreamWriter, checkpoint: str,
-                      wait_seconds: float = 30.0, exact_lateness: bool = True) -> QueryReport:
+                      wait_seconds: float = 30.0, exact_lateness: bool = True,
+                      state_partitions: int | None = None) -> QueryReport:
     """Run ``writer`` over all data available now (then stop) with a checkpoint.
 
     Restarting with the same checkpoint continues where the last run
@@ -97,7 +111,7 @@ def run_available_now(spark: SparkSession, writer: DataStreamWriter, checkpoint:
     """
     collector = _collector(spark)
     query = start_query(spark, writer.option("checkpointLocation", checkpoint).trigger(availableNow=True),
-                        exact_lateness)
+                        exact_lateness, state_partitions)
     query.awaitTermination()
     error = query.exception()
     if error is not None:

@@ -55,3 +55,11 @@ def test_text_stream_counts_each_file_once(spark, scratch):
                          fmt="text", order_by=("line_id",), columns=["value"])
     assert run() == {"a": 3, "b": 1, "": 2, "\tb": 1}
     assert os.path.isdir(join_path(scratch, "job", "checkpoint"))
+
+
+def test_state_partitions_follow_input_size(spark):
+    from countwise.streaming.runner import state_partitions_for
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert state_partitions_for(spark, 0) == 1
+    assert state_partitions_for(spark, 300 * 1024 * 1024) == min(cap, 3)
+    assert state_partitions_for(spark, 10 ** 15) == cap
