@@ -117,7 +117,9 @@ def probe_place_headcount(spark: SparkSession, tables: str) -> DataFrame:
 def capture_time_labels(spark: SparkSession, tables: str) -> DataFrame:
     """One label per message: ``msg_id, label`` ('2026--03--02 08:05:09')."""
     df = sightings(spark, tables).where(F.col("capture_time").isNotNull())
-    return df.select("msg_id", producer_label("capture_time").alias("label")).dropDuplicates(["msg_id"])
+    # copies of a message are equal rows, so (msg_id, capture_time) is one row per message
+    return df.select("msg_id", "capture_time").distinct().select(
+        "msg_id", producer_label("capture_time").alias("label"))
 
 
 def probe_messages(df: DataFrame) -> DataFrame:
