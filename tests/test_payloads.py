@@ -18,7 +18,7 @@ class _Num:
 
 
 def _decode(payload):
-    """Reference decoder: returns the 19 fields, or None when rejected."""
+    """Plain-Python decoder of the same rules: the 19 fields, or None when rejected."""
     if payload is None:
         return None
     try:
