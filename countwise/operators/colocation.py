@@ -105,6 +105,22 @@ def pairs_within_gap(df: DataFrame, place, entity: str, time: str, gap: int,
     return expanded.select(*places, entity + s1, time + s1, entity + s2, time + s2)
 
 
+def partner_counts_within_gap(df: DataFrame, place, entity: str, time: str, gap: int,
+                              out: str = "partners") -> DataFrame:
+    """Per (place, entity): how many distinct other entities had a record at
+    the place within ``gap`` of one of the entity's records; positive only.
+
+    Repeated records do not matter here, so records are made distinct first;
+    pairs come from the bucketed band join and are reduced to distinct
+    (place, entity, partner) before counting.
+    """
+    places = _cols(place)
+    records = df.select(*places, entity, time).distinct()
+    pairs = pairs_within_gap(records, places, entity, time, gap)
+    return (pairs.select(*places, F.col(entity + "_1").alias(entity), F.col(entity + "_2").alias("__partner"))
+            .distinct().groupBy(*places, entity).agg(F.count(F.lit(1)).alias(out)))
+
+
 def pair_counts_any_time(df: DataFrame, place, entity: str, out: str = "pairs") -> DataFrame:
     """Per (place, entity): n * (N - n) with n the entity's records at the
     place and N all records there, that is, ordered pairs with records of

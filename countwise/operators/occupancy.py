@@ -147,6 +147,12 @@ def capture_headcount(df: DataFrame, gap_micros: int = GAP_MICROS) -> DataFrame:
     return colocation.headcount_within_gap(caps, PLACE, ENTITY, "__t", gap_micros, out="devices")
 
 
+def capture_partners(df: DataFrame, gap_micros: int = GAP_MICROS) -> DataFrame:
+    """Per (lng_lat, mac): distinct other devices captured there within the gap."""
+    caps = distinct_captures(df).withColumn("__t", time_micros(TIME))
+    return colocation.partner_counts_within_gap(caps.drop(TIME), PLACE, ENTITY, "__t", gap_micros)
+
+
 def coincident_messages(df: DataFrame) -> DataFrame:
     """(capture_time, lng_lat) carried by at least two distinct messages."""
     rows = df.where(F.col(TIME).isNotNull() & F.col(PLACE).isNotNull()).select(PLACE, TIME, "msg_id").distinct()

@@ -67,6 +67,14 @@ WHERE abs(epoch_us(a.capture_time) - epoch_us(b.capture_time)) <= 60000000
 GROUP BY a.lng_lat
 """
 
+# Distinct other devices captured within 60 seconds, per place and device.
+PROBE_COLOCATION_PARTNERS_SQL = _CAPS + """
+SELECT a.lng_lat, a.mac, count(DISTINCT b.mac) AS partners
+FROM c a JOIN c b ON a.lng_lat = b.lng_lat AND a.mac <> b.mac
+WHERE abs(epoch_us(a.capture_time) - epoch_us(b.capture_time)) <= 60000000
+GROUP BY a.lng_lat, a.mac
+"""
+
 # The producer's text label of each message's capture time.
 CAPTURE_TIME_LABELS_SQL = """
 SELECT DISTINCT msg_id, strftime(capture_time AT TIME ZONE 'UTC', '%Y--%m--%d %H:%M:%S') AS label
@@ -114,6 +122,11 @@ def probe_place_headcount(spark: SparkSession, tables: str) -> DataFrame:
     return occupancy.capture_headcount(sightings(spark, tables))
 
 
+def probe_colocation_partners(spark: SparkSession, tables: str) -> DataFrame:
+    """Per (lng_lat, mac): distinct other devices captured within 60 seconds: ``partners``."""
+    return occupancy.capture_partners(sightings(spark, tables))
+
+
 def capture_time_labels(spark: SparkSession, tables: str) -> DataFrame:
     """One label per message: ``msg_id, label`` ('2026--03--02 08:05:09')."""
     df = sightings(spark, tables).where(F.col("capture_time").isNotNull())

@@ -100,6 +100,11 @@ def test_colocation_matches_brute_force(spark):
     got_counts = {(r[0], r[1]): r[2] for r in
                   colocation.pair_counts_within_gap(w, "p", "e", "t", 60, weight="weight").collect()}
     assert got_counts == counts
+    partners = {}
+    for p, e1, _, e2, _ in want_pairs:
+        partners.setdefault((p, e1), set()).add(e2)
+    got_partners = {(r[0], r[1]): r[2] for r in colocation.partner_counts_within_gap(df, "p", "e", "t", 60).collect()}
+    assert got_partners == {k: len(v) for k, v in partners.items()}
     heads = {}
     for p, e in counts:
         heads[p] = heads.get(p, 0) + 1
