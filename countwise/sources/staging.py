@@ -65,13 +65,15 @@ def stage_as_file_stream(df: DataFrame, batch: str | Column, watched_dir: str, s
     fs.make_dirs(spark, watched_dir)
     step = 2 if settle else 1
     base_ms = int(time.time() * 1000) - 1000 * step * (len(keyed) + 1)
-    moved = []
+    moved, moves = [], []
     ext = _EXT.get(fmt, fmt)
     for i, (value, path) in enumerate(keyed):
         target = join_path(watched_dir, f"{prefix}-{value:015d}.{ext}")
-        fs.move(spark, path, target, mtime_ms=base_ms + 1000 * step * i)
+        moves.append((path, target, base_ms + 1000 * step * i))
         moved.append(target)
-        if empty is not None:
+    fs.move_all(spark, moves)
+    if empty is not None:
+        for i, (value, _) in enumerate(keyed):
             fs.copy(spark, empty, join_path(watched_dir, f"{prefix}-{value:015d}-settle.{ext}"),
                     mtime_ms=base_ms + 1000 * (step * i + 1))
     return moved
