@@ -1,4 +1,4 @@
-"""Time helpers: epoch conversions, tumbling windows and text labels."""
+"""Time helpers: epoch conversions, numeric time keys and text labels."""
 
 from __future__ import annotations
 
@@ -13,29 +13,12 @@ PRODUCER_LABEL_FORMAT = "yyyy--MM--dd HH:mm:ss"
 # Window text in published messages, as '[start, end]' with this format.
 WINDOW_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-MINUTE = "1 minute"
-
 
 def epoch_seconds_floor(c: str | Column) -> Column:
     """Whole epoch seconds of a timestamp, rounded down."""
     return F.floor(F.unix_micros(col_of(c)) / F.lit(1_000_000)).cast("bigint")
 
 
-def seconds_to_timestamp(c: str | Column) -> Column:
-    return F.timestamp_seconds(col_of(c))
-
-
-def minute_window(c: str | Column, duration: str = MINUTE) -> Column:
-    """Epoch-aligned tumbling window struct (start inclusive, end exclusive)."""
-    return F.window(col_of(c), duration)
-
-
-def flatten_window(window_col: str = "window") -> list[Column]:
-    """window struct -> window_start, window_end columns."""
-    return [F.col(f"{window_col}.start").alias("window_start"),
-            F.col(f"{window_col}.end").alias("window_end")]
-
-
 def producer_label(c: str | Column) -> Column:
     """Render a timestamp as the producer's label, e.g. '2026--03--02 08:05:09'."""
     return F.date_format(col_of(c), PRODUCER_LABEL_FORMAT)

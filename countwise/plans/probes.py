@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countwise.functions.records import probe_record_json
 from countwise.functions.times import producer_label
 from countwise.operators import occupancy
 from countwise.sources.tables import read_table
@@ -133,8 +132,3 @@ def capture_time_labels(spark: SparkSession, tables: str) -> DataFrame:
     # copies of a message are equal rows, so (msg_id, capture_time) is one row per message
     return df.select("msg_id", "capture_time").distinct().select(
         "msg_id", producer_label("capture_time").alias("label"))
-
-
-def probe_messages(df: DataFrame) -> DataFrame:
-    """One JSON message (``value``) per probe row, capture time as epoch seconds."""
-    return df.select(probe_record_json(df).alias("value"))

@@ -28,12 +28,6 @@ def read_face_csv(spark: SparkSession, path: str) -> DataFrame:
             .schema(FACE_TRACE_CSV_SCHEMA).csv(path))
 
 
-def read_action_json(spark: SparkSession, path: str) -> DataFrame:
-    """JSON-lines user-action files with the declared schema (eventTime, action, district)."""
-    ensure_utc(spark)
-    return spark.read.schema(ACTION_LINE_SCHEMA).json(path)
-
-
 def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New files of a watched folder as a stream of lines, with their file name."""
     reader = spark.readStream
