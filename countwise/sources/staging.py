@@ -1,10 +1,12 @@
 """Publish a table as a file stream.
 
-Rows are grouped into one file per value of a batch column, written under a
-staging folder, and then each file is moved whole into the watched folder,
-in batch order, with increasing modification times.  A file-stream reader
-on the watched folder therefore never sees a half-written file, and with
-``maxFilesPerTrigger=1`` reads exactly one batch per micro-batch, in order.
+Rows are grouped by a batch column into exactly ``files_per_batch`` files
+per batch value, written under a staging folder by many tasks in parallel,
+and then moved whole into the watched folder in batch order, with
+increasing modification times (a batch with fewer non-empty parts is padded
+with empty files).  A file-stream reader on the watched folder therefore
+never sees a half-written file, and with ``maxFilesPerTrigger`` equal to
+``files_per_batch`` reads exactly one batch per micro-batch, in order.
 """
 
 from __future__ import annotations
@@ -21,61 +23,94 @@ from countwise.session import join_path
 _EXT = {"json": "json", "text": "txt", "parquet": "parquet", "csv": "csv"}
 
 
+def files_per_batch_for(input_bytes: int, batches: int, bytes_per_file: int = 128 * 1024 * 1024) -> int:
+    """Files per batch so that one file holds about ``bytes_per_file``."""
+    per_batch = int(input_bytes) // max(int(batches), 1)
+    return max(1, -(-per_batch // bytes_per_file))
+
+
+def _empty_file(df: DataFrame, fmt: str, folder: str, options: dict) -> str:
+    """One empty file of the format (with the schema, where the format has one)."""
+    spark = df.sparkSession
+    writer = spark.createDataFrame([], df.schema).coalesce(1).write.format(fmt)
+    for key, value in options.items():
+        writer = writer.option(key, value)
+    writer.save(folder)
+    parts = fs.list_files(spark, join_path(folder, "part-*"))
+    if parts:
+        return parts[0]
+    path = join_path(folder, "part-empty")
+    fs.write_small_text(spark, path, "")
+    return path
+
+
 def stage_as_file_stream(df: DataFrame, batch: str | Column, watched_dir: str, staging_dir: str,
                          fmt: str = "parquet", order_by: tuple[str, ...] = (),
                          prefix: str = "batch", options: dict | None = None,
-                         columns: list[str] | None = None, settle: bool = False) -> list[str]:
-    """Write ``df`` as one file per batch value and move the files into ``watched_dir``.
+                         columns: list[str] | None = None, settle: bool = False,
+                         files_per_batch: int = 1) -> list[str]:
+    """Write ``df`` as ``files_per_batch`` files per batch value and move them into ``watched_dir``.
 
     ``batch`` must be an integer column (or expression); files are named
-    ``{prefix}-{batch:015d}.{ext}`` so names sort in batch order.  Rows within
-    a file follow ``order_by``.  Only ``columns`` (default: all) are written;
-    the batch column never is.  Returns the moved file paths in batch order.
-
-    With ``settle``, an empty file follows every batch file.  Spark judges
-    late rows in a micro-batch against the watermark that was current when
-    the previous micro-batch started; an empty micro-batch after each batch
-    makes that the watermark computed from all earlier batches, so late rows
-    are judged against every batch before theirs.
+    ``{prefix}-{batch:015d}[-{part:05d}].{ext}`` so names sort in batch order.
+    Rows within a file follow ``order_by`` (with one file per batch, that is
+    the batch's order).  Only ``columns`` (default: all) are written; the
+    batch column never is.  Returns the moved file paths in batch order.
+
+    With ``settle``, one empty batch (``files_per_batch`` empty files)
+    follows every batch.  With Spark's default settings, late rows in a
+    micro-batch are judged against the watermark current when the previous
+    micro-batch started; an empty micro-batch after each batch makes that the
+    watermark of all earlier batches.
     """
     spark = df.sparkSession
+    k = max(1, int(files_per_batch))
+    options = options or {}
     batch_col = batch if isinstance(batch, Column) else F.col(batch)
     data = df.withColumn("__batch", batch_col.cast("bigint"))
     if isinstance(batch, str):
         data = data.drop(batch)
-    # one task per batch value, so each batch becomes exactly one file
-    ordered = data.repartition("__batch").sortWithinPartitions("__batch", *order_by)
-    if columns is not None:
-        ordered = ordered.select(*columns, "__batch")
-    writer = ordered.write.mode("errorifexists").partitionBy("__batch").format(fmt)
-    for key, value in (options or {}).items():
+    payload = columns if columns is not None else [c for c in data.columns if c != "__batch"]
+    part = F.pmod(F.hash(*[F.col(c) for c in payload]), F.lit(k)) if k > 1 else F.lit(0)
+    data = data.withColumn("__part", part)
+    # each (batch, part) lands in one task, so it becomes exactly one file;
+    # different parts of one batch are written by different tasks
+    ordered = data.repartition("__batch", "__part").sortWithinPartitions("__batch", "__part", *order_by)
+    ordered = ordered.select(*payload, "__batch", "__part")
+    writer = ordered.write.mode("errorifexists").partitionBy("__batch", "__part").format(fmt)
+    for key, value in options.items():
         writer = writer.option(key, value)
     writer.save(staging_dir)
-    files = fs.list_files(spark, join_path(staging_dir, "__batch=*", "part-*"))
-    keyed = []
-    for path in files:
-        m = re.search(r"__batch=(-?\d+)/", path)
-        keyed.append((int(m.group(1)), path))
-    keyed.sort()
+
+    found: dict[tuple[int, int], str] = {}
+    for path in fs.list_files(spark, join_path(staging_dir, "__batch=*", "__part=*", "part-*")):
+        m = re.search(r"__batch=(-?\d+)/__part=(\d+)/", path)
+        found[(int(m.group(1)), int(m.group(2)))] = path
+    batches = sorted({b for b, _ in found})
     empty = None
-    if settle:
-        empty_dir = join_path(staging_dir, "__empty")
-        spark.createDataFrame([], ordered.drop("__batch").schema).coalesce(1).write.format(fmt).save(empty_dir)
-        empty = fs.list_files(spark, join_path(empty_dir, "part-*"))[0]
+    if k > 1 or settle:
+        empty = _empty_file(ordered.select(*payload), fmt, join_path(staging_dir, "__empty"), options)
     fs.make_dirs(spark, watched_dir)
-    step = 2 if settle else 1
-    base_ms = int(time.time() * 1000) - 1000 * step * (len(keyed) + 1)
-    moved, moves = [], []
+
     ext = _EXT.get(fmt, fmt)
-    for i, (value, path) in enumerate(keyed):
-        target = join_path(watched_dir, f"{prefix}-{value:015d}.{ext}")
-        moves.append((path, target, base_ms + 1000 * step * i))
-        moved.append(target)
+    slots = k * (2 if settle else 1)
+    base_ms = int(time.time() * 1000) - 1000 * slots * (len(batches) + 1)
+    moved, moves, copies = [], [], []
+    for i, value in enumerate(batches):
+        for j in range(k):
+            name = f"{prefix}-{value:015d}" + (f"-{j:05d}" if k > 1 else "")
+            target = join_path(watched_dir, f"{name}.{ext}")
+            mtime = base_ms + 1000 * (i * slots + j)
+            if (value, j) in found:
+                moves.append((found[(value, j)], target, mtime))
+            else:
+                copies.append((target, mtime))
+            moved.append(target)
+            if settle:
+                copies.append((join_path(watched_dir, f"{name}-settle.{ext}"), mtime + 1000 * k))
     fs.move_all(spark, moves)
-    if empty is not None:
-        for i, (value, _) in enumerate(keyed):
-            fs.copy(spark, empty, join_path(watched_dir, f"{prefix}-{value:015d}-settle.{ext}"),
-                    mtime_ms=base_ms + 1000 * (step * i + 1))
+    for target, mtime in copies:
+        fs.copy(spark, empty, target, mtime_ms=mtime)
     return moved
 
 

@@ -61,3 +61,21 @@ def test_staging_moves_whole_files_in_batch_order(spark, scratch):
     assert mtimes == sorted(mtimes)
     with open(moved[0].replace("file:", "")) as f:
         assert f.read().splitlines() == ["line 1-0", "line 1-1", "line 1-2"]
+
+
+def test_staging_several_files_per_batch(spark, scratch):
+    from countwise.sources.files import stream_parquet
+    from countwise.streaming.queries import run_batches
+    from countwise.streaming.sinks import EpochTable
+
+    df = spark.createDataFrame([(b, i) for b in (5, 6, 7) for i in range(40 if b != 6 else 1)],
+                               "b long, i long")
+    watched = os.path.join(scratch, "w")
+    moved = stage_as_file_stream(df, "b", watched, os.path.join(scratch, "s"), files_per_batch=4)
+    assert len(moved) == 12 and len(os.listdir(watched.replace("file:", ""))) >= 12
+    # one micro-batch per batch value, however its rows were split into files
+    table = EpochTable(os.path.join(scratch, "out"), transform=lambda b: b.groupBy().count())
+    run_batches(stream_parquet(spark, watched, df.drop("b").schema, max_files_per_trigger=4),
+                os.path.join(scratch, "job"), table)
+    counts = sorted((r.batch_id, r["count"]) for r in table.read(spark).collect())
+    assert counts == [(0, 40), (1, 1), (2, 40)]
