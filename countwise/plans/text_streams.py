@@ -78,7 +78,9 @@ def running_file_word_count(spark: SparkSession, tables: str) -> DataFrame:
 
 def socket_word_count(spark: SparkSession, host: str, port: int, work_dir: str) -> EpochTable:
     """Per-interval word counts of lines read from a TCP socket (one-second
-    micro-batches); each interval's counts are written on their own."""
+    micro-batches); each interval's counts are written on their own.  Runs
+    until the query is stopped; a socket source cannot replay, so a restart
+    counts only lines that arrive after it."""
     lines = socket_lines(spark, host, port)
     table = EpochTable(join_path(work_dir, "counts"), transform=lambda b: words.word_count(b))
     query = (lines.writeStream.trigger(processingTime="1 second").foreachBatch(table)
