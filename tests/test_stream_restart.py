@@ -63,3 +63,19 @@ def test_state_partitions_follow_input_size(spark):
     assert state_partitions_for(spark, 0) == 1
     assert state_partitions_for(spark, 300 * 1024 * 1024) == min(cap, 3)
     assert state_partitions_for(spark, 10 ** 15) == cap
+
+
+def test_query_start_leaves_session_settings(spark, scratch):
+    from countwise.streaming.queries import run_updates
+
+    before = (spark.conf.get("spark.sql.shuffle.partitions"),
+              spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple"))
+    lines = spark.createDataFrame([(0, 1, "a b")], "batch_no int, line_id long, value string")
+    watched = join_path(scratch, "w")
+    stage_as_file_stream(lines, "batch_no", watched, join_path(scratch, "s"), fmt="text",
+                         order_by=("line_id",), columns=["value"])
+    counts = words.word_count(stream_lines(spark, watched, 1).select("value"))
+    run_updates(counts, join_path(scratch, "job"), ["word"], state_partitions=1)
+    after = (spark.conf.get("spark.sql.shuffle.partitions"),
+             spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple"))
+    assert after == before
