@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countwise.llm.tables import sized, written
-from countwise.llm.words import LOWER, byte_table, find_words, slices
+from countwise.llm.words import byte_table, find_words, lower_case, slices
 
 WINDOW = 8
 #: Placeholders a window may hold; with more, too little of the wording is left to tell.
@@ -49,10 +49,7 @@ def templates(texts: pa.Array) -> Iterator[tuple]:
     windows' first words and hashes, and which words are placeholders."""
     units = np.sort(_word_hashes(UNITS))
     for row, _, data, offsets in slices(texts):
-        lower = LOWER[data]
-        accented = np.zeros(len(data), bool)
-        accented[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] < 0x9F) & (data[1:] != 0x97)
-        lower[accented] += 32
+        lower = lower_case(data)
         words = find_words(lower, offsets, _APART)
         own = words.hashes()
         if not len(own):
@@ -62,9 +59,9 @@ def templates(texts: pa.Array) -> Iterator[tuple]:
         number = digits[words.end] - digits[words.start] == words.end - words.start
         inside = np.zeros(len(own), bool)
         inside[1:] = (words.text[1:] == words.text[:-1]) & (stops[words.start[1:]] == stops[words.end[:-1]])
-        capital = (data[words.start] != lower[words.start])
         second = np.minimum(words.start + 1, len(data) - 1)
-        name = inside & (capital | accented[second] & (data[words.start] == 0xC3))
+        name = inside & ((data[words.start] != lower[words.start])
+                         | (data[words.start] == 0xC3) & (data[second] != lower[second]))
         unit = np.zeros(len(own), bool)
         unit[1:] = inside[1:] & number[:-1]
         unit &= units[np.minimum(np.searchsorted(units, own), len(units) - 1)] == own

@@ -36,15 +36,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray,
     its whole word sequence as one shingle; one without words has none."""
     for row, _, data, offsets in slices(texts):
         words = find_words(LOWER[data], offsets)
-        hashes = words.hashes()
-        at, shingles = words.windows(hashes, size)
-        text = words.text[at]
-        short = np.flatnonzero((words.counts > 0) & (words.counts < size))
-        whole = np.zeros(len(short), np.uint64)
-        for k in range(size - 1):
-            longer = words.counts[short] > k
-            whole[longer] = mix(whole[longer] * np.uint64(31) + hashes[words.first[short[longer]] + k])
-        text, shingles = np.concatenate([text, short]), np.concatenate([shingles, whole])
+        text, _, shingles = words.shingles(words.hashes(), size)
         order = np.argsort(shingles)
         order = order[np.argsort(text[order], kind="stable")]
         text, shingles = text[order], shingles[order]

@@ -32,6 +32,14 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with ASCII letters and the accented capitals of Latin-1 in lower case."""
+    lower = LOWER[data]
+    capital = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] < 0x9F) & (data[1:] != 0x97)
+    lower[1:][capital] += 32
+    return lower
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over the whole range (a bijection)."""
     values = values ^ (values >> np.uint64(33))
@@ -93,6 +101,18 @@ class Words:
             joined = mix(joined * np.uint64(31) + hashes[at + k])
         return at, joined
 
+    def shingles(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``windows``, with each one's text first; a text with fewer words than ``size`` has
+        its whole word sequence as one window."""
+        at, joined = self.windows(hashes, size)
+        short = np.flatnonzero((self.counts > 0) & (self.counts < size))
+        whole = np.zeros(len(short), np.uint64)
+        for k in range(size - 1):
+            longer = self.counts[short] > k
+            whole[longer] = mix(whole[longer] * np.uint64(31) + hashes[self.first[short[longer]] + k])
+        return (np.concatenate([self.text[at], short]), np.concatenate([at, self.first[short]]),
+                np.concatenate([joined, whole]))
+
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into (from row, to row, bytes, offsets); a null counts as empty."""
