@@ -6,9 +6,10 @@ k; each document takes the k that promises the fewest candidates, so a document
 passages gets a longer prefix but more shingles have to match before a pair is compared.
 
 Groups need no list of all pairs.  Equal sets count as one.  Every set is first compared with
-one leader, the set that comes earliest in the lists of its shingles; that joins most of a large
-group of near copies.  Then all candidate pairs between different groups are compared, which
-finds every remaining link that could join two groups.
+one leader, the least changed set it shares many shingles with; that joins most of a large group
+of near copies.  Then all candidate pairs between different groups are compared, which
+finds every remaining link that could join two groups.  A changed copy has shingles of its own; two
+copies that share none of those can overlap in the common ones only, which rules out most pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countwise.llm.tables import components, sized, written
@@ -109,6 +110,7 @@ def _prefixes(size: int, percent: int, common: np.ndarray):
                     continue
                 rank = shingles >> np.uint64(1)
                 weight = np.ones(len(shingles))
+                listed = np.zeros(len(shingles), bool)
                 if len(hashes):
                     found = np.minimum(np.searchsorted(hashes, shingles), len(hashes) - 1)
                     listed = hashes[found] == shingles
@@ -128,11 +130,15 @@ def _prefixes(size: int, percent: int, common: np.ndarray):
                     # A longer prefix must save a tenth of the candidates to be worth its rows.
                     better = candidates < 0.9 * best
                     best[better], matches[better] = candidates[better], k
-                kept = at < np.repeat(n - needed + matches, n)
+                often = listed[order]
+                own = n - np.diff(np.concatenate([[0], np.cumsum(often)])[_ends(n)])
+                # Sets that share common shingles only can't overlap by more than these.
+                kept = (at < np.repeat(n - needed + matches, n)) & ~(often & np.repeat(n - own < needed, n))
                 nodes = _signed(_fingerprints(n, shingles))
                 yield pa.RecordBatch.from_pydict({
                     "shingle": _signed(shingles[order][kept]), "node": np.repeat(nodes, n)[kept],
-                    "n": np.repeat(n, n)[kept].astype(np.int32), "at": at[kept].astype(np.int32),
+                    "n": np.repeat(n, n)[kept].astype(np.int32), "own": np.repeat(own, n)[kept].astype(np.int32),
+                    "often": often[kept], "at": at[kept].astype(np.int32),
                     "k": np.repeat(matches, n)[kept].astype(np.int32)})
     return scan
 
@@ -182,30 +188,29 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
               .orderBy(F.desc("n"), "node").limit(COMMON).select("node").toArrow()["node"].to_numpy())
     postings = written(texts.select("text").mapInArrow(
         _prefixes(size, percent, np.ascontiguousarray(common[::-1]).view(np.uint64)),
-        "shingle long, node long, n int, at int, k int"), "postings")
-
-    # Shingles that at least two sets have in their prefixes, with the leader of each.
-    shared = (postings.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"),
-                                              F.min(F.struct("at", "node", "n")).alias("leader"))
-              .where("low < high").select("shingle", "leader"))
-    met = postings.join(shared, "shingle").dropDuplicates(["shingle", "node"])
-    # What a set's prefix shares with no other set can't be part of an overlap.
-    prefix = F.least(F.col("n"), F.col("n") - F.ceil(F.col("n") * percent / 100) + F.col("k"))
-    met = met.withColumn("reach", F.col("n") - prefix + F.count("*").over(Window.partitionBy("node")))
-    met = written(met.where(100 * F.col("reach") >= percent * F.col("n")), "shared-postings")
-
-    def may_link(n_a, n_b, reach):
-        return (100 + percent) * reach >= percent * (n_a + n_b)
-
-    led = (met.where((F.col("leader.node") != F.col("node"))
-                     & may_link(F.col("n"), F.col("leader.n"), F.least("reach", "leader.n")))
+        "shingle long, node long, n int, own int, often boolean, at int, k int"), "postings")
+
+    # Shingles that at least two sets have in their prefixes.
+    shared = (postings.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+              .where("low < high").select("shingle"))
+    met = written(postings.join(shared, "shingle").dropDuplicates(["shingle", "node"]), "shared-postings")
+
+    def may_link(a: str, b: str) -> Column:
+        """Two sets that meet at a common shingle, and at no rarer one, share common ones only."""
+        def most(side: str) -> Column:
+            return F.col(f"{side}.n") - F.when(F.col("a.often"), F.col(f"{side}.own")).otherwise(0)
+        return (100 + percent) * F.least(most(a), most(b)) >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+    # The leader of a shingle is the set with the fewest rare shingles: the least changed copy.
+    leaders = met.groupBy("shingle").agg(F.min(F.struct("own", "node", "n")).alias("leader"))
+    led = (met.alias("a").join(leaders, "shingle").where((F.col("leader.node") != F.col("a.node")) & may_link("a", "leader"))
            .groupBy("node", F.col("leader.node").alias("leader")).agg(F.count("*").alias("shared"))
            .groupBy("node").agg(F.max(F.struct("shared", "leader")).alias("best"))
            .select(F.col("node").alias("a"), F.col("best.leader").alias("b")))
     links = _links(led, texts, nodes, size, percent)
     groups = components(links)
 
-    grouped = written(met.drop("leader").join(groups, "node", "left")
+    grouped = written(met.join(groups, "node", "left")
                       .withColumn("component", F.coalesce("component", "node")), "grouped-postings")
     mixed = (grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("shingle"))
@@ -217,12 +222,12 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
         n = F.col(f"{side}.n")
         return F.col(f"{side}.at") < n - F.ceil(n * percent / 100) + k
 
+    # A pair that shares a rare shingle is compared at once; others must share k common ones.
     across = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component"))
-                     & may_link(F.col("a.n"), F.col("b.n"), F.least("a.reach", "b.reach"))
-                     & in_prefix("a") & in_prefix("b"))
+                     & may_link("a", "b") & in_prefix("a") & in_prefix("b"))
               .groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-              .agg(F.count("*").alias("shared"), F.first(k).alias("k"))
-              .where("shared >= k").select("a", "b"))
+              .agg(F.count("*").alias("shared"), F.first(k).alias("k"), F.bool_and("a.often").alias("often"))
+              .where("shared >= k OR NOT often").select("a", "b"))
     more = _links(across, texts, nodes, size, percent)
     groups = components(links.unionByName(more))
 
