@@ -29,7 +29,7 @@ from countwise.llm.tables import spread, write_bytes
 from countwise.session import new_work_dir
 
 #: Words in the lexicon (some 15 MB), and words that a task keeps at hand.
-LEXICON_WORDS, CACHED_WORDS = 1 << 19, 1 << 18
+LEXICON_WORDS, CACHED_WORDS = 1 << 19, 1 << 19
 _WORD_END = "</w>"
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 _NO_MERGE = 1 << 62
@@ -148,11 +148,13 @@ class Encoder:
         if len(self.known) + len(new) > CACHED_WORDS:
             self.__init__(self.vocabulary, self.lexicon)
             new = [word for word in words if word not in self.known]
-        spelled = [word.encode() for word in new]
-        places = self.lexicon.find(spelled) if self.lexicon else np.full(len(new), -1)
-        for word, place in zip(new, places.tolist()):
-            self.known[word] = (self.lexicon.ids_of(place) if place >= 0
-                                else array("I", self.vocabulary.encode_word(word)).tobytes())
+        if self.lexicon:
+            places = self.lexicon.find([word.encode() for word in new])
+            listed = np.flatnonzero(places >= 0)
+            self.known.update(zip(map(new.__getitem__, listed.tolist()), self.lexicon.ids_of(places[listed])))
+            new = [new[k] for k in np.flatnonzero(places < 0).tolist()]
+        for word in new:
+            self.known[word] = array("I", self.vocabulary.encode_word(word)).tobytes()
         return self.known
 
     def encode(self, texts: list[str]) -> list[bytes]:

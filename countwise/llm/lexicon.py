@@ -74,6 +74,7 @@ class Lexicon:
         ends = len(_ARRAYS) + np.cumsum(content[:len(_ARRAYS)].astype(np.int64))
         for name, start, end in zip(_ARRAYS, [len(_ARRAYS), *ends[:-1]], ends):
             setattr(self, name, content[start:end])
+        self.content = self.ids.tobytes()
         # Arcs lie in order of state and label, so one search finds the arc of each word.
         state = np.repeat(np.arange(len(self.final), dtype=np.uint64), np.diff(self.first))
         self.arcs = state << np.uint64(8) | self.label
@@ -103,6 +104,7 @@ class Lexicon:
             step += 1
         return found
 
-    def ids_of(self, index: int) -> bytes:
-        """The token ids of a word, as little-endian unsigned 32-bit integers."""
-        return self.ids[self.begin[index]: self.begin[index + 1]].astype("<u4").tobytes()
+    def ids_of(self, places: np.ndarray) -> list[bytes]:
+        """The token ids of the words at these indices, as little-endian unsigned 32-bit integers."""
+        return [self.content[a:b] for a, b in zip((4 * self.begin[places].astype(np.int64)).tolist(),
+                                                  (4 * self.begin[places + 1].astype(np.int64)).tolist())]
