@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from countwise.functions.text import col_of, strip_outer_space
 
 # An optional sign followed by decimal digits; leading zeros allowed.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def is_signed_digits(c: str | Column) -> Column:

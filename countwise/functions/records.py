@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countwise.functions.text import col_of
-from countwise.functions.times import epoch_seconds_floor
+from countwise.functions.times import epoch_seconds_floor, seconds_to_timestamp
 from countwise.schemas import PROBE_RECORD_FIELDS
 
-# ISO-8601 instant with a zone offset ('Z' or +hh:mm), optional fraction.
-ISO_WITH_OFFSET = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX"
+# ISO-8601 instants with a zone offset ('Z', +hh:mm, +hhmm or +hh); seconds and fraction optional.
+ISO_WITH_OFFSET = ["yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS][.SSS]" + offset for offset in ("XXX", "X")]
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -21,10 +21,22 @@ def _is_number(type_name: Column) -> Column:
         type_name == "FLOAT")
 
 
-def _number_literal(text: Column, name: str) -> Column:
-    """The literal text of a JSON number member, as written in the payload."""
+def _number_literal(text: Column, name: str, value: Column) -> Column:
+    """The literal text of a JSON number member, as written in the payload.
+
+    A nested object may have a member of the same name, so the literal is the
+    first one that stands for the decoded ``value``."""
     pattern = r'[{,]\s*"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
-    return F.regexp_extract(text, pattern, 1)
+    literals = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
+    return F.get(F.filter(literals, lambda literal: literal.try_cast("double") == value), F.lit(0))
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether the text is one JSON value: a parser stops after the first, so
+    what follows shows only inside an array and an object."""
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    member = F.try_parse_json(F.concat(F.lit('{"r":'), text, F.lit("}")))
+    return F.coalesce((F.size(listed) == 1) & member.isNotNull(), F.lit(False))
 
 
 def decode_probe_json(text: str | Column) -> tuple[Column, list[Column]]:
@@ -40,19 +52,19 @@ def decode_probe_json(text: str | Column) -> tuple[Column, list[Column]]:
     """
     text = col_of(text)
     v = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)) & _is_one_value(text)
     fields = []
     for name, dtype in PROBE_RECORD_FIELDS:
         jtype = F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
         if name == "capture_time":
+            said = F.try_variant_get(v, f"$.{name}", "string")
             value = (F.when(jtype.isin(*_INTEGER_TYPES),
-                            F.timestamp_seconds(F.try_variant_get(v, f"$.{name}", "bigint")))
+                            seconds_to_timestamp(F.try_variant_get(v, f"$.{name}", "bigint")))
                      .when(jtype == "STRING",
-                           F.try_to_timestamp(F.try_variant_get(v, f"$.{name}", "string"),
-                                              F.lit(ISO_WITH_OFFSET))))
+                           F.coalesce(*[F.try_to_timestamp(said, F.lit(form)) for form in ISO_WITH_OFFSET])))
         elif isinstance(dtype, T.StringType):
             value = (F.when(jtype == "STRING", F.try_variant_get(v, f"$.{name}", "string"))
-                     .when(_is_number(jtype), _number_literal(text, name)))
+                     .when(_is_number(jtype), _number_literal(text, name, F.try_variant_get(v, f"$.{name}", "double"))))
         elif isinstance(dtype, T.IntegerType):
             value = F.when(jtype.isin(*_INTEGER_TYPES), F.try_variant_get(v, f"$.{name}", "int"))
         elif isinstance(dtype, T.DoubleType):

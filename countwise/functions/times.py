@@ -19,6 +19,12 @@ def epoch_seconds_floor(c: str | Column) -> Column:
     return F.floor(F.unix_micros(col_of(c)) / F.lit(1_000_000)).cast("bigint")
 
 
+def seconds_to_timestamp(seconds: str | Column) -> Column:
+    """A timestamp from whole epoch seconds; NULL outside the years 1 to 9999."""
+    c = col_of(seconds)
+    return F.when(c.between(-62_135_596_800, 253_402_300_799), F.timestamp_seconds(c))
+
+
 def producer_label(c: str | Column) -> Column:
     """Render a timestamp as the producer's label, e.g. '2026--03--02 08:05:09'."""
     return F.date_format(col_of(c), PRODUCER_LABEL_FORMAT)

@@ -11,9 +11,10 @@ buckets as wide as the gap, so all neighbours of a record lie in its own or
 an adjacent bucket:
 
 * counts within a gap never build pairs: each record is copied into its own
-  and both neighbouring buckets, and a range-framed window partitioned by
-  (place, bucket) sums the weights within the gap.  Work is three copies of
-  the input plus one sort per (place, bucket), whatever the skew;
+  and both neighbouring buckets, and the weights within the gap are the
+  difference of two running totals over (place, bucket).  Work is three
+  copies of the input plus one sort per (place, bucket); one bucket of a
+  place is handled by one task;
 * the explicit pair list is a band join on (place, bucket) against the
   three neighbour buckets, after collapsing repeated records into weights;
   each pair is found exactly once and then expanded to its multiplicity;
@@ -38,7 +39,21 @@ def collapse(df: DataFrame, place, entity: str, time: str, weight: str = "weight
 
 
 def _bucket(time: str, gap: int) -> Column:
-    return F.floor(F.col(time) / F.lit(max(int(gap), 1))).cast("bigint")
+    """``time`` divided by the gap and rounded down, in integers throughout."""
+    width = max(int(gap), 1)
+    t = F.col(time).cast("bigint")
+    return F.call_function("div", t, F.lit(width).cast("bigint")) - F.when(t % width < 0, 1).otherwise(0)
+
+
+def _offset(time: str, gap: int) -> Column:
+    """``time`` counted from the start of its bucket."""
+    return F.pmod(F.col(time).cast("bigint"), F.lit(max(int(gap), 1)))
+
+
+def _beside(home: str) -> Column:
+    """A bucket and its two neighbours (NULL where the 64-bit range ends), each with its place (-1, 0, 1)."""
+    return F.array(*[F.struct(F.try_add(F.col(home), F.lit(k).cast("bigint")).alias("b"), F.lit(k).alias("k"))
+                     for k in (-1, 0, 1)])
 
 
 def neighbour_weights(df: DataFrame, place, entity: str, time: str, gap: int,
@@ -52,14 +67,19 @@ def neighbour_weights(df: DataFrame, place, entity: str, time: str, gap: int,
     """
     places = _cols(place)
     w = F.col(weight) if weight else F.lit(1)
-    home = _bucket(time, gap)
-    copies = (df.withColumn("__w", w).withColumn("__home", home)
-              .withColumn("__b", F.explode(F.array(F.col("__home") - 1, F.col("__home"), F.col("__home") + 1))))
-    by_place = Window.partitionBy(*places, "__b").orderBy(F.col(time)).rangeBetween(-gap, gap)
-    by_entity = Window.partitionBy(*places, "__b", entity).orderBy(F.col(time)).rangeBetween(-gap, gap)
-    counted = copies.select("*", F.sum("__w").over(by_place).alias("n_all"),
-                            F.sum("__w").over(by_entity).alias("n_same"))
-    return counted.where(F.col("__b") == F.col("__home")).drop("__w", "__home", "__b")
+    width = max(int(gap), 1)
+    copies = (df.withColumn("__w", w).withColumn("__home", _bucket(time, gap))
+              .withColumn("__near", F.explode(_beside("__home"))).withColumn("__b", F.col("__near.b"))
+              .withColumn("__t", _offset(time, gap) - F.col("__near.k") * width))
+
+    def within(*keys: str) -> Column:
+        # what came up to ``gap`` later, less what came more than ``gap`` earlier
+        window = Window.partitionBy(*places, "__b", *keys).orderBy("__t")
+        upto = F.sum("__w").over(window.rangeBetween(Window.unboundedPreceding, gap))
+        return upto - F.coalesce(F.sum("__w").over(window.rangeBetween(Window.unboundedPreceding, -gap - 1)), F.lit(0))
+
+    counted = copies.select("*", within().alias("n_all"), within(entity).alias("n_same"))
+    return counted.where("__near.k = 0").drop("__w", "__home", "__b", "__near", "__t")
 
 
 def pair_counts_within_gap(df: DataFrame, place, entity: str, time: str, gap: int,
@@ -96,7 +116,7 @@ def pairs_within_gap(df: DataFrame, place, entity: str, time: str, gap: int,
                        F.col("__w").alias("__w1"), F.col("__home").alias("__b"))
     right = base.select(*places, F.col(entity).alias(entity + s2), F.col(time).alias(time + s2),
                         F.col("__w").alias("__w2"),
-                        F.explode(F.array(F.col("__home") - 1, F.col("__home"), F.col("__home") + 1)).alias("__b"))
+                        F.explode(F.transform(_beside("__home"), lambda near: near["b"])).alias("__b"))
     joined = (left.join(right, places + ["__b"])
               .where((F.col(entity + s1) != F.col(entity + s2))
                      & (F.abs(F.col(time + s1) - F.col(time + s2)) <= gap)))
@@ -110,15 +130,27 @@ def partner_counts_within_gap(df: DataFrame, place, entity: str, time: str, gap:
     """Per (place, entity): how many distinct other entities had a record at
     the place within ``gap`` of one of the entity's records; positive only.
 
-    Repeated records do not matter here, so records are made distinct first;
-    pairs come from the bucketed band join and are reduced to distinct
-    (place, entity, partner) before counting.
+    Records are first reduced to an entity's earliest and latest time in each
+    bucket.  Entities in one bucket always meet; those in neighbouring ones
+    do if the later's earliest time is within the gap of the other's latest.
     """
     places = _cols(place)
-    records = df.select(*places, entity, time).distinct()
-    pairs = pairs_within_gap(records, places, entity, time, gap)
-    return (pairs.select(*places, F.col(entity + "_1").alias(entity), F.col(entity + "_2").alias("__partner"))
-            .distinct().groupBy(*places, entity).agg(F.count(F.lit(1)).alias(out)))
+    width = max(int(gap), 1)
+    stays = (df.select(*places, entity, _bucket(time, gap).alias("__b"), _offset(time, gap).alias("__t"))
+             .groupBy(*places, entity, "__b").agg(F.min("__t").alias("__first"), F.max("__t").alias("__last")))
+    left = stays.select(*places, "__b", F.col(entity).alias("__one"), "__last")
+    right = stays.select(*places, F.col("__b").alias("__home"), F.col(entity).alias("__other"), "__first")
+
+    def met(k: int) -> DataFrame:
+        later = right.withColumn("__b", F.try_add(F.col("__home"), F.lit(-k).cast("bigint")))
+        near = F.lit(True) if k == 0 else F.col("__first") + k * width - F.col("__last") <= gap
+        return left.join(later, places + ["__b"]).where((F.col("__one") != F.col("__other")) & near)
+
+    same = met(0).select(*places, F.col("__one").alias(entity), F.col("__other").alias("__partner"))
+    after = met(1)
+    pairs = (same.unionByName(after.select(*places, F.col("__one").alias(entity), F.col("__other").alias("__partner")))
+             .unionByName(after.select(*places, F.col("__other").alias(entity), F.col("__one").alias("__partner"))))
+    return pairs.distinct().groupBy(*places, entity).agg(F.count(F.lit(1)).alias(out))
 
 
 def pair_counts_any_time(df: DataFrame, place, entity: str, out: str = "pairs") -> DataFrame:

@@ -5,7 +5,7 @@ range-partitioned on the sort key plus a tie-breaking column (so even one
 value holding a third of all rows is spread over many ranges), sorted within
 each range, tagged with their index in the range, and materialized once.
 The per-range row counts (one number per partition) give each range its
-offset, applied as a literal map from partition to offset: no join and no
+offset, applied as a literal array of offsets by partition: no join and no
 single-partition step.
 """
 
@@ -54,14 +54,13 @@ def number_in_order(df: DataFrame, order: list[Column], tiebreak: list[str],
     # one count per range partition: bounded by the partition count, not the data
     counts = sorted((int(r[0]), int(r[1])) for r in
                     tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1))).collect())
-    offsets, running = [], 0
+    # an array, so that finding an offset takes the same time for any number of partitions
+    offsets, running = [0] * (counts[-1][0] + 1 if counts else 1), 0
     for p, n_rows in counts:
-        offsets += [F.lit(p), F.lit(running)]
+        offsets[p] = running
         running += n_rows
-    offset = F.element_at(F.create_map(*offsets), part) if offsets else F.lit(0)
-    numbered = (tagged.withColumn(position, (offset + index + 1).cast("bigint"))
-                .drop("__rid"))
-    return numbered.sortWithinPartitions(position)
+    offset = F.get(F.lit(offsets), part.cast("int"))
+    return tagged.withColumn(position, (offset + index + 1).cast("bigint")).drop("__rid")
 
 
 def parse_integer_lines(lines: DataFrame, col: str = "value", big: bool = False) -> DataFrame:

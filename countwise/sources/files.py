@@ -29,8 +29,9 @@ def read_face_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files of a watched folder as a stream of lines, with their file name."""
-    reader = spark.readStream
+    """New files of a watched folder as a stream of lines, with their file name.
+    Lines end at a line feed only; a carriage return is part of its line."""
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(folder).select("value", F.col("_metadata.file_name").alias("file_name"))

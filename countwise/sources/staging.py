@@ -77,7 +77,9 @@ def stage_as_file_stream(df: DataFrame, batch: str | Column, watched_dir: str, s
     # different parts of one batch are written by different tasks
     ordered = data.repartition("__batch", "__part").sortWithinPartitions("__batch", "__part", *order_by)
     ordered = ordered.select(*payload, "__batch", "__part")
-    writer = ordered.write.mode("errorifexists").partitionBy("__batch", "__part").format(fmt)
+    # A session's limit on records per file would split a part into several files.
+    writer = (ordered.write.mode("errorifexists").partitionBy("__batch", "__part").format(fmt)
+              .option("maxRecordsPerFile", 0))
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.save(staging_dir)
@@ -85,7 +87,10 @@ def stage_as_file_stream(df: DataFrame, batch: str | Column, watched_dir: str, s
     found: dict[tuple[int, int], str] = {}
     for path in fs.list_files(spark, join_path(staging_dir, "__batch=*", "__part=*", "part-*")):
         m = re.search(r"__batch=(-?\d+)/__part=(\d+)/", path)
-        found[(int(m.group(1)), int(m.group(2)))] = path
+        key = (int(m.group(1)), int(m.group(2)))
+        if key in found:
+            raise RuntimeError(f"part {key[1]} of batch {key[0]} was written as several files: {found[key]}, {path}")
+        found[key] = path
     batches = sorted({b for b, _ in found})
     empty = None
     if k > 1 or settle:

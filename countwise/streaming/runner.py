@@ -49,11 +49,12 @@ class _Collector(StreamingQueryListener):
         self._get(str(event.runId)).done.set()
 
 
-_COLLECTORS: dict[int, _Collector] = {}
+_COLLECTORS: dict[str, _Collector] = {}
 
 
 def _collector(spark: SparkSession) -> _Collector:
-    key = id(spark.sparkContext)
+    # Listeners hear the queries of their own session only.
+    key = f"{id(spark.sparkContext)} {spark._jsparkSession.sessionUUID()}"
     if key not in _COLLECTORS:
         c = _Collector()
         spark.streams.addListener(c)
@@ -72,8 +73,11 @@ def state_partitions_for(spark: SparkSession, input_bytes: int,
     """State partitions for a stream over ``input_bytes`` of input: one per
     ``bytes_per_partition``, at least one, at most the session's shuffle
     partitions.  A stateful query keeps this number for its whole life (it
-    is stored in the checkpoint), so it is sized from the whole input."""
+    is stored in the checkpoint), so it is sized from the whole input; when
+    nothing is known of that (0 bytes), the query gets all partitions."""
     cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if input_bytes <= 0:
+        return cap
     return max(1, min(cap, -(-int(input_bytes) // bytes_per_partition)))
 
 
@@ -101,7 +105,7 @@ def start_query(spark: SparkSession, writer: DataStreamWriter, exact_lateness: b
 
 
 def run_available_now(spark: SparkSession, writer: DataStreamWriter, checkpoint: str,
-                      wait_seconds: float = 30.0, exact_lateness: bool = True,
+                      wait_seconds: float = 120.0, exact_lateness: bool = True,
                       state_partitions: int | None = None) -> QueryReport:
     """Run ``writer`` over all data available now (then stop) with a checkpoint.
 
@@ -117,5 +121,6 @@ def run_available_now(spark: SparkSession, writer: DataStreamWriter, checkpoint:
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
     report = collector._get(str(query.runId))
-    report.done.wait(wait_seconds)
+    if not report.done.wait(wait_seconds):
+        raise RuntimeError(f"the query ended, but its report did not arrive within {wait_seconds} seconds")
     return report
