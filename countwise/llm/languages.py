@@ -107,6 +107,8 @@ def fit(texts: list[str], languages: list[str], seed: int = 7) -> Model:
     """Learn from texts of one language each.  Parts of them are put in turn, so that changes of
     language occur and their cost can be learned."""
     names = sorted({*languages})
+    if not names:
+        return Model([], np.zeros((BUCKETS, 0)), np.zeros((0, 0)))
     random = np.random.default_rng(seed)
     parts: list[tuple[str, int]] = []
     for text, language in zip(texts, languages):

@@ -94,7 +94,7 @@ def substring_keys(texts: Texts, edits: int) -> tuple[np.ndarray, np.ndarray]:
 def _keys(texts: Texts, edits: int, less: int, places) -> tuple[np.ndarray, np.ndarray]:
     """Keys of substrings for an index of texts shorter by ``less``."""
     indexed = texts.size - less
-    who, keys = [], []
+    who, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for number in range(edits + 1):
         start, end = indexed * number // (edits + 1), indexed * (number + 1) // (edits + 1)
         first, last = places(number, start)

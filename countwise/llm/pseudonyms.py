@@ -24,7 +24,7 @@ _CREDENTIAL = r"\b(?:password|passwd|secret|token|api_key)\s?[=:]\s?\"?[^\s\"]{4
 _IP = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 _DATE = r"(?<![\w-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\w-])"
 _PHONE = r"(?:\+\d{1,3}[ .-]?)?(?<!\w)\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}\b|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}\b|\b\d{3}-\d{3}-\d{4}\b"
-_CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
+_CARD = (r"(?<![\w.-])(?:\d{13,19}|\d{4}(?: \d{4}){2} \d{1,7}|\d{4}(?:-\d{4}){2}-\d{1,7}|\d{4} \d{6} \d{5})(?![\w-])")
 #: Tried in this order at each place of a text.
 PERSONAL = "|".join([_EMAIL, _ACCESS_KEY, _CREDENTIAL, _IP, _DATE, _PHONE, _CARD])
 
