@@ -15,7 +15,7 @@ import uuid
 from array import array
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache, cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from countwise.llm.tables import spread, write_bytes
 from countwise.session import new_work_dir
 
 #: Words in the lexicon (some 15 MB), and words that a task keeps at hand.
-LEXICON_WORDS, CACHED_WORDS = 1 << 19, 1 << 19
+LEXICON_WORDS, CACHED_WORDS = 1 << 19, 1 << 18
 _WORD_END = "</w>"
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 _NO_MERGE = 1 << 62
@@ -165,7 +165,7 @@ class Encoder:
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
-@cache
+@lru_cache(maxsize=1)
 def _vocabulary(content: Broadcast) -> Vocabulary:
     vocabulary = Vocabulary(content.value)
     # It lives as long as the worker; the garbage collector needn't walk it again and again.
@@ -173,7 +173,7 @@ def _vocabulary(content: Broadcast) -> Vocabulary:
     return vocabulary
 
 
-def _slices(texts: pa.Array, size: int = 1 << 22) -> Iterator[list[str]]:
+def _slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[list[str]]:
     """The texts in runs of about ``size`` characters; a null is empty."""
     run, length = [], 0
     for text in texts:

@@ -29,6 +29,8 @@ MOST_MATCHES = 4
 #: Shingles counted this often are placed last; of these the most frequent COMMON are listed
 #: (8 MB at most, sent to every task).  The list only sets the order, never the result.
 OFTEN, COMMON = 16, 1 << 20
+#: Shingles of one task that are counted before their counts are handed on.
+COUNTED_TOGETHER = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -70,30 +72,33 @@ def _scan(size: int, percent: int):
     """Rows of two kinds: a document (doc_id, node, n) or a shingle's count (doc_id null, node, n).
 
     Counted are the shingles at the start of each document's hash order and all that occur
-    twice or more in a batch."""
+    twice or more among COUNTED_TOGETHER."""
+    def counts(nodes: list, sizes: list, firsts: list, again: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        yield np.concatenate(nodes), np.concatenate(sizes)
+        yield np.unique(np.concatenate(firsts), return_counts=True)
+        other, repeats = np.unique(np.concatenate(again), return_counts=True)
+        yield other[repeats > 1], repeats[repeats > 1]
+
+    def rows(doc_ids: pa.Array, *parts: list) -> Iterator[pa.RecordBatch]:
+        for kind, (node, n) in enumerate(counts(*parts)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(len(node), pa.int64()) if kind else doc_ids, pa.array(_signed(node)), pa.array(n, pa.int64()),
+                 pa.array(np.full(len(node), kind > 0))], names=["doc_id", "node", "n", "counted"])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, firsts, again = [], [], [], []
+            begin, end, held, parts = 0, 0, 0, ([], [], [], [])
             for _, n, shingles in shingle_sets(batch["text"], size):
                 within = np.arange(len(shingles)) - np.repeat(_ends(n)[:-1], n)
                 start = within <= np.repeat(n - _needed(n, percent), n)
-                sizes.append(n)
-                nodes.append(_fingerprints(n, shingles))
-                firsts.append(shingles[start])
-                again.append(shingles[~start])
-            if not sizes:
-                continue
-            shingle, count = np.unique(np.concatenate(firsts), return_counts=True)
-            other, repeats = np.unique(np.concatenate(again), return_counts=True)
-            other, repeats = other[repeats > 1], repeats[repeats > 1]
-            documents = pa.table({"doc_id": batch["doc_id"].cast(pa.int64()),
-                                  "node": _signed(np.concatenate(nodes)), "n": np.concatenate(sizes)})
-            counts = pa.table({"doc_id": pa.nulls(len(shingle) + len(other), pa.int64()),
-                               "node": _signed(np.concatenate([shingle, other])),
-                               "n": np.concatenate([count, repeats])})
-            for kind, table in enumerate((documents, counts)):
-                table = table.append_column("counted", pa.array(np.full(table.num_rows, bool(kind))))
-                yield from table.combine_chunks().to_batches()
+                for part, new in zip(parts, (_fingerprints(n, shingles), n, shingles[start], shingles[~start])):
+                    part.append(new)
+                end, held = end + len(n), held + len(shingles)
+                if held >= COUNTED_TOGETHER:
+                    yield from rows(batch["doc_id"].slice(begin, end - begin), *parts)
+                    begin, held, parts = end, 0, ([], [], [], [])
+            if end > begin:
+                yield from rows(batch["doc_id"].slice(begin, end - begin), *parts)
     return scan
 
 

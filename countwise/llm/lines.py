@@ -25,7 +25,7 @@ LEAST_CHARACTERS = 32
 #: A document of which more than this share repeats is a copy as a whole, and left as it is.
 MOST_REPEATED = 0.5
 #: Characters, or pairs of texts, that are handled at once.
-SLICE, PAIRS = 1 << 20, 4096
+SLICE, PAIRS = 1 << 18, 4096
 
 _ONE = np.uint64(1)
 _LETTER_BITS = 24

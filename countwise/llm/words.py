@@ -1,7 +1,7 @@
 """Words and word sequences of many texts at once, as numpy arrays.
 
-Texts come as an Arrow string column and are handled as one run of UTF-8 bytes, a few
-megabytes at a time, so memory stays bounded whatever a batch holds (a single longer text
+Texts come as an Arrow string column and are handled as one run of UTF-8 bytes, half
+a megabyte at a time, so memory stays bounded whatever a batch holds (a single longer text
 is handled alone).  A word's hash is a polynomial over its bytes modulo 2**64, taken from
 running sums, then mixed; equal words have equal hashes in every task and session.
 """
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 #: ASCII white space: tab to carriage return, and the space.
 SPACES = bytes([9, 10, 11, 12, 13, 32])
 _BASE = 0x9E3779B97F4A7C15 | 1
