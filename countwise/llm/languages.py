@@ -21,7 +21,7 @@ from countwise.llm.words import RunningHash, Words, byte_table, find_words, lowe
 #: Texts to learn from, at most, over all languages, and the longest that is taken (in characters).
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 1500, 50_000
 #: Feature weights, and steps of the fit.
-BUCKETS, STEPS, RATE = 1 << 18, 60, 0.3
+BUCKETS, STEPS, RATE = 1 << 18, 20, 0.3
 #: A chain covers this many words; a longer text is a row of chains.
 CHAIN = 256
 UNKNOWN = "und"
