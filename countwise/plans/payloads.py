@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.functions.records import decode_probe_payloads, probe_record_json
-from countwise.operators import occupancy
+from countwise.plans.probe_streams import count_devices, count_sightings
 from countwise.schemas import PROBE_RECORD_NAMES
 from countwise.session import join_path, new_work_dir
 from countwise.sources.staging import hour_index
 from countwise.sources.tables import read_table
 from countwise.sources.topics import Topic, publish
-from countwise.streaming.queries import run_batches, run_updates, save_report
+from countwise.streaming.queries import run_batches
 from countwise.streaming.replay import replay_as_stream
 from countwise.streaming.sinks import EpochTable
 
@@ -74,20 +74,14 @@ def payload_sighting_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct capture times per (window, lng_lat, mac) from the raw topic,
     with late messages dropped, emitted as a JSON changelog; final state."""
     work = new_work_dir(spark, "payload_sighting_counts")
-    counts = occupancy.sighting_counts(accepted_sightings(payload_stream(spark, tables, work)))
-    state, report = run_updates(counts, work, ["window_start", "lng_lat", "mac"], as_json=True)
-    save_report(spark, report, work)
-    return state
+    return count_sightings(accepted_sightings(payload_stream(spark, tables, work)), work)
 
 
 def payload_occupancy(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct devices per (window, lng_lat) from the raw topic, late
     messages dropped by window end, update mode; final state."""
     work = new_work_dir(spark, "payload_occupancy")
-    occ = occupancy.occupancy(accepted_sightings(payload_stream(spark, tables, work)))
-    state, report = run_updates(occ, work, ["window_start", "lng_lat"])
-    save_report(spark, report, work)
-    return state
+    return count_devices(accepted_sightings(payload_stream(spark, tables, work)), work)
 
 
 def probe_publish(spark: SparkSession, tables: str, topic: Topic | None = None) -> DataFrame:

@@ -4,7 +4,11 @@ sink's content as a batch DataFrame.
 A new query's state partitions are sized from the input staged under its
 work folder (one per 128 MB, capped by ``spark.sql.shuffle.partitions``):
 a small replay does not pay for hundreds of state stores per micro-batch,
-and a large one gets the session's full parallelism.
+and a large one gets the session's full parallelism.  So does a query that
+keeps running (``every``), whose input isn't known when it starts.
+
+A query continues where it stopped when it is run again with the same work
+folder.
 """
 
 from __future__ import annotations
@@ -15,24 +19,37 @@ from pyspark.sql import types as T
 
 from countwise.session import join_path
 from countwise.sources import fs
-from countwise.streaming.runner import QueryReport, run_available_now, state_partitions_for
+from countwise.sources.topics import Topic, publish
+from countwise.streaming.runner import QueryReport, run_stream, state_partitions_for
+from countwise.streaming.sinks import EPOCH, EpochTable, latest_by_key
 
 
-def _sized(spark: SparkSession, work_dir: str, state_partitions: int | None) -> int:
+def _sized(spark: SparkSession, work_dir: str, state_partitions: int | None, every: str | None) -> int | None:
     """State partitions: as given, or sized from the input staged under ``work_dir``."""
-    if state_partitions:
+    if state_partitions or every:
         return state_partitions
     staged = fs.total_bytes(spark, work_dir) if fs.exists(spark, work_dir) else 0
     return state_partitions_for(spark, staged)
-from countwise.streaming.sinks import EPOCH, EpochTable, latest_by_key
+
+
+def _publishing(sink: EpochTable, topic: Topic):
+    """Write each micro-batch to ``sink``, then publish what was written: rows with a
+    ``value`` as they are, others as JSON.  A batch that is repeated after a failure is
+    published again, so readers must expect a message more than once."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sink.write(batch, batch_id)
+        rows = sink.read_batch(batch.sparkSession, batch_id)
+        publish(rows if "value" in rows.columns else rows.select(F.to_json(F.struct("*")).alias("value")), topic)
+    return write
 
 
 def run_updates(result: DataFrame, work_dir: str, keys: list[str], as_json: bool = False,
-                json_options: dict | None = None,
-                state_partitions: int | None = None) -> tuple[DataFrame, QueryReport]:
+                json_options: dict | None = None, state_partitions: int | None = None,
+                every: str | None = None, topic: Topic | None = None) -> tuple[DataFrame, QueryReport]:
     """Run ``result`` in update mode into a table of updates and return its
     latest state per key.  With ``as_json`` each update is stored as one
-    JSON message (a changelog a relay can carry)."""
+    JSON message (a changelog a relay can carry).  Changed rows also go to
+    ``topic``, if given."""
     spark = result.sparkSession
     schema = result.schema
     if as_json:
@@ -41,9 +58,9 @@ def run_updates(result: DataFrame, work_dir: str, keys: list[str], as_json: bool
                           transform=lambda b: b.select(F.to_json(F.struct(*b.columns), opts).alias("value")))
     else:
         sink = EpochTable(join_path(work_dir, "updates"))
-    report = run_available_now(spark, result.writeStream.outputMode("update").foreachBatch(sink),
-                               join_path(work_dir, "checkpoint"),
-                               state_partitions=_sized(spark, work_dir, state_partitions))
+    report = run_stream(spark, result.writeStream.outputMode("update").foreachBatch(
+        _publishing(sink, topic) if topic else sink), join_path(work_dir, "checkpoint"), every,
+                        state_partitions=_sized(spark, work_dir, state_partitions, every))
     if as_json:
         raw = sink.read(spark, T.StructType([T.StructField("value", T.StringType())]))
         updates = raw.select(F.from_json("value", schema, json_options or {}).alias("r"), EPOCH).select("r.*", EPOCH)
@@ -53,24 +70,25 @@ def run_updates(result: DataFrame, work_dir: str, keys: list[str], as_json: bool
 
 
 def run_append_files(result: DataFrame, work_dir: str, fmt: str = "parquet", name: str = "output",
-                     state_partitions: int | None = None) -> tuple[DataFrame, QueryReport]:
+                     state_partitions: int | None = None, every: str | None = None) -> tuple[DataFrame, QueryReport]:
     """Run ``result`` in append mode into a file sink (exactly once through
     its commit log) and return the written rows."""
     spark = result.sparkSession
     path = join_path(work_dir, name)
     writer = result.writeStream.outputMode("append").format(fmt).option("path", path)
-    report = run_available_now(spark, writer, join_path(work_dir, "checkpoint-" + name),
-                               state_partitions=_sized(spark, work_dir, state_partitions))
+    report = run_stream(spark, writer, join_path(work_dir, "checkpoint-" + name), every,
+                        state_partitions=_sized(spark, work_dir, state_partitions, every))
     return spark.read.schema(result.schema).format(fmt).load(path), report
 
 
 def run_batches(result: DataFrame, work_dir: str, fn, output_mode: str = "append",
-                name: str = "batches", state_partitions: int | None = None) -> QueryReport:
+                name: str = "batches", state_partitions: int | None = None,
+                every: str | None = None) -> QueryReport:
     """Run ``result`` with a per-micro-batch function ``fn(batch, batch_id)``."""
     spark = result.sparkSession
-    return run_available_now(spark, result.writeStream.outputMode(output_mode).foreachBatch(fn),
-                             join_path(work_dir, "checkpoint-" + name),
-                             state_partitions=_sized(spark, work_dir, state_partitions))
+    return run_stream(spark, result.writeStream.outputMode(output_mode).foreachBatch(fn),
+                      join_path(work_dir, "checkpoint-" + name), every,
+                      state_partitions=_sized(spark, work_dir, state_partitions, every))
 
 
 def save_report(spark: SparkSession, report: QueryReport, work_dir: str, name: str = "report") -> DataFrame:

@@ -1,5 +1,5 @@
-"""Start a streaming query, run it over everything available, and collect
-its progress (rows read, rows dropped as late) for reporting."""
+"""Start a streaming query, run it over everything available or until it is
+stopped, and collect its progress (rows read, rows dropped as late) for reporting."""
 
 from __future__ import annotations
 
@@ -104,17 +104,20 @@ def start_query(spark: SparkSession, writer: DataStreamWriter, exact_lateness: b
                 spark.conf.set(key, value)
 
 
-def run_available_now(spark: SparkSession, writer: DataStreamWriter, checkpoint: str,
-                      wait_seconds: float = 120.0, exact_lateness: bool = True,
-                      state_partitions: int | None = None) -> QueryReport:
-    """Run ``writer`` over all data available now (then stop) with a checkpoint.
+def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None,
+               wait_seconds: float = 120.0, exact_lateness: bool = True,
+               state_partitions: int | None = None) -> QueryReport:
+    """Run ``writer`` with a checkpoint: over all data available now, then stop, or,
+    with ``every`` (such as "10 seconds"), a micro-batch per interval until the query
+    is stopped.
 
     Restarting with the same checkpoint continues where the last run
     stopped: files already read are not read again, state is restored, and
     sinks see each micro-batch at most once more (they are idempotent).
     """
     collector = _collector(spark)
-    query = start_query(spark, writer.option("checkpointLocation", checkpoint).trigger(availableNow=True),
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    query = start_query(spark, writer.option("checkpointLocation", checkpoint).trigger(**trigger),
                         exact_lateness, state_partitions)
     query.awaitTermination()
     error = query.exception()

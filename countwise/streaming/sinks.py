@@ -47,6 +47,11 @@ class EpochTable:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         self.write(batch, epoch_id)
 
+    def read_batch(self, spark: SparkSession, epoch_id: int) -> DataFrame:
+        """The rows that one micro-batch has written."""
+        reader = spark.read.format(self.fmt).schema(self.schema).options(**self.options)
+        return reader.load(f"{self.path}/{EPOCH}={int(epoch_id)}")
+
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         """All rows written so far, with their ``batch_id``."""
         schema = schema or self.schema

@@ -2,14 +2,20 @@
 same final state as one run: no batch lost, none counted twice."""
 
 import datetime as dt
+import json
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from countwise.operators import occupancy, words
+from countwise.plans import probe_streams
 from countwise.session import join_path
 from countwise.sources.files import stream_lines, stream_parquet
 from countwise.sources.staging import hour_index, stage_as_file_stream
+from countwise.sources.topics import Topic
 from countwise.streaming.queries import run_updates
 from tests.streams_data import LATE_DATA, T0, minute, probe_rows
 from countwise.schemas import PROBE_SIGHTING_SCHEMA
@@ -80,3 +86,50 @@ def test_query_start_leaves_session_settings(spark, scratch):
     after = (spark.conf.get("spark.sql.shuffle.partitions"),
              spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple"))
     assert after == before
+
+
+@pytest.mark.parametrize(("job", "expected"), [
+    (probe_streams.count_sightings, {(0, "a", 2), (0, "b", 1), (0, "c", 1), (1, "a", 1), (5, "a", 1), (5, "b", 1), (15, "z", 1)}),
+    (probe_streams.count_devices, {(0, 3), (1, 1), (5, 2), (15, 1)}),
+    (probe_streams.finalize_sightings, {(0, "a", 2), (0, "b", 1), (0, "c", 1), (1, "a", 1), (5, "a", 1), (5, "b", 1)}),
+    (probe_streams.deduplicate_sightings, {(0, "a"), (30, "a"), (59, "b"), (60, "a"), (20, "c"), (300, "a"), (310, "b"), (900, "z")}),
+    (probe_streams.merge_sightings, {*range(1, 11)}),
+    (probe_streams.pair_captures, {("a", "b"), ("b", "a"), ("a", "c"), ("c", "a"), ("b", "c"), ("c", "b")}),
+])
+def test_jobs_continue_in_their_work_folder(spark, scratch, job, expected):
+    rows = spark.createDataFrame(probe_rows(LATE_DATA), PROBE_SIGHTING_SCHEMA)
+    watched, cut = join_path(scratch, "watched"), T0 + dt.timedelta(hours=3)
+    for part, some in enumerate((rows.where(F.col("ingest_time") < cut), rows.where(F.col("ingest_time") >= cut))):
+        stage_as_file_stream(some, hour_index("ingest_time"), watched, join_path(scratch, f"staging{part}"))
+        state = job(stream_parquet(spark, watched, PROBE_SIGHTING_SCHEMA, 1), join_path(scratch, "job"))
+
+    def told(row):
+        row = row.asDict()
+        if "window_start" in row:
+            minutes = (row["window_start"] - T0).seconds // 60
+            return (minutes, row["devices"]) if "devices" in row else (minutes, row["mac"], row["count"])
+        if "mac_1" in row:
+            return row["mac_1"], row["mac_2"]
+        return row["msg_id"] if "ingest_time" in row else ((row["capture_time"] - T0).seconds, row["mac"])
+    found = [told(row) for row in state.collect()]
+    assert {*found} == expected and (job is probe_streams.pair_captures or len(found) == len(expected))
+
+
+def test_job_runs_until_stopped_and_publishes_changes(spark, scratch):
+    rows = spark.createDataFrame(probe_rows(LATE_DATA), PROBE_SIGHTING_SCHEMA)
+    watched, topic = join_path(scratch, "watched"), Topic(path=join_path(scratch, "topic"))
+    stage_as_file_stream(rows, hour_index("ingest_time"), watched, join_path(scratch, "staging"))
+    stream = stream_parquet(spark, watched, PROBE_SIGHTING_SCHEMA, 10)
+    with ThreadPoolExecutor(1) as threads:
+        running = threads.submit(probe_streams.count_devices, stream, join_path(scratch, "job"), "1 second", topic)
+        deadline = time.monotonic() + 60
+        while not running.done() and time.monotonic() < deadline:
+            if any(query.lastProgress and query.lastProgress["batchId"] >= 1 for query in spark.streams.active):
+                break
+            time.sleep(0.2)
+        assert not running.done()
+        for query in spark.streams.active:
+            query.stop()
+        assert running.result(60).count() == 4
+    messages = [json.loads(row["value"]) for row in spark.read.parquet(topic.path).collect()]
+    assert sorted(message["devices"] for message in messages) == [1, 1, 2, 4]
