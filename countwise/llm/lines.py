@@ -16,14 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countwise.llm.jaccard import near_duplicate_groups
 from countwise.llm.tables import components, sized, spread, written
 from countwise.llm.words import RunningHash, mix
 
 EDITS = 2
 #: Shorter lines say too little to be called repeats, even when they are equal.
 LEAST_CHARACTERS = 32
-#: A document of which more than this share repeats is a copy as a whole, and left as it is.
-MOST_REPEATED = 0.5
 #: Characters, or pairs of texts, that are handled at once.
 SLICE, PAIRS = 1 << 18, 4096
 
@@ -249,20 +248,22 @@ def line_classes(documents: DataFrame) -> DataFrame:
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without lines that stand in an earlier one, or earlier in the same.
 
-    A document that mostly repeats (by characters) is a copy as a whole: it keeps its lines, so
-    that a search for near-duplicate documents can judge it.  n_chars, if there, follows the text.
+    A near duplicate of an earlier document is a copy as a whole: it keeps its lines, and copy_of
+    (null for all others) names the first document of its group, so that it can be removed even
+    where that one lost lines.  Lines of copies don't count as earlier ones, since they may go
+    with the copy.  n_chars, if there, follows the text.
     """
-    repeated = F.sum(F.when(F.col("repeats"), F.col("size")).otherwise(0))
-    flags = (line_classes(documents).groupBy("doc_id", "text_hash")
-             .agg(repeated.alias("repeated"), F.sum("size").alias("size"),
+    copies = sized(near_duplicate_groups(documents).where("doc_id <> component_id")
+                   .groupBy("doc_id").agg(F.min("component_id").alias("copy_of")), "copies")
+    flags = (line_classes(documents.join(copies, "doc_id", "left_anti")).groupBy("doc_id", "text_hash")
+             .agg(F.bool_or("repeats").alias("any"),
                   F.sort_array(F.collect_set(F.struct("line_no", "repeats"))).alias("flags"))
-             .where((F.col("repeated") > 0) & (F.col("repeated") <= MOST_REPEATED * F.col("size")))
-             .select("doc_id", "text_hash", F.transform("flags", lambda line: line["repeats"]).alias("flags")))
+             .where("any").select("doc_id", "text_hash", F.transform("flags", lambda line: line["repeats"]).alias("flags")))
     cut = F.zip_with(F.split("text", "\n", -1), "flags", lambda line, repeats: F.when(~repeats, line))
     text = F.when(F.col("flags").isNull(), F.col("text")).otherwise(F.array_join(cut, "\n"))
-    changed = (documents.withColumn("text_hash", F.xxhash64("text")).join(flags, ["doc_id", "text_hash"], "left")
-               .withColumn("text", text))
+    changed = (documents.drop("copy_of").withColumn("text_hash", F.xxhash64("text"))
+               .join(flags, ["doc_id", "text_hash"], "left").join(copies, "doc_id", "left").withColumn("text", text))
     if "n_chars" in documents.columns:
         changed = changed.withColumn("n_chars", F.when(F.col("flags").isNull(), F.col("n_chars"))
                                      .otherwise(F.length("text").cast("long")))
-    return changed.select(*documents.columns)
+    return changed.select(*documents.drop("copy_of").columns, "copy_of")

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from countwise.llm import (bpe, decontaminate, jaccard, languages, licenses, lines, pages, pseudonyms, quality,
                            separators)
 from countwise.llm.lexicon import Lexicon, compile_lexicon
@@ -124,6 +125,21 @@ def test_repeated_lines(spark, nothing):
     assert lines.line_classes(nothing).count() == 0
 
 
+def test_copies_stay_whole_and_other_repeats_are_cut(spark):
+    shared = [prose(k, 12) for k in range(20, 26)]
+    own = [prose(k, n) for k, n in ((31, 40), (32, 40), (33, 8), (34, 90))]
+    # The third mostly repeats lines of two others; the fifth is the fourth with another end.
+    rows = [(1, "\n".join([*shared[:3], own[0]])), (2, "\n".join([*shared[3:], own[1]])),
+            (3, "\n".join([*shared, own[2]])), (4, "\n".join([*shared[:2], own[3]])),
+            (5, "\n".join([*shared[:2], own[3] + " and more"]))]
+    cut = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = by_id(cut)
+    assert {k: (row["text"], row["copy_of"]) for k, row in found.items()} == {
+        1: (rows[0][1], None), 2: (rows[1][1], None), 3: (own[2], None), 4: (own[3], None), 5: (rows[4][1], 4)}
+    kept = corpus_pipeline.distinct_documents(spark, cut, "")
+    assert {row["doc_id"] for row in kept.collect()} == {1, 2, 3, 4} and kept.columns == ["doc_id", "text"]
+
+
 def test_languages(spark, documents, nothing):
     endings = {"xx": "ung heit lich".split(), "yy": "tion eau oux".split()}
 
