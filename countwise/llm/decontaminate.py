@@ -3,8 +3,9 @@
 Texts are read as templates: a number becomes one placeholder, a capitalised word inside a
 sentence another, and a unit after a number a third; other words count without case or
 punctuation.  Windows of a template are looked up among the benchmark's by hash, then joined.
-A document is reported for an item when enough of the item's windows appear in it and the values
-in the placeholders change consistently: each benchmark value stands for one value.
+A document is reported for an item when enough of the item's windows appear in it.  A window
+doesn't count if it changes a name to another one than most of the copy does.  Numbers and units are
+free to change, since two quantities can share a number by chance.
 """
 
 from __future__ import annotations
@@ -45,8 +46,8 @@ def _word_hashes(texts: list[str]) -> np.ndarray:
 
 
 def templates(texts: pa.Array) -> Iterator[tuple]:
-    """Per slice: first row, words, each word's place in the template and its own hash, the
-    windows' first words and hashes, and which words are placeholders."""
+    """Per slice: first row, words, each word's own hash (odd for names only), the windows' first
+    words and hashes, and which words are placeholders."""
     units = np.sort(_word_hashes(UNITS))
     for row, _, data, offsets in slices(texts):
         lower = lower_case(data)
@@ -70,7 +71,8 @@ def templates(texts: pa.Array) -> Iterator[tuple]:
         at, windows = words.windows(placed, WINDOW)
         held = np.concatenate([[0], np.cumsum(slot)])
         few = held[np.minimum(at + WINDOW, len(slot))] - held[at] <= MOST_SLOTS
-        yield row, words, own, at[few], windows[few], slot
+        values = own & ~np.uint64(1) | (placed == _NAME)
+        yield row, words, values, at[few], windows[few], slot
 
 
 def _windows(wanted: np.ndarray | None):
@@ -118,15 +120,20 @@ def leaks(documents: DataFrame, benchmark: DataFrame, least_percent: int = LEAST
         found = matched if found is None else found.unionByName(matched)
         if len(wanted) < BLOCK:
             break
-    met = found.join(items, "window").withColumn(
-        "values", F.arrays_zip(F.col("item_slots").alias("was"), F.col("slots").alias("is")))
     # Windows of one copy keep their distance to the item's.
-    copies = met.groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("apart")).agg(
+    copy = ["doc_id", "item_id", "apart"]
+    met = written(found.join(items, "window").select(
+        F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("apart"), "item_at",
+        F.arrays_zip(F.col("item_slots").alias("was"), F.col("slots").alias("is")).alias("values")), "met-windows")
+    renamed = met.select(*copy, "item_at", F.explode(F.filter("values", lambda v: (v["was"] != v["is"]) & (
+        v["was"].bitwiseAND(F.lit(1)) == 1))).alias("v")).select(*copy, "item_at", "v.was", "v.is")
+    usual = (renamed.groupBy(*copy, "was", "is").count()
+             .groupBy(*copy, "was").agg(F.max(F.struct("count", "is"))["is"].alias("usual")))
+    contradicting = renamed.join(usual, [*copy, "was"]).where(F.col("is") != F.col("usual")).select(*copy, "item_at")
+    copies = met.join(contradicting, [*copy, "item_at"], "left_anti").groupBy(*copy).agg(
         F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
-    # In a copy, each benchmark value must stand for one value.
-    consistent = F.size(F.array_distinct(F.transform("values", lambda v: v["was"]))) == F.size("values")
     changed = F.size(F.filter("values", lambda v: v["was"] != v["is"]))
-    pairs = copies.where(consistent).groupBy("doc_id", "item_id").agg(
+    pairs = copies.groupBy("doc_id", "item_id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("windows"), F.max(changed).alias("changed"))
     sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("all_windows"))
     covered = F.floor(100 * F.col("windows") / F.col("all_windows"))

@@ -214,15 +214,18 @@ def test_pseudonyms_keep_formats_and_links(spark, documents, nothing):
     assert pseudonyms.pseudonymise(nothing, "key").count() == 0
 
 
+APPLES = "How many apples are left when a child eats 2 apples in 2 days from a basket of nine"
+
+
 def test_leaks_with_other_values(spark, documents, nothing):
     item = "A train leaves the old station with Alice on board and Alice travels 60 km in 2 hours before it stops for tea"
-    benchmark = spark.createDataFrame([(1, item), (2, "too short"), (3, None)], "item_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (4, APPLES)], "item_id long, text string")
     texts = [item, "Say: " + item.replace("Alice", "Bob").replace("60", "75"), prose(9, 90),
-             item.replace("Alice", "Bob", 1).replace("60", "75"), None, ""]
+             item.replace("Alice", "Bob", 1).replace("60", "75"), None, "", APPLES.replace("2 apples", "3 apples").replace("2 d", "5 d")]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = by_id(decontaminate.leaks(frame, benchmark))
-    assert {k: row["changed"] for k, row in found.items()} == {0: 0, 1: 2}
-    assert {row["doc_id"] for row in decontaminate.without_leaks(frame, benchmark).collect()} == {2, 3, 4, 5}
+    assert {k: row["changed"] for k, row in found.items()} == {0: 0, 1: 2, 3: 2, 6: 2}
+    assert {row["doc_id"] for row in decontaminate.without_leaks(frame, benchmark).collect()} == {2, 4, 5}
     assert decontaminate.leaks(documents, benchmark.limit(0)).count() == decontaminate.leaks(nothing, benchmark).count() == 0
 
 
