@@ -20,7 +20,7 @@ ROUNDS = 8
 
 _EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 _ACCESS_KEY = r"\bAKIA[0-9A-Z]{16}\b"
-_CREDENTIAL = r"\b(?:password|passwd|secret|token|api_key)\s?[=:]\s?\"?[^\s\"]{4,256}"
+_CREDENTIAL = r"\b(?i:password|passwd|secret|token|api_key)\s?[=:]\s?(?:\"[^\s\"][^\"\n]{3,}\"|\"?[^\s\"]{4,})"
 _IP = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 _DATE = r"(?<![\w-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\w-])"
 _PHONE = r"(?:\+\d{1,3}[ .-]?)?(?<!\w)\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}\b|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}\b|\b\d{3}-\d{3}-\d{4}\b"
@@ -143,7 +143,8 @@ def _date(value: Column, key: str) -> Column:
 
 def _credential(value: Column, key: str) -> Column:
     name = F.regexp_extract(value, r"^[A-Za-z_]+\s?[=:]\s?\"?", 0)
-    return F.concat(name, permute_text(F.substring(value, F.length(name) + 1, F.length(value)), key, "credential"))
+    secret = F.regexp_replace(F.substring(value, F.length(name) + 1, F.length(value)), "\"$", "")
+    return F.concat(name, permute_text(secret, key, "credential"), F.regexp_extract(value, "\"$", 0))
 
 
 def pseudonym(value: Column, key: str) -> Column:

@@ -217,6 +217,18 @@ def test_pseudonyms_keep_formats_and_links(spark, documents, nothing):
 APPLES = "How many apples are left when a child eats 2 apples in 2 days from a basket of nine"
 
 
+def test_credentials_are_replaced_to_their_end_in_any_case(spark):
+    # Made-up credentials.
+    long, phrase = "eyJh" + "Q7x." * 200, "four plain words here"
+    texts = [f"token={long} end", f'TOKEN = "{long}" end', f'Password: "{phrase}" end']
+    found = by_id(pseudonyms.pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key"))
+    new = found[0]["text"][6:-4]
+    assert len(new) == len(long) and not any(long[k:k + 12] in new for k in range(len(long) - 11))
+    assert found[1]["text"] == f'TOKEN = "{new}" end'
+    assert re.fullmatch(r'Password: "[a-z]{4} [a-z]{5} [a-z]{5} [a-z]{4}" end', found[2]["text"])
+    assert found[2]["text"] != texts[2] and [found[k]["n_replaced"] for k in range(3)] == [1, 1, 1]
+
+
 def test_leaks_with_other_values(spark, documents, nothing):
     item = "A train leaves the old station with Alice on board and Alice travels 60 km in 2 hours before it stops for tea"
     benchmark = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (4, APPLES)], "item_id long, text string")
