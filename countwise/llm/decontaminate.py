@@ -6,6 +6,9 @@ punctuation.  Windows of a template are looked up among the benchmark's by hash,
 A document is reported for an item when enough of the item's windows appear in it.  A window
 doesn't count if it changes a name to another one than most of the copy does.  Numbers and units are
 free to change, since two quantities can share a number by chance.
+
+Windows that consist mostly of placeholders, and items shorter than a window, are looked up by their
+exact words.
 """
 
 from __future__ import annotations
@@ -14,17 +17,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countwise.llm.tables import sized, written
 from countwise.llm.words import byte_table, find_words, lower_case, slices
 
 WINDOW = 8
-#: Placeholders a window may hold; with more, too little of the wording is left to tell.
+#: Placeholders a window may hold; with more, too little of the wording is left to tell, and its
+#: exact words count.
 MOST_SLOTS = 4
-#: Least share of an item's windows that a document must hold.
-LEAST_PERCENT = 50
+#: Least share of an item's windows that a document must hold, or else so many words in a row unchanged.
+LEAST_PERCENT, LONG_RUN = 50, 13
 #: Benchmark windows looked up in one pass over the corpus (16 MB); more take further passes.
 BLOCK = 1 << 21
 UNITS = ("mm cm m km g kg mg t l ml s min h hr hrs mph kmh hz w kw v a c f inch inches foot feet yard yards mile "
@@ -37,7 +41,8 @@ _APART = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 _DIGIT = byte_table(b"0123456789")
 _STOP = byte_table(b".!?:\n")
 _NUMBER, _NAME, _UNIT = (np.uint64(k) for k in (1, 2, 3))
-_WINDOWS = "id long, at int, window long, slots array<long>"
+_EXACT = np.uint64(0x5851F42D4C957F2D)
+_WINDOWS = "id long, at int, window long, size int, exact boolean, slots array<long>"
 
 
 def _word_hashes(texts: list[str]) -> np.ndarray:
@@ -46,8 +51,8 @@ def _word_hashes(texts: list[str]) -> np.ndarray:
 
 
 def templates(texts: pa.Array) -> Iterator[tuple]:
-    """Per slice: first row, words, each word's own hash (odd for names only), the windows' first
-    words and hashes, and which words are placeholders."""
+    """Per slice: first row, words, each word's own hash, its value (odd for names only), which words
+    are placeholders, the windows' first words and hashes, and which have few placeholders."""
     units = np.sort(_word_hashes(UNITS))
     for row, _, data, offsets in slices(texts):
         lower = lower_case(data)
@@ -72,26 +77,56 @@ def templates(texts: pa.Array) -> Iterator[tuple]:
         held = np.concatenate([[0], np.cumsum(slot)])
         few = held[np.minimum(at + WINDOW, len(slot))] - held[at] <= MOST_SLOTS
         values = own & ~np.uint64(1) | (placed == _NAME)
-        yield row, words, values, at[few], windows[few], slot
+        yield row, words, own, values, slot, at, windows, few
+
+
+def _rows(ids: np.ndarray, words, at: np.ndarray, windows: np.ndarray, size: int, exact: bool, values: list) -> pa.RecordBatch:
+    text = words.text[at]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids[text], pa.int64()), pa.array((at - words.first[text]).astype(np.int32)),
+         pa.array(windows.view(np.int64)), pa.array(np.full(len(at), size, np.int32)), pa.array(np.full(len(at), exact)),
+         pa.array(values, pa.list_(pa.int64()))], names=["id", "at", "window", "size", "exact", "slots"])
+
 
+def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window of the items once, as a template or by its exact words."""
+    for batch in batches:
+        ids = batch["id"].to_numpy(zero_copy_only=False)
+        for row, words, own, values, slot, at, windows, few in templates(batch["text"]):
+            held = [values[k: k + WINDOW][slot[k: k + WINDOW]].view(np.int64) for k in at[few]]
+            yield _rows(ids[row:], words, at[few], windows[few], WINDOW, False, held)
+            at, windows = words.windows(own, WINDOW)
+            yield _rows(ids[row:], words, at[~few], windows[~few] ^ _EXACT, WINDOW, True, [[]] * int((~few).sum()))
+            for size in range(1, WINDOW):
+                at, windows = words.windows(own, size)
+                whole = words.counts[words.text[at]] == size
+                yield _rows(ids[row:], words, at[whole], windows[whole] ^ _EXACT, size, True, [[]] * int(whole.sum()))
+
+
+def _found_windows(wanted: np.ndarray, sizes: list[int]):
+    """The texts' windows that are in ``wanted`` (sorted); exact ones have one of ``sizes`` words."""
+    def among(windows: np.ndarray) -> np.ndarray:
+        return wanted[np.minimum(np.searchsorted(wanted, windows), len(wanted) - 1)] == windows
 
-def _windows(wanted: np.ndarray | None):
-    """Rows (id, at, window, slots) of the windows in ``wanted`` (sorted), or of all."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["id"].to_numpy(zero_copy_only=False)
-            for row, words, own, at, windows, slot in templates(batch["text"]):
-                if wanted is not None:
-                    hit = wanted[np.minimum(np.searchsorted(wanted, windows), len(wanted) - 1)] == windows
-                    at, windows = at[hit], windows[hit]
-                if not len(at):
-                    continue
-                text = words.text[at]
-                values = [own[k: k + WINDOW][slot[k: k + WINDOW]].view(np.int64) for k in at]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[row + text], pa.int64()), pa.array((at - words.first[text]).astype(np.int32)),
-                     pa.array(windows.view(np.int64)), pa.array(values, pa.list_(pa.int64()))],
-                    names=["id", "at", "window", "slots"])
+            for row, words, own, values, slot, at, windows, few in templates(batch["text"]):
+                hit = few & among(windows)
+                held = [values[k: k + WINDOW][slot[k: k + WINDOW]].view(np.int64) for k in at[hit]]
+                yield _rows(ids[row:], words, at[hit], windows[hit], WINDOW, False, held)
+                for size in sizes:
+                    at, windows = words.windows(own, size)
+                    windows = windows ^ _EXACT
+                    hit = np.flatnonzero(among(windows))
+                    if size < WINDOW:
+                        # A whole item: its first place in each text is enough.
+                        order = hit[np.lexsort((at[hit], windows[hit], words.text[at[hit]]))]
+                        new = np.ones(len(order), bool)
+                        new[1:] = ((windows[order[1:]] != windows[order[:-1]])
+                                   | (words.text[at[order[1:]]] != words.text[at[order[:-1]]]))
+                        hit = order[new]
+                    yield _rows(ids[row:], words, at[hit], windows[hit], size, True, [[]] * len(hit))
     return scan
 
 
@@ -100,13 +135,16 @@ def leaks(documents: DataFrame, benchmark: DataFrame, least_percent: int = LEAST
     the item's windows) and changed (how many
     values differ from the benchmark's).
 
-    Items with fewer than eight words, null and empty texts, and rows without an id find nothing.
+    An item is found by ``least_percent`` of its windows, or by LONG_RUN of its words in a row.  One
+    with fewer than eight words is found wherever exactly these stand in a row.  Null and empty
+    texts, and rows without an id, find nothing.
     """
     items = (benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("id"), "text")
-             .mapInArrow(_windows(None), _WINDOWS))
-    items = written(items.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "window",
+             .mapInArrow(_item_windows, _WINDOWS))
+    items = written(items.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "window", "size", "exact",
                                  F.col("slots").alias("item_slots")), "benchmark-windows")
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), "text")
+    sizes = sorted(row["size"] for row in items.where("exact").select("size").distinct().collect())
     found, after = None, None
     while True:
         block = items.select("window").distinct().orderBy("window")
@@ -116,28 +154,40 @@ def leaks(documents: DataFrame, benchmark: DataFrame, least_percent: int = LEAST
             break
         after = wanted[-1] if len(wanted) else 0
         matched = (texts if len(wanted) else texts.limit(0)).mapInArrow(
-            _windows(np.sort(wanted.view(np.uint64))), _WINDOWS)
+            _found_windows(np.sort(wanted.view(np.uint64)), sizes), _WINDOWS).drop("size", "exact")
         found = matched if found is None else found.unionByName(matched)
         if len(wanted) < BLOCK:
             break
     # Windows of one copy keep their distance to the item's.
     copy = ["doc_id", "item_id", "apart"]
     met = written(found.join(items, "window").select(
-        F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("apart"), "item_at",
+        F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("apart"), "item_at", "exact",
         F.arrays_zip(F.col("item_slots").alias("was"), F.col("slots").alias("is")).alias("values")), "met-windows")
     renamed = met.select(*copy, "item_at", F.explode(F.filter("values", lambda v: (v["was"] != v["is"]) & (
         v["was"].bitwiseAND(F.lit(1)) == 1))).alias("v")).select(*copy, "item_at", "v.was", "v.is")
     usual = (renamed.groupBy(*copy, "was", "is").count()
              .groupBy(*copy, "was").agg(F.max(F.struct("count", "is"))["is"].alias("usual")))
     contradicting = renamed.join(usual, [*copy, "was"]).where(F.col("is") != F.col("usual")).select(*copy, "item_at")
+    same = F.forall("values", lambda v: v["was"] == v["is"])
     copies = met.join(contradicting, [*copy, "item_at"], "left_anti").groupBy(*copy).agg(
-        F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
+        F.collect_set("item_at").alias("places"), F.collect_set(F.when(~F.col("exact"), F.col("item_at"))).alias("templates"),
+        F.sort_array(F.collect_set(F.when(same, F.col("item_at")))).alias("same"),
+        F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
     changed = F.size(F.filter("values", lambda v: v["was"] != v["is"]))
+    more = LONG_RUN - WINDOW
+    long_run = F.exists(F.transform("same", lambda at, k: F.get("same", k + more) == at + more), lambda x: F.coalesce(x, F.lit(False)))
+
+    def number(places: str) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(places))))
     pairs = copies.groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("windows"), F.max(changed).alias("changed"))
-    sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("all_windows"))
-    covered = F.floor(100 * F.col("windows") / F.col("all_windows"))
-    return (pairs.join(sizes, "item_id").where(covered >= least_percent)
+        number("places").alias("windows"), number("templates").alias("templates"), F.max(changed).alias("changed"),
+        F.bool_or(long_run).alias("long_run"))
+    sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("all_windows"),
+                                         F.count_if(~F.col("exact")).alias("all_templates"))
+    # Exact windows can't be found once their values change, so templates alone may do.
+    covered = F.floor(F.greatest(100 * F.col("windows") / F.col("all_windows"),
+                                 F.try_divide(100 * F.col("templates"), F.col("all_templates"))))
+    return (pairs.join(sizes, "item_id").where((covered >= least_percent) | F.col("long_run"))
             .select("doc_id", "item_id", covered.cast("int").alias("covered_percent"), "changed"))
 
 

@@ -241,6 +241,17 @@ def test_leaks_with_other_values(spark, documents, nothing):
     assert decontaminate.leaks(documents, benchmark.limit(0)).count() == decontaminate.leaks(nothing, benchmark).count() == 0
 
 
+def test_leaks_of_short_items_lists_and_long_quotes(spark):
+    items = ["12 + 7 * 3 - 4 / 2 + 9 * 5 - 1 + 66 =", "We saw Ann Bea Cleo Dora Edith Flora Greta Hanna Ines", "Who wrote the seven letters?",
+             prose(40, 90)]
+    quote = " ".join(items[3].split()[30:44])
+    texts = [f"Solve this: {items[0]} ?", f"Once {items[1]} there", "so who wrote the seven letters, then", f"{prose(41, 30)} {quote} {prose(42, 30)}",
+             "Solve this: 13 + 8 * 2 - 5 / 3 + 1 * 4 - 2 + 67 =", "who wrote seven letters"]
+    found = decontaminate.leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted((row["doc_id"], row["item_id"]) for row in found.collect()) == [(k, k) for k in range(4)]
+
+
 def test_tokens_equal_those_of_the_library(documents, nothing):
     from tokenizers import Tokenizer
 
