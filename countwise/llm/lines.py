@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countwise.llm.jaccard import near_duplicate_groups
@@ -21,8 +21,10 @@ from countwise.llm.tables import components, sized, spread, written
 from countwise.llm.words import RunningHash, mix
 
 EDITS = 2
-#: Shorter lines say too little to be called repeats, even when they are equal.
+#: Shorter lines are linked with equal ones only: an edit changes too much of them.
 LEAST_CHARACTERS = 32
+#: Shorter lines that are removed as repeats: sentences.  Brackets, headings and list entries recur by nature.
+_SENTENCE = r"^\s*(?:(?:\S+\s+){2,}\S*[.!?…]|\S{4,}[。！？])\s*$"
 #: Characters, or pairs of texts, that are handled at once.
 SLICE, PAIRS = 1 << 18, 4096
 
@@ -151,13 +153,13 @@ def within_edits(first: list[str], second: list[str], edits: int) -> np.ndarray:
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line: doc_id, text_hash, line_no, n_lines of characters and, if it takes part, line."""
+    """Every line: doc_id, text_hash, line_no, size and, unless it is blank, line."""
     for batch in batches:
         for rows, lines, numbers in _lines(batch["text"]):
             texts = Texts(lines)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(rows)), batch["text_hash"].take(pa.array(rows)), pa.array(numbers),
-                 pa.array(texts.size), pa.array(texts.keys().view(np.int64), mask=texts.size < LEAST_CHARACTERS)],
+                 pa.array(texts.size), pa.array(texts.keys().view(np.int64), mask=texts.size == 0)],
                 names=["doc_id", "text_hash", "line_no", "size", "line"])
 
 
@@ -223,8 +225,8 @@ def line_classes(documents: DataFrame) -> DataFrame:
     of those linked with it), n_links (different texts linked with its own) and repeats (whether
     it isn't that first line).
 
-    Lines under LEAST_CHARACTERS belong to no class: null, 0 and false.  A null text is one empty
-    line.  Documents without a doc_id are left out; rows that repeat a document count as one.
+    Lines under LEAST_CHARACTERS are in one class when they are equal.  Blank lines belong to no
+    class: null, 0 and false.  A null text is one blank line.  Documents without a doc_id are left out; rows that repeat a document count as one.
     """
     texts = (documents.where("doc_id IS NOT NULL")
              .select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text"))
@@ -246,7 +248,8 @@ def line_classes(documents: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
-    """The documents without lines that stand in an earlier one, or earlier in the same.
+    """The documents without lines that stand in an earlier one, or earlier in the same; of lines
+    under LEAST_CHARACTERS, only sentences are removed.
 
     A near duplicate of an earlier document is a copy as a whole: it keeps its lines, and copy_of
     (null for all others) names the first document of its group, so that it can be removed even
@@ -257,9 +260,12 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
                    .groupBy("doc_id").agg(F.min("component_id").alias("copy_of")), "copies")
     flags = (line_classes(documents.join(copies, "doc_id", "left_anti")).groupBy("doc_id", "text_hash")
              .agg(F.bool_or("repeats").alias("any"),
-                  F.sort_array(F.collect_set(F.struct("line_no", "repeats"))).alias("flags"))
-             .where("any").select("doc_id", "text_hash", F.transform("flags", lambda line: line["repeats"]).alias("flags")))
-    cut = F.zip_with(F.split("text", "\n", -1), "flags", lambda line, repeats: F.when(~repeats, line))
+                  F.sort_array(F.collect_set(F.struct("line_no", "repeats", "size"))).alias("flags"))
+             .where("any").select("doc_id", "text_hash", "flags"))
+
+    def removed(line: Column, flag: Column) -> Column:
+        return flag["repeats"] & ((flag["size"] >= LEAST_CHARACTERS) | line.rlike(_SENTENCE))
+    cut = F.zip_with(F.split("text", "\n", -1), "flags", lambda line, flag: F.when(~removed(line, flag), line))
     text = F.when(F.col("flags").isNull(), F.col("text")).otherwise(F.array_join(cut, "\n"))
     changed = (documents.drop("copy_of").withColumn("text_hash", F.xxhash64("text"))
                .join(flags, ["doc_id", "text_hash"], "left").join(copies, "doc_id", "left").withColumn("text", text))

@@ -119,12 +119,21 @@ def test_repeated_lines(spark, nothing):
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     classes = {(r["doc_id"], r["line_no"]): r for r in lines.line_classes(frame).collect()}
     assert [classes[k]["class_doc_id"] for k in ((1, 0), (2, 1), (3, 0), (4, 0), (4, 1))] == [1, 1, 1, 1, 1]
-    assert classes[1, 0]["n_links"] == 2 and classes[2, 2]["class_doc_id"] is None
+    assert classes[1, 0]["n_links"] == 2 and classes[2, 2]["class_doc_id"] == 2
     kept = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(frame).collect()}
     assert kept == {1: rows[0][1], 2: f"{own[1]}\nshort", 3: f"{own[2]}\n\n", 4: rows[3][1], 5: None, 6: ""}
     assert lines.line_classes(nothing).count() == 0
 
 
+def test_short_lines_have_classes_and_repeated_sentences_go(spark):
+    rows = [(k, f"{prose(50 + k, 20)}\nAll rights reserved.\n}}\n") for k in range(3)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = {(r["doc_id"], r["line_no"]): (r["class_doc_id"], r["repeats"]) for r in lines.line_classes(frame).collect()}
+    assert [classes[k, n] for k in (0, 2) for n in (1, 2, 3)] == [(0, False)] * 2 + [(None, False)] + [(0, True)] * 2 + [(None, False)]
+    found = by_id(lines.without_repeated_lines(frame))
+    assert [found[k]["text"] for k in range(3)] == [rows[0][1]] + [f"{prose(50 + k, 20)}\n}}\n" for k in (1, 2)]
+
+
 def test_copies_stay_whole_and_other_repeats_are_cut(spark):
     shared = [prose(k, 12) for k in range(20, 26)]
     own = [prose(k, n) for k, n in ((31, 40), (32, 40), (33, 8), (34, 90))]
