@@ -299,3 +299,18 @@ def test_page_text(spark):
     assert found == {1: "A & B\nOne two\nThree", 2: "", 3: ""} | {
         10 + k: f"Own words of page {k * 7} that no other has {k * 7}" for k in range(4)}
     assert pages.main_text(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("start", ["<body class='has-sidebar'>", "<body><div class='layout sidebar'>", "<main class='comments-open'>"])
+def test_layout_names_around_an_article(start):
+    page = start + ("<div class='menu'>Home</div><article class='post nav-above'><p>One<div class='comments'><article>me too</article>"
+                    "</div></article><nav>More</nav>")
+    article, others = pages.page_blocks(page)
+    assert "One" in article and not {"Home", "me too", "More"} & {*article}
+
+
+def test_pages_without_an_article_keep_named_blocks(spark):
+    rows = [(k, f"http://c.org/{k}", f"<body><div class='has-sidebar'><p>Own words of page {k}</div><div class='ad'>Buy this now</div>")
+            for k in range(3)]
+    found = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {row["page_id"]: row["text"] for row in found.collect()} == {k: f"Own words of page {k}" for k in range(3)}
