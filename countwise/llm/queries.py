@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countwise.llm import bpe, decontaminate, jaccard, languages, licenses, lines, pages, pseudonyms, quality
+from countwise.llm import bpe, decontaminate, forest, jaccard, languages, licenses, lines, pages, pseudonyms, quality
 from countwise.sources.tables import read_table
 
 #: The vocabulary file in the folder that TOKENIZER_DIR names.
@@ -35,6 +35,12 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     return jaccard.near_duplicate_groups(read_table(spark, tables, "documents"), size=3, percent=90)
 
 
+def distinct_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose 4-word shingles agree to four fifths; the first of each group is kept."""
+    groups = forest.near_duplicate_texts(read_table(spark, tables, "documents"), size=4, percent=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The language of every document, learned from four fifths of those with a known one."""
     documents = read_table(spark, tables, "documents")

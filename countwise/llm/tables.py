@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.session import checkpoint_root, new_work_dir
 
+#: Where ``written`` has put each table of this session.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def written(frame: DataFrame, name: str) -> DataFrame:
     """Write a result under the shared work folder and read it back: later steps start from the
@@ -15,7 +20,16 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     checkpoint_root(spark)
     path = new_work_dir(spark, name)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    back = spark.read.schema(frame.schema).parquet(path)
+    _FOLDERS[back] = path
+    return back
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete tables that ``written`` has made, once nothing reads them any more."""
+    for frame in frames:
+        path = frame.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(frame))
+        path.getFileSystem(frame.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def spread(spark: SparkSession) -> int:
@@ -44,7 +58,8 @@ def components(edges: DataFrame, name: str = "components") -> DataFrame:
     edges = written(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                     .distinct(), name)
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = written(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("component")), name)
+    labels = latest = written(
+        both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("component")), name)
     while True:
         near = (both.join(labels.withColumnRenamed("node", "b"), "b")
                 .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near")))
@@ -54,8 +69,10 @@ def components(edges: DataFrame, name: str = "components") -> DataFrame:
         moved = written(hooked.join(roots, F.col("component") == F.col("root"))
                         .select("node", F.col("component").alias("before"),
                                 F.least("low", "root_low").alias("component")), name)
-        labels = moved.select("node", "component")
+        discard(latest)
+        latest, labels = moved, moved.select("node", "component")
         if moved.where("before <> component").isEmpty():
+            discard(edges)
             return labels
 
 
