@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.functions.times import producer_label
-from countwise.operators import occupancy
+from countwise.operators import occupancy, stays
 from countwise.sources.tables import read_table
 
 _COMPLETE = "mac IS NOT NULL AND capture_time IS NOT NULL AND lng_lat IS NOT NULL"
@@ -80,6 +80,25 @@ SELECT DISTINCT msg_id, strftime(capture_time AT TIME ZONE 'UTC', '%Y--%m--%d %H
 FROM probe_sightings WHERE capture_time IS NOT NULL
 """
 
+# Each device's stays: runs of captures at one place, in order of time and place.
+_STAYS = _CAPS + """
+, o AS (SELECT *, lag(lng_lat) OVER (PARTITION BY mac ORDER BY capture_time, lng_lat) AS before FROM c)
+, r AS (SELECT *, sum(CASE WHEN before = lng_lat THEN 0 ELSE 1 END) OVER (PARTITION BY mac ORDER BY capture_time, lng_lat) AS n
+        FROM o)
+, s AS (SELECT mac, n, any_value(lng_lat) AS lng_lat, min(capture_time) AS arrived, max(capture_time) AS departed,
+               count(*) AS captures FROM r GROUP BY mac, n)
+"""
+DEVICE_STAYS_SQL = _STAYS + """
+SELECT mac, lng_lat, arrived, departed, (epoch_us(departed) - epoch_us(arrived)) // 1000000 AS staytime, captures FROM s
+"""
+
+# Moves from each stay to the device's next.
+PLACE_MOVES_SQL = _STAYS + """
+SELECT from_place, lng_lat AS to_place, count(*) AS moves, count(DISTINCT mac) AS devices
+FROM (SELECT mac, lng_lat, lag(lng_lat) OVER (PARTITION BY mac ORDER BY n) AS from_place FROM s)
+WHERE from_place IS NOT NULL GROUP BY ALL
+"""
+
 
 def sightings(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "probe_sightings")
@@ -132,3 +151,13 @@ def capture_time_labels(spark: SparkSession, tables: str) -> DataFrame:
     # copies of a message are equal rows, so (msg_id, capture_time) is one row per message
     return df.select("msg_id", "capture_time").distinct().select(
         "msg_id", producer_label("capture_time").alias("label"))
+
+
+def device_stays(spark: SparkSession, tables: str) -> DataFrame:
+    """Device traces with stay times: ``mac, lng_lat, arrived, departed, staytime, captures``."""
+    return stays.device_stays(sightings(spark, tables))
+
+
+def place_moves(spark: SparkSession, tables: str) -> DataFrame:
+    """How devices move between places: ``from_place, to_place, moves, devices``."""
+    return stays.place_moves(sightings(spark, tables))
