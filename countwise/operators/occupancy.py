@@ -77,6 +77,32 @@ def occupancy(df: DataFrame, entity: str = ENTITY, time: str = TIME, place: str
                           place, out)
 
 
+def occupancy_feed(df: DataFrame, arrival: str = "ingest_time", entity: str = ENTITY, time: str = TIME,
+                   place: str = PLACE, delay: str | None = DELAY, duration: str = MINUTE, out: str = "devices") -> DataFrame:
+    """``occupancy`` with ``ingest_hour``: the hour in which the newest entity of a (window, place) arrived.
+
+    On a stream in update mode a count is emitted only when it has grown, as repeated entities are dropped
+    before they are counted.  A micro-batch should not span hours: it would report at its last one.
+    """
+    kept = complete_rows(_watermarked(df, time, delay), entity, time, place).select(
+        F.window(time, duration).alias("window"), place, entity, arrival)
+    counted = kept.dropDuplicates(["window", place, entity]).groupBy("window", place).agg(
+        F.count(F.lit(1)).alias(out), F.max(arrival).alias("newest"))
+    return counted.select(F.date_trunc("hour", "newest").alias("ingest_hour"), F.col("window.start").alias("window_start"),
+                          F.col("window.end").alias("window_end"), place, out)
+
+
+def short_counts(live: DataFrame, archive: DataFrame, place: str = PLACE, out: str = "devices") -> DataFrame:
+    """The (window, place) pairs that ``archive`` counts more entities for than ``live``, with both counts
+    (0 where ``live`` has no row)."""
+    keys = ["window_start", place]
+    both = archive.withColumnRenamed(out, "archive_" + out).join(
+        live.select(*keys, F.col(out).alias("live_" + out)), keys, "left")
+    return (both.withColumn("live_" + out, F.coalesce("live_" + out, F.lit(0)))
+            .where(F.col("archive_" + out) > F.col("live_" + out))
+            .select("window_start", "window_end", place, "live_" + out, "archive_" + out))
+
+
 def occupancy_from_sightings(relay: DataFrame, entity: str = ENTITY, place: str = PLACE,
                              delay: str | None = "300 seconds", out: str = "devices") -> DataFrame:
     """Second stage of two-stage occupancy, over a per-device sighting changelog

@@ -15,10 +15,11 @@ from countwise.functions.records import decode_probe_payloads, probe_record_json
 from countwise.plans.probe_streams import count_devices, count_sightings
 from countwise.schemas import PROBE_RECORD_NAMES
 from countwise.session import join_path, new_work_dir
+from countwise.sources.files import stream_parquet
 from countwise.sources.staging import hour_index
 from countwise.sources.tables import read_table
 from countwise.sources.topics import Topic, publish
-from countwise.streaming.queries import run_batches
+from countwise.streaming.queries import run_append_files, run_batches
 from countwise.streaming.replay import replay_as_stream
 from countwise.streaming.sinks import EpochTable
 
@@ -56,13 +57,33 @@ class PayloadIngest:
             decoded.unpersist()
 
 
+def ingest_payloads(payloads: DataFrame, work_dir: str, every: str | None = None) -> DataFrame:
+    """Write a payload stream's sightings as a table, and what is rejected next to it; returns the table."""
+    ingest = PayloadIngest(work_dir)
+    run_batches(payloads, work_dir, ingest, name="ingest", every=every)
+    return ingest.accepted.read(payloads.sparkSession)
+
+
+def quarantine_payloads(payloads: DataFrame, work_dir: str, every: str | None = None) -> DataFrame:
+    """Write a payload stream's rejected messages: ``msg_offset, publish_time, reject_reason``.  It runs beside
+    jobs that count the accepted ones."""
+    rejected = (decode_probe_payloads(payloads).where(F.col("reject_reason").isNotNull())
+                .select("msg_offset", "publish_time", "reject_reason"))
+    return run_append_files(rejected, work_dir, name="rejected", every=every)[0]
+
+
+def _with_quarantine(stream: DataFrame, work_dir: str) -> DataFrame:
+    """The accepted sightings of a replayed stream, after its rejected payloads are written."""
+    staged = stream_parquet(stream.sparkSession, join_path(work_dir, "probe_payloads", "watched"), stream.schema)
+    quarantine_payloads(staged, work_dir)
+    return accepted_sightings(stream)
+
+
 def probe_payload_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Decode the topic stream with the 19-field schema, quarantine rejected
     payloads, write accepted sightings as a table; returns that table."""
     work = new_work_dir(spark, "probe_payload_ingest")
-    ingest = PayloadIngest(work)
-    run_batches(payload_stream(spark, tables, work, per="day", settle=False), work, ingest, name="ingest")
-    return ingest.accepted.read(spark).select(*INGEST_COLUMNS)
+    return ingest_payloads(payload_stream(spark, tables, work, per="day", settle=False), work).select(*INGEST_COLUMNS)
 
 
 def accepted_sightings(stream: DataFrame) -> DataFrame:
@@ -74,14 +95,14 @@ def payload_sighting_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct capture times per (window, lng_lat, mac) from the raw topic,
     with late messages dropped, emitted as a JSON changelog; final state."""
     work = new_work_dir(spark, "payload_sighting_counts")
-    return count_sightings(accepted_sightings(payload_stream(spark, tables, work)), work)
+    return count_sightings(_with_quarantine(payload_stream(spark, tables, work), work), work)
 
 
 def payload_occupancy(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct devices per (window, lng_lat) from the raw topic, late
     messages dropped by window end, update mode; final state."""
     work = new_work_dir(spark, "payload_occupancy")
-    return count_devices(accepted_sightings(payload_stream(spark, tables, work)), work)
+    return count_devices(_with_quarantine(payload_stream(spark, tables, work), work), work)
 
 
 def probe_publish(spark: SparkSession, tables: str, topic: Topic | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Word counts over a stream of text files.
 
 The ``text_lines`` table is the content of files that arrive one batch at a
-time; it is staged as one text file per ``batch_no`` into a watched folder
-and read with one file per micro-batch, so each micro-batch is one batch.
+time; it is staged as text files (one per ``batch_no``, several if batches are
+large) into a watched folder and read so that each micro-batch is one batch.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from countwise.sources.staging import stage_as_file_stream
 from countwise.sources.tables import read_table
 from countwise.sources.topics import socket_lines
 from countwise.streaming.queries import run_batches, run_updates
+from countwise.streaming.replay import files_per_batch
 from countwise.streaming.sinks import EPOCH, EpochTable
 
 # Word counts of each batch on its own.
@@ -34,25 +35,39 @@ GROUP BY word
 """
 
 
-def text_file_stream(spark: SparkSession, tables: str, work_dir: str) -> DataFrame:
-    """Lines of the staged text files as a stream: ``batch_no, value``."""
+def text_file_stream(spark: SparkSession, tables: str, work_dir: str, files: int | None = None) -> DataFrame:
+    """Lines of the staged text files as a stream: ``batch_no, value``.  A batch is written and read as
+    ``files`` files (sized from the table when not given)."""
     watched = join_path(work_dir, "text", "watched")
     lines = read_table(spark, tables, "text_lines").select("batch_no", "line_id", "value")
+    files = files or files_per_batch(lines, F.col("batch_no"))
     stage_as_file_stream(lines, "batch_no", watched, join_path(work_dir, "text", "staging"), fmt="text",
-                         order_by=("line_id",), columns=["value"])
-    stream = stream_lines(spark, watched, max_files_per_trigger=1)
+                         order_by=("line_id",), columns=["value"], files_per_batch=files)
+    stream = stream_lines(spark, watched, max_files_per_trigger=files)
     batch_no = F.regexp_extract("file_name", r"batch-(\d+)", 1).cast("int")
     return stream.select(batch_no.alias("batch_no"), "value")
 
 
-def per_batch_word_counts(lines: DataFrame, work_dir: str) -> EpochTable:
+def per_batch_word_counts(lines: DataFrame, work_dir: str, every: str | None = None) -> EpochTable:
     """Run a line stream and write each micro-batch's own word counts."""
     table = EpochTable(join_path(work_dir, "counts"),
                        transform=lambda b: words.word_count(b, by=("batch_no",)))
-    run_batches(lines, work_dir, table, name="counts")
+    run_batches(lines, work_dir, table, name="counts", every=every)
     return table
 
 
+def preview_batches(lines: DataFrame, work_dir: str, n: int = 10, every: str | None = None) -> EpochTable:
+    """Run a line stream and keep up to ``n`` lines of each micro-batch."""
+    table = EpochTable(join_path(work_dir, "preview"), transform=lambda b: b.select("batch_no", "value").limit(n))
+    run_batches(lines, work_dir, table, name="preview", every=every)
+    return table
+
+
+def count_file_words(lines: DataFrame, work_dir: str, every: str | None = None) -> DataFrame:
+    """Cumulative word counts over a line stream, emitted in update mode; returns the current counts."""
+    return run_updates(words.word_count(lines.select("value")), work_dir, ["word"], every=every, unbounded_state=True)[0]
+
+
 def batch_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Word counts of each micro-batch alone: ``batch_no, word, count``."""
     work = new_work_dir(spark, "batch_word_count")
@@ -63,17 +78,13 @@ def batch_word_count(spark: SparkSession, tables: str) -> DataFrame:
 def batch_preview(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     """Up to ``n`` lines of each micro-batch: ``batch_no, value``."""
     work = new_work_dir(spark, "batch_preview")
-    table = EpochTable(join_path(work, "preview"), transform=lambda b: b.select("batch_no", "value").limit(n))
-    run_batches(text_file_stream(spark, tables, work), work, table, name="preview")
-    return table.read(spark).drop(EPOCH)
+    return preview_batches(text_file_stream(spark, tables, work), work, n).read(spark).drop(EPOCH)
 
 
 def running_file_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Cumulative word counts, emitted in update mode; returns the final state."""
     work = new_work_dir(spark, "running_file_word_count")
-    counts = words.word_count(text_file_stream(spark, tables, work).select("value"))
-    state, _ = run_updates(counts, work, ["word"])
-    return state
+    return count_file_words(text_file_stream(spark, tables, work), work)
 
 
 def socket_word_count(spark: SparkSession, host: str, port: int, work_dir: str) -> EpochTable:

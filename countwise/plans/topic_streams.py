@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.operators import words
-from countwise.session import new_work_dir
+from countwise.session import join_path, new_work_dir
 from countwise.sources.staging import hour_index
 from countwise.sources.tables import read_table
+from countwise.sources.topics import Topic
 from countwise.streaming.queries import run_updates
 from countwise.streaming.replay import replay_as_stream
 
@@ -39,18 +40,28 @@ def topic_stream(spark: SparkSession, tables: str, work_dir: str) -> DataFrame:
     return stream.withColumn("text", F.col("payload").cast("string"))
 
 
+def count_messages(messages: DataFrame, work_dir: str, every: str | None = None, topic: Topic | None = None) -> DataFrame:
+    """Running count of identical messages (``text``) as key = text and value = 'text:count'.  Each change
+    also goes to ``topic`` as a keyed message.  Run again with the same folder, it counts on.  Returns
+    the current counts."""
+    counts = words.keyed_count_message(words.message_count(messages))
+    return run_updates(counts, work_dir, ["key"], every=every, topic=topic, unbounded_state=True)[0]
+
+
+def count_words(messages: DataFrame, work_dir: str, every: str | None = None, topic: Topic | None = None) -> DataFrame:
+    """Running count of the words of all messages (``text``): ``word, count``."""
+    counts = words.word_count(messages, col="text")
+    return run_updates(counts, work_dir, ["word"], every=every, topic=topic, unbounded_state=True)[0]
+
+
 def running_message_count(spark: SparkSession, tables: str) -> DataFrame:
-    """Running count of identical messages, published as key = text and
-    value = 'text:count' whenever a count changes; returns the final state."""
+    """Running count of identical messages, published whenever one changes: ``count_messages`` over the
+    archive, with its messages in a log folder."""
     work = new_work_dir(spark, "running_message_count")
-    counts = words.keyed_count_message(words.message_count(topic_stream(spark, tables, work)))
-    state, _ = run_updates(counts, work, ["key"])
-    return state
+    return count_messages(topic_stream(spark, tables, work), work, topic=Topic(path=join_path(work, "counts-topic")))
 
 
 def running_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Running count of words over all messages (update mode); final state."""
     work = new_work_dir(spark, "running_word_count")
-    counts = words.word_count(topic_stream(spark, tables, work), col="text")
-    state, _ = run_updates(counts, work, ["word"])
-    return state
+    return count_words(topic_stream(spark, tables, work), work)

@@ -30,6 +30,18 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in statuses if s.isFile())
 
 
+def list_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob pattern, sorted by name."""
+    fs, p = _fs(spark, pattern)
+    return sorted(str(s.getPath().toString()) for s in fs.globStatus(p) or [] if s.isDirectory())
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller has made."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def move(spark: SparkSession, src: str, dst: str, mtime_ms: int | None = None) -> None:
     """Rename ``src`` to ``dst`` (whole-file move); optionally set its modification time."""
     fs, s = _fs(spark, src)

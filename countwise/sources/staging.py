@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from countwise.sources import fs
 from countwise.session import join_path
 
+#: Name of the folder that a staged table is watched in.
+WATCHED = "watched"
+
 _EXT = {"json": "json", "text": "txt", "parquet": "parquet", "csv": "csv"}
 
 

@@ -19,16 +19,17 @@ from pyspark.sql import types as T
 
 from countwise.session import join_path
 from countwise.sources import fs
+from countwise.sources.staging import WATCHED
 from countwise.sources.topics import Topic, publish
 from countwise.streaming.runner import QueryReport, run_stream, state_partitions_for
-from countwise.streaming.sinks import EPOCH, EpochTable, latest_by_key
+from countwise.streaming.sinks import EPOCH, EpochTable, KeyedTable, latest_by_key
 
 
-def _sized(spark: SparkSession, work_dir: str, state_partitions: int | None, every: str | None) -> int | None:
-    """State partitions: as given, or sized from the input staged under ``work_dir``."""
+def staged_partitions(spark: SparkSession, work_dir: str, state_partitions: int | None, every: str | None) -> int | None:
+    """State partitions: as given, or sized from the replay staged under ``work_dir``, if there is one."""
     if state_partitions or every:
         return state_partitions
-    staged = fs.total_bytes(spark, work_dir) if fs.exists(spark, work_dir) else 0
+    staged = sum(fs.total_bytes(spark, folder) for folder in fs.list_folders(spark, join_path(work_dir, "*", WATCHED)))
     return state_partitions_for(spark, staged)
 
 
@@ -45,11 +46,15 @@ def _publishing(sink: EpochTable, topic: Topic):
 
 def run_updates(result: DataFrame, work_dir: str, keys: list[str], as_json: bool = False,
                 json_options: dict | None = None, state_partitions: int | None = None,
-                every: str | None = None, topic: Topic | None = None) -> tuple[DataFrame, QueryReport]:
+                every: str | None = None, topic: Topic | None = None,
+                unbounded_state: bool = False) -> tuple[DataFrame, QueryReport]:
     """Run ``result`` in update mode into a table of updates and return its
     latest state per key.  With ``as_json`` each update is stored as one
     JSON message (a changelog a relay can carry).  Changed rows also go to
-    ``topic``, if given."""
+    ``topic``, if given.
+
+    ``unbounded_state`` is for queries whose state never expires: it is kept on
+    the executors' disks, so it may outgrow their memory."""
     spark = result.sparkSession
     schema = result.schema
     if as_json:
@@ -57,16 +62,16 @@ def run_updates(result: DataFrame, work_dir: str, keys: list[str], as_json: bool
         sink = EpochTable(join_path(work_dir, "changelog"), fmt="text",
                           transform=lambda b: b.select(F.to_json(F.struct(*b.columns), opts).alias("value")))
     else:
-        sink = EpochTable(join_path(work_dir, "updates"))
+        sink = KeyedTable(join_path(work_dir, "updates"), keys, schema)
     report = run_stream(spark, result.writeStream.outputMode("update").foreachBatch(
         _publishing(sink, topic) if topic else sink), join_path(work_dir, "checkpoint"), every,
-                        state_partitions=_sized(spark, work_dir, state_partitions, every))
+                        state_partitions=staged_partitions(spark, work_dir, state_partitions, every),
+                        state_on_disk=unbounded_state)
     if as_json:
         raw = sink.read(spark, T.StructType([T.StructField("value", T.StringType())]))
         updates = raw.select(F.from_json("value", schema, json_options or {}).alias("r"), EPOCH).select("r.*", EPOCH)
-    else:
-        updates = sink.read(spark, schema)
-    return latest_by_key(updates, keys), report
+        return latest_by_key(updates, keys), report
+    return sink.latest(spark), report
 
 
 def run_append_files(result: DataFrame, work_dir: str, fmt: str = "parquet", name: str = "output",
@@ -77,7 +82,7 @@ def run_append_files(result: DataFrame, work_dir: str, fmt: str = "parquet", nam
     path = join_path(work_dir, name)
     writer = result.writeStream.outputMode("append").format(fmt).option("path", path)
     report = run_stream(spark, writer, join_path(work_dir, "checkpoint-" + name), every,
-                        state_partitions=_sized(spark, work_dir, state_partitions, every))
+                        state_partitions=staged_partitions(spark, work_dir, state_partitions, every))
     return spark.read.schema(result.schema).format(fmt).load(path), report
 
 
@@ -88,7 +93,7 @@ def run_batches(result: DataFrame, work_dir: str, fn, output_mode: str = "append
     spark = result.sparkSession
     return run_stream(spark, result.writeStream.outputMode(output_mode).foreachBatch(fn),
                       join_path(work_dir, "checkpoint-" + name), every,
-                      state_partitions=_sized(spark, work_dir, state_partitions, every))
+                      state_partitions=staged_partitions(spark, work_dir, state_partitions, every))
 
 
 def save_report(spark: SparkSession, report: QueryReport, work_dir: str, name: str = "report") -> DataFrame:

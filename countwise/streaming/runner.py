@@ -67,6 +67,11 @@ def _collector(spark: SparkSession) -> _Collector:
 # when a query starts; it allows one chain of stateful operators.
 EXACT_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
+#: Keeps state on the executors' disks and only a cache of it in memory.
+STATE_ON_DISK = {"spark.sql.streaming.stateStore.providerClass":
+                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+                 "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+
 
 def state_partitions_for(spark: SparkSession, input_bytes: int,
                          bytes_per_partition: int = 128 * 1024 * 1024) -> int:
@@ -82,12 +87,12 @@ def state_partitions_for(spark: SparkSession, input_bytes: int,
 
 
 def start_query(spark: SparkSession, writer: DataStreamWriter, exact_lateness: bool = True,
-                state_partitions: int | None = None, **start_args) -> StreamingQuery:
+                state_partitions: int | None = None, state_on_disk: bool = False, **start_args) -> StreamingQuery:
     """Start a query; with ``exact_lateness`` a row is late when its event
     time (or window end) is at or before the greatest event time of all
     earlier micro-batches minus the delay.  ``state_partitions`` sets the
     partition count of a new query's state (ignored on restart)."""
-    settings = dict(EXACT_LATENESS) if exact_lateness else {}
+    settings = (EXACT_LATENESS if exact_lateness else {}) | (STATE_ON_DISK if state_on_disk else {})
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(int(state_partitions))
     saved = {}
@@ -106,7 +111,7 @@ def start_query(spark: SparkSession, writer: DataStreamWriter, exact_lateness: b
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None,
                wait_seconds: float = 120.0, exact_lateness: bool = True,
-               state_partitions: int | None = None) -> QueryReport:
+               state_partitions: int | None = None, state_on_disk: bool = False) -> QueryReport:
     """Run ``writer`` with a checkpoint: over all data available now, then stop, or,
     with ``every`` (such as "10 seconds"), a micro-batch per interval until the query
     is stopped.
@@ -118,7 +123,7 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, e
     collector = _collector(spark)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = start_query(spark, writer.option("checkpointLocation", checkpoint).trigger(**trigger),
-                        exact_lateness, state_partitions)
+                        exact_lateness, state_partitions, state_on_disk)
     query.awaitTermination()
     error = query.exception()
     if error is not None:

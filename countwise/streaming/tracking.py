@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from countwise.operators.streams import first_rows_per_key
 from countwise.session import join_path
@@ -71,6 +72,10 @@ class FirstPerKey:
         self.table = EpochTable(path)
         self.key, self.order, self.columns = key, order, columns
 
+    def schema(self, rows: DataFrame) -> StructType:
+        """The output's columns, also before anything is written."""
+        return rows.select(self.key, *self.columns).schema
+
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         firsts = first_rows_per_key(batch, self.key, self.order, self.columns)

@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from countwise.operators import occupancy, words
-from countwise.plans import probe_streams
+from countwise.plans import actions, probe_streams, text_streams, topic_streams
 from countwise.session import join_path
-from countwise.sources.files import stream_lines, stream_parquet
+from countwise.sources.files import stream_action_json, stream_lines, stream_parquet
 from countwise.sources.staging import hour_index, stage_as_file_stream
 from countwise.sources.topics import Topic
 from countwise.streaming.queries import run_updates
@@ -94,6 +94,11 @@ def test_query_start_leaves_session_settings(spark, scratch):
     (probe_streams.finalize_sightings, {(0, "a", 2), (0, "b", 1), (0, "c", 1), (1, "a", 1), (5, "a", 1), (5, "b", 1)}),
     (probe_streams.deduplicate_sightings, {(0, "a"), (30, "a"), (59, "b"), (60, "a"), (20, "c"), (300, "a"), (310, "b"), (900, "z")}),
     (probe_streams.merge_sightings, {*range(1, 11)}),
+    (probe_streams.feed_occupancy, {(0, 2), (0, 3), (1, 1), (5, 1), (5, 2), (15, 1)}),
+    (probe_streams.relay_occupancy, {(0, 3), (1, 1), (5, 2), (15, 1)}),
+    (probe_streams.first_per_place, {1}),
+    (probe_streams.publish_presence, {"[2024-01-01 00:00:00, 2024-01-01 00:01:00]", "[2024-01-01 00:01:00, 2024-01-01 00:02:00]",
+                                      "[2024-01-01 00:05:00, 2024-01-01 00:06:00]"}),
     (probe_streams.pair_captures, {("a", "b"), ("b", "a"), ("a", "c"), ("c", "a"), ("b", "c"), ("c", "b")}),
 ])
 def test_jobs_continue_in_their_work_folder(spark, scratch, job, expected):
@@ -110,9 +115,13 @@ def test_jobs_continue_in_their_work_folder(spark, scratch, job, expected):
             return (minutes, row["devices"]) if "devices" in row else (minutes, row["mac"], row["count"])
         if "mac_1" in row:
             return row["mac_1"], row["mac_2"]
-        return row["msg_id"] if "ingest_time" in row else ((row["capture_time"] - T0).seconds, row["mac"])
+        if "value" in row:
+            return row["value"]
+        whole = "ingest_time" in row or job is probe_streams.first_per_place
+        return row["msg_id"] if whole else ((row["capture_time"] - T0).seconds, row["mac"])
     found = [told(row) for row in state.collect()]
-    assert {*found} == expected and (job is probe_streams.pair_captures or len(found) == len(expected))
+    repeated = job in (probe_streams.pair_captures, probe_streams.publish_presence)
+    assert {*found} == expected and (repeated or len(found) == len(expected))
 
 
 def test_job_runs_until_stopped_and_publishes_changes(spark, scratch):
@@ -133,3 +142,35 @@ def test_job_runs_until_stopped_and_publishes_changes(spark, scratch):
         assert running.result(60).count() == 4
     messages = [json.loads(row["value"]) for row in spark.read.parquet(topic.path).collect()]
     assert sorted(message["devices"] for message in messages) == [1, 1, 2, 4]
+
+
+def test_word_message_and_action_jobs_continue_in_their_work_folder(spark, scratch):
+    messages = [["aa", "b c", None, ""], ["aa", "c", None], ["aa"]]
+    counts, words_, topic = [], [], Topic(path=join_path(scratch, "topic"))
+    for batch, texts in enumerate(messages):
+        stage_as_file_stream(spark.createDataFrame([(batch, text) for text in texts], "batch int, text string"), "batch",
+                             join_path(scratch, "m"), join_path(scratch, f"ms{batch}"))
+        stream = stream_parquet(spark, join_path(scratch, "m"), spark.createDataFrame([], "text string").schema)
+        counts = {row["key"]: row["value"] for row in topic_streams.count_messages(stream, join_path(scratch, "counts"), topic=topic).collect()}
+        words_ = {row["word"]: row["count"] for row in topic_streams.count_words(stream, join_path(scratch, "words")).collect()}
+    assert counts == {"aa": "aa:3", "b c": "b c:1", None: None, "": ":1", "c": "c:1"}
+    assert words_ == {"aa": 3, "b": 1, "c": 2, "": 1}
+    published = [row["value"] for row in spark.read.parquet(topic.path).collect()]
+    assert sorted(filter(None, published)) == [":1", "aa:1", "aa:2", "aa:3", "b c:1", "c:1"] and published.count(None) == 2
+
+    action = '{{"eventTime": "2026-03-02T10:{}:00.000Z", "action": "purchase", "district": "Harbor"}}'
+    for batch, minutes in enumerate((["00", "00"], ["05"], ["09"])):
+        lines = spark.createDataFrame([(batch, n, action.format(at)) for n, at in enumerate(minutes)], "batch int, line_id int, value string")
+        stage_as_file_stream(lines, "batch", join_path(scratch, "a"), join_path(scratch, f"as{batch}"), fmt="text",
+                             order_by=("line_id",), columns=["value"])
+        text = stream_lines(spark, join_path(scratch, "a"), 1).select(F.lit(batch).alias("batch_no"), "value")
+        spoken = text_streams.count_file_words(text, join_path(scratch, "lines"))
+        each = text_streams.per_batch_word_counts(text, join_path(scratch, "each"))
+        previews = text_streams.preview_batches(text, join_path(scratch, "previews"), n=1)
+        closed = actions.close_purchase_windows(stream_action_json(spark, join_path(scratch, "a"), 1), join_path(scratch, "closed"))
+        whole = actions.purchase_counts_from_folder(spark, join_path(scratch, "a"), join_path(scratch, "whole"))
+    assert spoken.where("word = '\"purchase\",'").first()["count"] == 4
+    assert each.read(spark).where("word = '\"purchase\",'").groupBy().sum("count").first()[0] == 4
+    assert previews.read(spark).count() == 3
+    assert sorted((row["window_start"].minute, row["count"]) for row in closed.collect()) == [(0, 2), (5, 1)]
+    assert sorted((row["window_start"].minute, row["count"]) for row in whole.collect()) == [(0, 2), (5, 1), (9, 1)]
