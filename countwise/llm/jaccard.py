@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countwise.llm.tables import components, sized, written
-from countwise.llm.words import LOWER, find_words, mix, slices
+from countwise.llm.shingles import confirmed, ends_of, fingerprints, named_groups, shingle_sets, signed
+from countwise.llm.tables import components, discard, sized, written
 
 #: Most shingles that a prefix may be asked to share.
 MOST_MATCHES = 4
@@ -31,74 +31,63 @@ MOST_MATCHES = 4
 OFTEN, COMMON = 16, 1 << 20
 #: Shingles of one task that are counted before their counts are handed on.
 COUNTED_TOGETHER = 1 << 20
+#: Bins of a set's histogram, a power of two.  Unrelated sets of up to some 20,000 shingles are told apart by it.
+BINS = 256
 
 
-def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per slice of texts: its first row, the size of each text's set, and the sets' distinct
-    shingle hashes, text after text and ascending.  A text with fewer words than ``size`` has
-    its whole word sequence as one shingle; one without words has none."""
-    for row, _, data, offsets in slices(texts):
-        words = find_words(LOWER[data], offsets)
-        text, _, shingles = words.shingles(words.hashes(), size)
-        order = np.argsort(shingles)
-        order = order[np.argsort(text[order], kind="stable")]
-        text, shingles = text[order], shingles[order]
-        new = np.ones(len(text), bool)
-        new[1:] = (shingles[1:] != shingles[:-1]) | (text[1:] != text[:-1])
-        yield row, np.bincount(text[new], minlength=len(offsets) - 1), shingles[new]
-
-
-def _signed(values: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(values).view(np.int64)
+def _needed(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """The overlap that a set of this size must have with any similar one."""
+    return -(-percent * sizes // 100)
 
 
-def _ends(sizes: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(sizes)])
+def _histograms(sizes: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """A row of BINS counts for each set: how many of its hashes fall into each bin, in units of ``_unit``."""
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    counts = np.bincount(text * BINS + (shingles >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64),
+                         minlength=len(sizes) * BINS).reshape(-1, BINS)
+    return (-(-counts // _unit(sizes)[:, None])).astype("<u2")
 
 
-def _fingerprints(sizes: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    """One number for each set, equal for equal sets; 0 for an empty one."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)))])
-    ends = _ends(sizes)
-    return np.where(sizes > 0, mix(sums[ends[1:]] - sums[ends[:-1]] + sizes.astype(np.uint64)), np.uint64(0))
+def _unit(sizes: np.ndarray) -> np.ndarray:
+    return 1 + sizes // 65535
 
 
-def _needed(sizes: np.ndarray, percent: int) -> np.ndarray:
-    """The overlap that a set of this size must have with any similar one."""
-    return -(-percent * sizes // 100)
-
+def _scan(size: int):
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per document: doc_id, node (its set), n (the set's size), histogram."""
+        for batch in batches:
+            for row, n, shingles in shingle_sets(batch["text"], size):
+                bins = pa.py_buffer(np.ascontiguousarray(_histograms(n, shingles)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(row, len(n)), pa.array(signed(fingerprints(n, shingles))), pa.array(n, pa.int64()),
+                     pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * BINS), len(n), [None, bins]).cast(pa.binary())],
+                    names=["doc_id", "node", "n", "histogram"])
+    return scan
 
-def _scan(size: int, percent: int):
-    """Rows of two kinds: a document (doc_id, node, n) or a shingle's count (doc_id null, node, n).
 
-    Counted are the shingles at the start of each document's hash order and all that occur
+def _counts(size: int, percent: int):
+    """Counts (node, n) of the shingles at the start of each document's hash order, and of all that occur
     twice or more among COUNTED_TOGETHER."""
-    def counts(nodes: list, sizes: list, firsts: list, again: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        yield np.concatenate(nodes), np.concatenate(sizes)
-        yield np.unique(np.concatenate(firsts), return_counts=True)
+    def rows(firsts: list, again: list) -> pa.RecordBatch:
+        first = np.unique(np.concatenate(firsts), return_counts=True)
         other, repeats = np.unique(np.concatenate(again), return_counts=True)
-        yield other[repeats > 1], repeats[repeats > 1]
-
-    def rows(doc_ids: pa.Array, *parts: list) -> Iterator[pa.RecordBatch]:
-        for kind, (node, n) in enumerate(counts(*parts)):
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(node), pa.int64()) if kind else doc_ids, pa.array(_signed(node)), pa.array(n, pa.int64()),
-                 pa.array(np.full(len(node), kind > 0))], names=["doc_id", "node", "n", "counted"])
+        node, n = (np.concatenate(x) for x in zip(first, (other[repeats > 1], repeats[repeats > 1])))
+        return pa.RecordBatch.from_arrays([pa.array(signed(node)), pa.array(n, pa.int64())], names=["node", "n"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, firsts, again = 0, [], []
         for batch in batches:
-            begin, end, held, parts = 0, 0, 0, ([], [], [], [])
             for _, n, shingles in shingle_sets(batch["text"], size):
-                within = np.arange(len(shingles)) - np.repeat(_ends(n)[:-1], n)
+                within = np.arange(len(shingles)) - np.repeat(ends_of(n)[:-1], n)
                 start = within <= np.repeat(n - _needed(n, percent), n)
-                for part, new in zip(parts, (_fingerprints(n, shingles), n, shingles[start], shingles[~start])):
-                    part.append(new)
-                end, held = end + len(n), held + len(shingles)
+                firsts.append(shingles[start])
+                again.append(shingles[~start])
+                held += len(shingles)
                 if held >= COUNTED_TOGETHER:
-                    yield from rows(batch["doc_id"].slice(begin, end - begin), *parts)
-                    begin, held, parts = end, 0, ([], [], [], [])
-            if end > begin:
-                yield from rows(batch["doc_id"].slice(begin, end - begin), *parts)
+                    yield rows(firsts, again)
+                    held, firsts, again = 0, [], []
+        if firsts:
+            yield rows(firsts, again)
     return scan
 
 
@@ -124,7 +113,7 @@ def _prefixes(size: int, percent: int, common: np.ndarray):
                 text = np.repeat(np.arange(len(n)), n)
                 order = np.argsort(rank)
                 order = order[np.argsort(text[order], kind="stable")]
-                begin = _ends(n)[:-1]
+                begin = ends_of(n)[:-1]
                 at = np.arange(len(order)) - np.repeat(begin, n)
                 needed = _needed(n, percent)
                 cost = np.concatenate([[0.0], np.cumsum(weight[order])])
@@ -136,44 +125,39 @@ def _prefixes(size: int, percent: int, common: np.ndarray):
                     better = candidates < 0.9 * best
                     best[better], matches[better] = candidates[better], k
                 often = listed[order]
-                own = n - np.diff(np.concatenate([[0], np.cumsum(often)])[_ends(n)])
+                own = n - np.diff(np.concatenate([[0], np.cumsum(often)])[ends_of(n)])
                 # Sets that share common shingles only can't overlap by more than these.
                 kept = (at < np.repeat(n - needed + matches, n)) & ~(often & np.repeat(n - own < needed, n))
-                nodes = _signed(_fingerprints(n, shingles))
+                nodes = signed(fingerprints(n, shingles))
                 yield pa.RecordBatch.from_pydict({
-                    "shingle": _signed(shingles[order][kept]), "node": np.repeat(nodes, n)[kept],
+                    "shingle": signed(shingles[order][kept]), "node": np.repeat(nodes, n)[kept],
                     "n": np.repeat(n, n)[kept].astype(np.int32), "own": np.repeat(own, n)[kept].astype(np.int32),
                     "often": often[kept], "at": at[kept].astype(np.int32),
                     "k": np.repeat(matches, n)[kept].astype(np.int32)})
     return scan
 
 
-def _sets(size: int):
+def _possible(percent: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs whose sets can overlap enough: in each bin by no more than the smaller count."""
         for batch in batches:
-            for _, n, shingles in shingle_sets(batch["text"], size):
-                full = n > 0
-                lists = pa.ListArray.from_arrays(pa.array(_ends(n[full]).astype(np.int32)), pa.array(_signed(shingles)))
-                yield pa.RecordBatch.from_arrays([pa.array(_signed(_fingerprints(n, shingles))[full]), lists],
-                                                 names=["node", "shingles"])
+            most, both = [], 0
+            for side in "ab":
+                n = batch[f"n_{side}"].to_numpy()
+                bins = np.frombuffer(b"".join(batch[f"bins_{side}"].to_pylist()), "<u2").reshape(-1, BINS)
+                most.append(bins * _unit(n)[:, None])
+                both = both + n
+            overlap = np.minimum(*most).sum(1)
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * overlap >= percent * both))
     return scan
 
 
 def _links(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, from the whole texts."""
-    pairs = written(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    readable = sized(nodes.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-                     .select("doc_id").distinct(), "pair-documents")
-    sets = (texts.join(readable, "doc_id", "left_semi").select("text")
-            .mapInArrow(_sets(size), "node long, shingles array<long>")
-            .groupBy("node").agg(F.first("shingles").alias("shingles")))
-    sets = written(sets, "pair-sets")
-    joined = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
-              .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return written(joined.where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both))
-                   .select("a", "b"), "links")
+    """The pairs (a, b) whose sets are similar enough.  Full sets are only read where histograms allow it."""
+    sides = [nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("histogram").alias(f"bins_{side}"))
+             for side in "ab"]
+    possible = pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(_possible(percent), "a long, b long")
+    return confirmed(possible, texts, nodes, size, percent)
 
 
 def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -186,10 +170,11 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     that repeat a doc_id are compared each by its own text.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    scanned = written(texts.mapInArrow(_scan(size, percent), "doc_id long, node long, n long, counted boolean"),
-                      "shingle-scan")
-    nodes = scanned.where("NOT counted").select("doc_id", "node", "n")
-    common = (scanned.where("counted").groupBy("node").agg(F.sum("n").alias("n")).where(F.col("n") >= OFTEN)
+    scanned = written(texts.mapInArrow(_scan(size), "doc_id long, node long, n long, histogram binary"), "shingle-scan")
+    nodes = written(scanned.where("n > 0 AND doc_id IS NOT NULL").groupBy("node", "n")
+                    .agg(F.min("doc_id").alias("doc_id"), F.first("histogram").alias("histogram")), "distinct-sets")
+    common = (texts.select("text").mapInArrow(_counts(size, percent), "node long, n long")
+              .groupBy("node").agg(F.sum("n").alias("n")).where(F.col("n") >= OFTEN)
               .orderBy(F.desc("n"), "node").limit(COMMON).select("node").toArrow()["node"].to_numpy())
     postings = written(texts.select("text").mapInArrow(
         _prefixes(size, percent, np.ascontiguousarray(common[::-1]).view(np.uint64)),
@@ -199,6 +184,7 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     shared = (postings.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"))
               .where("low < high").select("shingle"))
     met = written(postings.join(shared, "shingle").dropDuplicates(["shingle", "node"]), "shared-postings")
+    discard(postings)
 
     def may_link(a: str, b: str) -> Column:
         """Two sets that meet at a common shingle, and at no rarer one, share common ones only."""
@@ -220,6 +206,7 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     mixed = (grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("shingle"))
     apart = written(grouped.join(mixed, "shingle", "left_semi"), "mixed-postings")
+    discard(met, grouped)
     a, b = apart.alias("a"), apart.alias("b")
     k = F.least("a.k", "b.k")
 
@@ -235,12 +222,8 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
               .where("shared >= k OR NOT often").select("a", "b"))
     more = _links(across, texts, nodes, size, percent)
     groups = components(links.unionByName(more))
-
-    named = nodes.where("n > 0").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    least = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    linked = named.join(least, "group").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
-    return linked.unionByName(nodes.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"),
-                                                          F.col("doc_id").alias("component_id")))
+    discard(apart, nodes, links, more)
+    return named_groups(scanned.select("doc_id", "node", "n"), groups)
 
 
 def keep_one_of_each_group(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
