@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countwise.llm.jaccard import near_duplicate_groups
-from countwise.llm.tables import components, sized, spread, written
+from countwise.llm.tables import components, discard, sized, spread, written
 from countwise.llm.words import RunningHash, mix
 
 EDITS = 2
@@ -25,6 +25,8 @@ EDITS = 2
 LEAST_CHARACTERS = 32
 #: Shorter lines that are removed as repeats: sentences.  Brackets, headings and list entries recur by nature.
 _SENTENCE = r"^\s*(?:(?:\S+\s+){2,}\S*[.!?…]|\S{4,}[。！？])\s*$"
+#: Rounds in which lines that meet are compared with one of them only.
+LEADER_ROUNDS = 2
 #: Characters, or pairs of texts, that are handled at once.
 SLICE, PAIRS = 1 << 18, 4096
 
@@ -192,38 +194,67 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(pa.array(close))
 
 
-def links(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every pair (a, b) of different lines within EDITS edits of each other, a < b."""
-    def keyed(find) -> DataFrame:
-        rows = texts.select("text").mapInArrow(_keyed(find), "key long, line long, sketch long")
-        return rows.repartition(spread(texts.sparkSession), "key").distinct()
-
-    index, probes = keyed(segment_keys).alias("held"), keyed(substring_keys).alias("sought")
-    differing = F.col("held.sketch").bitwiseXOR(F.col("sought.sketch"))
-    letters = (1 << _LETTER_BITS) - 1
-    alike = ((F.bit_count(differing.bitwiseAND(F.lit(letters))) <= 2 * EDITS)
-             & (F.bit_count(differing.bitwiseAND(F.lit(~letters))) <= 4 * EDITS))
-    met = index.join(probes, (F.col("held.key") == F.col("sought.key")) & (F.col("held.line") != F.col("sought.line"))
-                     & alike)
-    pairs = written(met.select(F.least("held.line", "sought.line").alias("a"),
-                               F.greatest("held.line", "sought.line").alias("b")).distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+def _linked(pairs: DataFrame, texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs (a, b) of lines that are within EDITS edits of each other."""
+    pairs = written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    wanted = written(pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
+                     .withColumnRenamed("a", "line"), "wanted-lines")
     # One document that holds each of these lines is enough to read their texts.
     where = sized(lines.join(wanted, "line", "left_semi").groupBy("line").agg(F.min("doc_id").alias("doc_id"))
                   .select("doc_id").distinct(), "line-documents")
     spelled = written(texts.join(where, "doc_id", "left_semi").select("text").mapInArrow(_spelled, "line long, spelled string")
-                      .join(sized(wanted, "wanted-lines"), "line", "left_semi").dropDuplicates(["line"]), "line-texts")
+                      .join(wanted, "line", "left_semi").dropDuplicates(["line"]), "line-texts")
     both = (pairs.join(spelled.select(F.col("line").alias("a"), F.col("spelled").alias("first")), "a")
             .join(spelled.select(F.col("line").alias("b"), F.col("spelled").alias("second")), "b"))
     both = both.select("a", "b", "first", "second").repartition(spread(texts.sparkSession))
-    return written(both.mapInArrow(_compare, "a long, b long"), "line-links")
+    found = written(both.mapInArrow(_compare, "a long, b long"), "line-links")
+    discard(pairs, wanted, spelled)
+    return found
+
+
+def groups(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Groups of different lines that are linked by at most EDITS edits, over any number of links: node,
+    component.  Lines without a link are left out.
+
+    Where many lines meet under one key, each is first compared with one of them, a different one in
+    each round; that joins most of a large group of variants.  Then all that meet and are still in
+    different groups are compared, which finds every link that could join two groups.
+    """
+    def keyed(find, held: bool) -> DataFrame:
+        rows = texts.select("text").mapInArrow(_keyed(find), "key long, line long, sketch long")
+        return rows.withColumn("held", F.lit(held))
+
+    met = (keyed(segment_keys, True).unionByName(keyed(substring_keys, False))
+           .repartition(spread(texts.sparkSession), "key").distinct())
+    # Most keys belong to one line alone.
+    shared = (met.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"), F.bool_or("held").alias("held"))
+              .where("low < high AND held").select("key"))
+    kept = written(met.join(shared, "key", "left_semi"), "shared-line-keys")
+    differing = F.col("held.sketch").bitwiseXOR(F.col("sought.sketch"))
+    letters = (1 << _LETTER_BITS) - 1
+    alike = ((F.bit_count(differing.bitwiseAND(F.lit(letters))) <= 2 * EDITS)
+             & (F.bit_count(differing.bitwiseAND(F.lit(~letters))) <= 4 * EDITS))
+    pair = [F.col("held.line").alias("a"), F.col("sought.line").alias("b")]
+    links, found = None, texts.sparkSession.createDataFrame([], "node long, component long")
+    for number in range(LEADER_ROUNDS + 1):
+        named = kept.join(found.withColumnRenamed("node", "line"), "line", "left").withColumn("component", F.coalesce("component", "line"))
+        one = named.where("held")
+        if number < LEADER_ROUNDS:
+            one = (one.groupBy("key").agg(F.min(F.struct(F.xxhash64("line", F.lit(number)).alias("turn"), "line", "sketch", "component"))
+                                          .alias("first")).select("key", "first.*"))
+        meeting = (F.col("held.key") == F.col("sought.key")) & (F.col("held.component") != F.col("sought.component")) & alike
+        new = _linked(one.alias("held").join(named.where("NOT held").alias("sought"), meeting).select(*pair), texts, lines)
+        links = new if links is None else links.unionByName(new)
+        found = components(links)
+    discard(kept)
+    return found
 
 
 def line_classes(documents: DataFrame) -> DataFrame:
     """One row per line: doc_id, text_hash, line_no (from 0), size (characters without white space
     around the line), class_doc_id and class_line_no (the first line, by doc_id and line number,
-    of those linked with it), n_links (different texts linked with its own) and repeats (whether
-    it isn't that first line).
+    of those linked with it), n_texts (different texts in its class) and repeats (whether it isn't
+    that first line).
 
     Lines under LEAST_CHARACTERS are in one class when they are equal.  Blank lines belong to no
     class: null, 0 and false.  A null text is one blank line.  Documents without a doc_id are left out; rows that repeat a document count as one.
@@ -232,18 +263,15 @@ def line_classes(documents: DataFrame) -> DataFrame:
              .select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text"))
     lines = written(texts.mapInArrow(_index, "doc_id long, text_hash long, line_no long, size long, line long"), "lines")
     taking_part = lines.where("line IS NOT NULL")
-    linked = links(texts, taking_part)
-    ends = linked.unionByName(linked.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    known = (ends.groupBy(F.col("a").alias("line")).agg(F.count("*").alias("n_links"))
-             .join(components(linked).withColumnRenamed("node", "line"), "line"))
+    known = groups(texts, taking_part).withColumnRenamed("node", "line")
     # The first place of each text, then of each class.
     place = F.struct("doc_id", "line_no")
     firsts = (taking_part.groupBy("line").agg(F.min(place).alias("first")).join(known, "line", "left")
               .withColumn("component", F.coalesce("component", "line")))
-    firsts = firsts.join(firsts.groupBy("component").agg(F.min("first").alias("class")), "component")
-    classed = lines.join(firsts.select("line", "class", "n_links"), "line", "left")
+    firsts = firsts.join(firsts.groupBy("component").agg(F.min("first").alias("class"), F.count("*").alias("n_texts")), "component")
+    classed = lines.join(firsts.select("line", "class", "n_texts"), "line", "left")
     return classed.select("doc_id", "text_hash", "line_no", "size", F.col("class.doc_id").alias("class_doc_id"),
-                          F.col("class.line_no").alias("class_line_no"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                          F.col("class.line_no").alias("class_line_no"), F.coalesce("n_texts", F.lit(0)).alias("n_texts"),
                           F.coalesce(F.col("class") != place, F.lit(False)).alias("repeats"))
 
 

@@ -26,7 +26,7 @@ def page_text(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Every line with its class of equal or nearly equal lines and its number of links."""
+    """Every line with its class of equal or nearly equal lines and the number of different texts in it."""
     return lines.line_classes(read_table(spark, tables, "documents")).drop("text_hash", "size")
 
 
@@ -74,6 +74,4 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text they decode to."""
-    encoded = bpe.encode(read_table(spark, tables, "documents"), vocabulary_path())
-    return bpe.decode(encoded, vocabulary_path()).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+    return bpe.round_trip(read_table(spark, tables, "documents"), vocabulary_path())

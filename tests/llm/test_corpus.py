@@ -119,7 +119,7 @@ def test_repeated_lines(spark, nothing):
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     classes = {(r["doc_id"], r["line_no"]): r for r in lines.line_classes(frame).collect()}
     assert [classes[k]["class_doc_id"] for k in ((1, 0), (2, 1), (3, 0), (4, 0), (4, 1))] == [1, 1, 1, 1, 1]
-    assert classes[1, 0]["n_links"] == 2 and classes[2, 2]["class_doc_id"] == 2
+    assert classes[1, 0]["n_texts"] == 3 and classes[2, 2]["class_doc_id"] == 2
     kept = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(frame).collect()}
     assert kept == {1: rows[0][1], 2: f"{own[1]}\nshort", 3: f"{own[2]}\n\n", 4: rows[3][1], 5: None, 6: ""}
     assert lines.line_classes(nothing).count() == 0
@@ -271,6 +271,9 @@ def test_tokens_equal_those_of_the_library(documents, nothing):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert hashlib.sha256(found[k]["ids"]).digest() == hashlib.sha256(np.array(ids, "<u4").tobytes()).digest()
         assert found[k]["text"] == library.decode(ids, skip_special_tokens=False)
+    for k, row in by_id(bpe.round_trip(documents, path)).items():
+        assert (row["n_tokens"], row["ids_sha256"], row["decoded_sha256"]) == (
+            found[k]["n_tokens"], hashlib.sha256(found[k]["ids"]).hexdigest(), hashlib.sha256(found[k]["text"].encode()).hexdigest())
     with open(path, encoding="utf-8") as file:
         encoder = bpe.Encoder(bpe.Vocabulary(file.read()))
     for text in ["a<|endoftext|>b", "ΑΣ İ's 12", "x\x1cy", "ab" * 400, "<|startoftext|>" * 2]:
