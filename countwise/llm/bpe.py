@@ -8,6 +8,7 @@ words are merged pair by pair, lowest rank first, which gives the same ids.
 from __future__ import annotations
 
 import gc
+import hashlib
 import heapq
 import json
 import unicodedata
@@ -228,6 +229,13 @@ def frequent_words(documents: DataFrame, content: Broadcast, size: int = LEXICON
     return path.rpartition("/")[2]
 
 
+def _prepared(documents: DataFrame, vocabulary_path: str) -> tuple[Broadcast, str]:
+    """The vocabulary for all tasks, and the name of the corpus's lexicon."""
+    with open(vocabulary_path, encoding="utf-8") as file:
+        content = documents.sparkSession.sparkContext.broadcast(file.read())
+    return content, frequent_words(documents, content)
+
+
 _TOKENS = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("n_tokens", pa.int64())])
 
 
@@ -237,9 +245,7 @@ def encode(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     The ids are those that the tokenizers library gives with the same file and no added special
     tokens; special tokens written in a text keep their own id.  A null text counts as empty.
     """
-    with open(vocabulary_path, encoding="utf-8") as file:
-        content = documents.sparkSession.sparkContext.broadcast(file.read())
-    lexicon = frequent_words(documents, content)
+    content, lexicon = _prepared(documents, vocabulary_path)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(_vocabulary(content), Lexicon(SparkFiles.get(lexicon)))
@@ -255,6 +261,30 @@ def encode(documents: DataFrame, vocabulary_path: str) -> DataFrame:
             .mapInArrow(scan, "doc_id long, ids binary, n_tokens long"))
 
 
+def round_trip(documents: DataFrame, vocabulary_path: str) -> DataFrame:
+    """Per document what ``encode`` and ``decode`` give, as digests: doc_id, n_tokens, ids_sha256 and decoded_sha256 (of
+    the text in UTF-8).  Both run in one pass, so ids and texts never leave the task."""
+    content, lexicon = _prepared(documents, vocabulary_path)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = _vocabulary(content)
+        encoder = Encoder(vocabulary, Lexicon(SparkFiles.get(lexicon)))
+        for batch in batches:
+            row = 0
+            for texts in _slices(batch["text"]):
+                rows = []
+                for ids in encoder.encode(texts):
+                    decoded = vocabulary.decode(np.frombuffer(ids, "<u4")).encode()
+                    rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+                n_tokens, of_ids, of_text = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(row, len(texts)), pa.array(n_tokens, pa.int64()), pa.array(of_ids), pa.array(of_text)],
+                    names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                row += len(texts)
+    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+            .mapInArrow(scan, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))
+
+
 def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     """The rows of ``encoded`` with the column text: the tokens of ids, joined by spaces."""
     with open(vocabulary_path, encoding="utf-8") as file:

@@ -2,8 +2,8 @@
 
 Words that end alike share their last states.  Each arc carries a number; the numbers along a
 word's path add up to the word's index, under which its token ids are stored.  The file holds
-plain 32-bit arrays, so tasks map it into memory instead of loading it, and many words are
-looked up together.
+plain arrays of numbers, which all tasks of a machine map into memory and share, and many words
+are looked up together.
 """
 
 from __future__ import annotations
@@ -12,7 +12,10 @@ from collections.abc import Sequence
 
 import numpy as np
 
-_ARRAYS = ("first", "final", "label", "target", "skip", "begin", "ids")
+#: The file's arrays, after eight numbers with their lengths.  Arcs are 64-bit numbers, state and label in one,
+#: in order; all others have 32 bits.
+_ARRAYS = ("arcs", "final", "target", "skip", "begin", "ids")
+_HEAD = 8
 
 
 def compile_lexicon(entries: dict[bytes, Sequence[int]]) -> bytes:
@@ -47,23 +50,23 @@ def compile_lexicon(entries: dict[bytes, Sequence[int]]) -> bytes:
     close(0)
     root = settle(*path.pop())
 
-    first, final, label, target, skip = [0], [], [], [], []
+    final, arcs, target, skip = [], [], [], []
     # The root comes first; targets move along by one, the root's own number by all.
     order = [root, *(k for k in range(len(states)) if k != root)]
     place = {state: k for k, state in enumerate(order)}
-    for state in order:
+    for number, state in enumerate(order):
         before = int(states[state][0])
         final.append(before)
         for byte, to in states[state][1]:
-            label.append(byte)
+            arcs.append(number << 8 | byte)
             target.append(place[to])
             skip.append(before)
             before += sizes[to]
-        first.append(len(label))
     begin = np.cumsum([0, *(len(entries[word]) for word in words)])
     ids = [k for word in words for k in entries[word]]
-    arrays = [np.asarray(a, np.uint32) for a in (first, final, label, target, skip, begin, ids)]
-    return np.array([len(a) for a in arrays], np.uint32).tobytes() + b"".join(a.tobytes() for a in arrays)
+    arrays = [np.asarray(arcs, np.uint64).view(np.uint32), *(np.asarray(a, np.uint32) for a in (final, target, skip, begin, ids))]
+    head = [len(a) for a in arrays] + [0] * (_HEAD - len(arrays))
+    return np.array(head, np.uint32).tobytes() + b"".join(a.tobytes() for a in arrays)
 
 
 class Lexicon:
@@ -71,13 +74,11 @@ class Lexicon:
 
     def __init__(self, path: str):
         content = np.memmap(path, np.uint32, "r")
-        ends = len(_ARRAYS) + np.cumsum(content[:len(_ARRAYS)].astype(np.int64))
-        for name, start, end in zip(_ARRAYS, [len(_ARRAYS), *ends[:-1]], ends):
+        ends = _HEAD + np.cumsum(content[:len(_ARRAYS)].astype(np.int64))
+        for name, start, end in zip(_ARRAYS, [_HEAD, *ends[:-1]], ends):
             setattr(self, name, content[start:end])
-        self.content = self.ids.tobytes()
-        # Arcs lie in order of state and label, so one search finds the arc of each word.
-        state = np.repeat(np.arange(len(self.final), dtype=np.uint64), np.diff(self.first))
-        self.arcs = state << np.uint64(8) | self.label
+        self.arcs = self.arcs.view(np.uint64)
+        self.content = memoryview(self.ids).cast("B") if len(self.ids) else memoryview(b"")
 
     def find(self, words: list[bytes]) -> np.ndarray:
         """Each word's index in the lexicon, or -1."""
@@ -106,5 +107,5 @@ class Lexicon:
 
     def ids_of(self, places: np.ndarray) -> list[bytes]:
         """The token ids of the words at these indices, as little-endian unsigned 32-bit integers."""
-        return [self.content[a:b] for a, b in zip((4 * self.begin[places].astype(np.int64)).tolist(),
+        return [self.content[a:b].tobytes() for a, b in zip((4 * self.begin[places].astype(np.int64)).tolist(),
                                                   (4 * self.begin[places + 1].astype(np.int64)).tolist())]
