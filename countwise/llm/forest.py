@@ -35,8 +35,11 @@ from countwise.llm.words import mix
 #: two texts share LEAST_DEPTH values of at least one label but for a chance of 5 in 100 million.
 ORDERS, DEPTH, LEAST_DEPTH = 32, 8, 4
 HASHES = ORDERS * DEPTH
-#: Texts of other groups, before and after a text in an order, that it is compared with.
-NEIGHBOURS = 16
+#: Bits of a label after the values that a region shares.
+_BEYOND = 8 * (DEPTH - LEAST_DEPTH)
+#: How many places before and after a text in an order its candidates stand, from and to, in one pass after
+#: another.  The first pass joins most texts to a group, so that few are left for the wider one.
+PLACES = (1, 2), (3, 16)
 
 _FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 
@@ -93,7 +96,7 @@ def _crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = held is None
         order, label = rows["ordering"].to_numpy(), rows["label"].to_numpy()
         apart = np.ones(len(rows) + 1, bool)
-        apart[1:-1] = (order[1:] != order[:-1]) | (label[1:] >> (8 * LEAST_DEPTH) != label[:-1] >> (8 * LEAST_DEPTH))
+        apart[1:-1] = (order[1:] != order[:-1]) | (label[1:] >> _BEYOND != label[:-1] >> _BEYOND)
         changes = np.flatnonzero(np.concatenate([[True], (order[1:] != order[:-1]) | (label[1:] != label[:-1]), [True]]))
         crowd = np.repeat(np.diff(changes), np.diff(changes))
         kept = ~(apart[:-1] & apart[1:])
@@ -111,22 +114,25 @@ def _crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["ordering", "label", "node", "crowd"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets of different groups that are near each other in a region.  A pair that is cut by the
-    edge of a range in one order meets in others."""
-    held = None
-    for batch in filter(len, batches):
-        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
-        old = 0 if held is None else len(held)
-        order, label, node, group = (rows[name].to_numpy() for name in ("ordering", "label", "node", "component"))
-        region = label >> (8 * LEAST_DEPTH)
-        for k in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
-            here = np.arange(max(k, old), len(rows))
-            near = here[(order[here] == order[here - k]) & (region[here] == region[here - k])
-                        & (group[here] != group[here - k])]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[near], node[near - k])),
-                                              pa.array(np.maximum(node[near], node[near - k]))], names=["a", "b"])
-        held = rows.slice(max(0, len(rows) - NEIGHBOURS))
+def _neighbours(nearest: int, farthest: int):
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs of sets of different groups that are near each other in a region: the more places apart, the
+        longer must their common prefix be.  A pair that is cut by the edge of a range in one order
+        meets in others."""
+        held = None
+        for batch in filter(len, batches):
+            rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
+            old = 0 if held is None else len(held)
+            order, label, node, group = (rows[name].to_numpy() for name in ("ordering", "label", "node", "component"))
+            for k in range(nearest, min(farthest, len(rows) - 1) + 1):
+                prefix = label >> (8 * max(0, DEPTH - LEAST_DEPTH - k.bit_length() + 1))
+                here = np.arange(max(k, old), len(rows))
+                near = here[(order[here] == order[here - k]) & (prefix[here] == prefix[here - k])
+                            & (group[here] != group[here - k])]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[near], node[near - k])),
+                                                  pa.array(np.maximum(node[near], node[near - k]))], names=["a", "b"])
+            held = rows.slice(max(0, len(rows) - farthest))
+    return scan
 
 
 def least_agreement(percent: int) -> int:
@@ -150,7 +156,7 @@ def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def _region() -> list[Column]:
-    return [F.col("ordering"), F.shiftright("label", 8 * LEAST_DEPTH).alias("region")]
+    return [F.col("ordering"), F.shiftright("label", _BEYOND).alias("region")]
 
 
 def near_duplicate_texts(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -178,9 +184,11 @@ def near_duplicate_texts(documents: DataFrame, size: int = 5, percent: int = 80)
     links = confirmed(_likely(around, nodes, percent), texts, nodes, size, percent)
     groups = components(links)
 
-    grouped = met.join(groups, "node", "left").select("ordering", "label", "node", F.coalesce("component", "node").alias("component"))
-    apart = _sorted(grouped).mapInArrow(_neighbours, "a long, b long").distinct()
-    more = confirmed(_likely(apart, nodes, percent), texts, nodes, size, percent)
-    groups = components(links.unionByName(more))
-    discard(met, nodes, links, more)
+    for places in PLACES:
+        grouped = met.join(groups, "node", "left").select("ordering", "label", "node",
+                                                          F.coalesce("component", "node").alias("component"))
+        apart = _sorted(grouped).mapInArrow(_neighbours(*places), "a long, b long").distinct()
+        links = links.unionByName(confirmed(_likely(apart, nodes, percent), texts, nodes, size, percent))
+        groups = components(links)
+    discard(met, nodes)
     return named_groups(scanned, groups)
