@@ -1,12 +1,14 @@
 """Pseudonyms for personal data that keep the format of what they replace.
 
-E-mail addresses, phone numbers, valid payment card numbers, IP addresses, valid dates and
-credentials are found in texts and permuted within their own format by a keyed Feistel network:
-digits stay digits, a card number keeps a valid check digit, a date stays a date of its century.
-The same value gets the same pseudonym in every document, however it is written, so records stay
-linked; no two values of a format share one; and without the key none can be turned back.
-
-Everything is a column expression, so texts never leave the JVM.
+E-mail addresses, phone numbers, IP addresses, credentials, and valid payment card numbers, bank
+account numbers (IBAN), social security numbers and dates are found in texts and permuted within
+their own format by a keyed Feistel network: digits stay digits, a card or account number keeps
+valid check digits, a date stays a date of its century.  The same value gets the same pseudonym in
+every document, however it is written, so records stay linked; no two values of a format share
+one; and without the key none can be turned back.
+
+Everything is a column expression, so texts never leave the JVM.  The key is a column too, read from
+a one-row table: as a literal it would stand in query plans and event logs.
 """
 
 from __future__ import annotations
@@ -16,17 +18,32 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countwise.llm.tables import free_name
+
 ROUNDS = 8
 
 _EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 _ACCESS_KEY = r"\bAKIA[0-9A-Z]{16}\b"
-_CREDENTIAL = r"\b(?i:password|passwd|secret|token|api_key)\s?[=:]\s?(?:\"[^\s\"][^\"\n]{3,}\"|\"?[^\s\"]{4,})"
+#: Names of credentials; the name may be the end of a longer one, as in client_secret.
+_SECRET_NAME = (r"(?i:password|passwd|passphrase|secret|token|(?:api|access|secret|private|auth)[_.-]?key)[\"']?\s{0,3}")
+#: A value in quotes or after =; after a colon, which is also found in prose, one with a digit or sign in it, or the
+#: only word up to the end of a line that starts with the name.
+_CREDENTIAL = (rf"{_SECRET_NAME}(?:[=:]\s{{0,3}}(?:\"[^\s\"][^\"\n]{{3,}}\"|'[^\s'][^'\n]{{3,}}')|=\s{{0,3}}[\"']?[^\s\"']{{4,}}"
+               rf"|:\s{{0,3}}[\"']?(?=[^\s\"']*[0-9!@#$%^&*_+=~])[^\s\"']{{4,}})"
+               rf"|(?<![^\n])[\w.-]{{0,40}}{_SECRET_NAME}:[ \t]{{0,3}}[^\s\"']{{4,}}(?![^\n])")
 _IP = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
-_DATE = r"(?<![\w-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\w-])"
+#: Groups of hexadecimal digits; clock times look alike and are told apart by their number of groups.
+_IP6 = r"(?<![\w:.])(?=[A-Fa-f:]*[0-9])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])"
+#: A time of day may follow after a T.
+_DATE = r"(?<![\w-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?!-|(?!T\d)\w)"
+_SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
+#: In one piece or in groups of four; groups after the second hold a digit, unlike a word that follows.
+_IBAN = (r"\b[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4})(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,7}"
+         r"(?: (?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?)(?!\w)")
 _PHONE = r"(?:\+\d{1,3}[ .-]?)?(?<!\w)\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}\b|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}\b|\b\d{3}-\d{3}-\d{4}\b"
 _CARD = (r"(?<![\w.-])(?:\d{13,19}|\d{4}(?: \d{4}){2} \d{1,7}|\d{4}(?:-\d{4}){2}-\d{1,7}|\d{4} \d{6} \d{5})(?![\w-])")
 #: Tried in this order at each place of a text.
-PERSONAL = "|".join([_EMAIL, _ACCESS_KEY, _CREDENTIAL, _IP, _DATE, _PHONE, _CARD])
+PERSONAL = "|".join([_EMAIL, _ACCESS_KEY, _CREDENTIAL, _IP, _IP6, _DATE, _SOCIAL, _IBAN, _PHONE, _CARD])
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -34,11 +51,11 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _feistel(left: Column, right: Column, step: Callable[[Column, Column], Column], key: str, kind: str) -> Column:
+def _feistel(left: Column, right: Column, step: Callable[[Column, Column], Column], key: Column, kind: str) -> Column:
     """Both halves after ROUNDS rounds; in each, one half is shifted by a digest of the other."""
     def turn(halves: Column, number: Column) -> Column:
         def shifted(half: str, other: str) -> Column:
-            said = F.concat_ws("|", F.lit(key), F.lit(kind), number.cast("string"), halves[other].cast("string"))
+            said = F.concat_ws("|", key, F.lit(kind), number.cast("string"), halves[other].cast("string"))
             return _let(F.sha2(said, 256), lambda digest: step(halves[half], digest))
         return F.when(number % 2 == 0, F.struct(shifted("left", "right").alias("left"), halves["right"].alias("right"))
                       ).otherwise(F.struct(halves["left"].alias("left"), shifted("right", "left").alias("right")))
@@ -62,15 +79,23 @@ def _shift_letters(text: Column, digest: Column) -> Column:
     return F.when(F.length(text) == 0, text).otherwise(F.array_join(F.transform(F.split(text, ""), moved), ""))
 
 
-def permute_text(value: Column, key: str, kind: str) -> Column:
+def _shift_hex(text: Column, digest: Column) -> Column:
+    """Each hexadecimal digit moved by one of the digest."""
+    def moved(letter: Column, at: Column) -> Column:
+        return F.lower(F.hex((_number(letter, 1, 1) + _number(digest, at + 1, 1)) % 16))
+    return F.array_join(F.transform(F.split(text, ""), moved), "")
+
+
+def permute_text(value: Column, key: Column, kind: str,
+                 shift: Callable[[Column, Column], Column] = _shift_letters) -> Column:
     """A text of the same length with the same classes of characters in the same places."""
     half = F.floor(F.length(value) / 2).cast("int")
     halves = _feistel(F.substring(value, F.lit(1), half), F.substring(value, half + 1, F.length(value)),
-                      _shift_letters, key, kind)
+                      shift, key, kind)
     return _let(halves, lambda h: F.concat(h["left"], h["right"]))
 
 
-def permute_number(value: Column, high: int, low: int, key: str, kind: str) -> Column:
+def permute_number(value: Column, high: int, low: int, key: Column, kind: str) -> Column:
     """A number from 0 to high * low - 1, for a number of that range."""
     # The two halves have sizes of their own, so each is kept with its size.
     def half(number: Column, size: int) -> Column:
@@ -103,7 +128,7 @@ def _laid_out(value: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), placed), "")
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column) -> Column:
     def with_check(payload: Column) -> Column:
         check = (10 - _check_sum(F.concat(payload, F.lit("0"))) % 10) % 10
         return F.concat(payload, check.cast("string"))
@@ -113,14 +138,14 @@ def _card(value: Column, key: str) -> Column:
                   _let(_let(payload, with_check), lambda new: _laid_out(value, new))).otherwise(value)
 
 
-def _phone(value: Column, key: str) -> Column:
+def _phone(value: Column, key: Column) -> Column:
     """The country code stays; the other digits are permuted together."""
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
     rest = F.substring(value, F.length(country) + 1, F.length(value))
     return F.concat(country, _let(permute_text(_digits(rest), key, "phone"), lambda new: _laid_out(rest, new)))
 
 
-def _ip(value: Column, key: str) -> Column:
+def _ip(value: Column, key: Column) -> Column:
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("long"))
     number = F.aggregate(octets, F.lit(0).cast("long"), lambda total, o: total * 256 + o)
     new = _let(permute_number(number, 1 << 16, 1 << 16, key, "ip"), lambda n: F.concat_ws(
@@ -128,10 +153,59 @@ def _ip(value: Column, key: str) -> Column:
     return F.when(F.forall(octets, lambda o: o < 256), new).otherwise(value)
 
 
-def _date(value: Column, key: str) -> Column:
-    """Valid dates from 1900 to 2099 move within their century; others stay."""
+def _ip6(value: Column, key: Column) -> Column:
+    """Written in full, so that short and long forms of an address get the same pseudonym."""
+    def groups(part: Column) -> Column:
+        return F.filter(F.split(F.coalesce(part, F.lit("")), ":"), lambda group: group != "")
+
+    def full(sides: Column) -> Column:
+        left, right = groups(sides[0]), groups(F.get(sides, F.lit(1)))
+        count, short = F.size(left) + F.size(right), F.size(sides) == 2
+        every = F.concat(left, F.array_repeat(F.lit("0"), 8 - count), right)
+        return F.when(F.when(short, count < 8).otherwise((count == 8) & (F.size(sides) == 1)),
+                      F.array_join(F.transform(every, lambda group: F.lpad(F.lower(group), 4, "0")), ""))
+    new = _let(_let(F.split(value, "::"), full), lambda digits: permute_text(digits, key, "ip6", _shift_hex))
+    return F.coalesce(F.regexp_replace(new, "(.{4})(?=.)", "$1:"), value)
+
+
+def _social(value: Column, key: Column) -> Column:
+    """Numbers of areas, groups and serials that are in use stay so."""
+    area, group, serial = (F.substring(value, at, size).cast("long") for at, size in ((1, 3), (5, 2), (8, 4)))
+    number = ((area - F.when(area > 666, 2).otherwise(1)) * 99 + group - 1) * 9999 + serial - 1
+
+    def text(n: Column) -> Column:
+        place = F.floor(n / (99 * 9999))
+        return F.format_string("%03d-%02d-%04d", place + F.when(place > 664, 2).otherwise(1),
+                               F.floor(n / 9999) % 99 + 1, n % 9999 + 1)
+    return _let(permute_number(number, 898 * 99, 9999, key, "social"), text)
+
+
+def _rest_of_97(text: Column) -> Column:
+    """The remainder by 97 of a text's number, in which A to Z are 10 to 35."""
+    def step(total: Column, letter: Column) -> Column:
+        code = F.ascii(letter)
+        return F.when(code < 58, (total * 10 + code - 48) % 97).otherwise((total * 100 + code - 55) % 97)
+    return F.aggregate(F.split(text, ""), F.lit(0), step)
+
+
+def _iban(value: Column, key: Column) -> Column:
+    """The country stays; the account is permuted and gets new check digits."""
+    def changed(plain: Column) -> Column:
+        country = F.substring(plain, 1, 2)
+        account = F.substring(plain, F.lit(5), F.length(plain))
+        new = _let(permute_text(account, key, "iban"), lambda a: F.concat(
+            country, F.lpad((98 - _rest_of_97(F.concat(a, country, F.lit("00")))).cast("string"), 2, "0"), a))
+        return F.when(_rest_of_97(F.concat(account, F.substring(plain, 1, 4))) == 1, new)
+    new = _let(F.replace(value, F.lit(" "), F.lit("")), changed)
+    spaced = F.when(F.contains(value, F.lit(" ")), F.regexp_replace(new, "(.{4})(?=.)", "$1 ")).otherwise(new)
+    return F.coalesce(spaced, value)
+
+
+def _date(value: Column, key: Column) -> Column:
+    """Valid dates from 1900 to 2099 move within their century; others stay.  A date with slashes
+    starts with the day, unless it is valid only with the month first."""
     result = value
-    for form in ("dd/MM/yyyy", "dd.MM.yyyy", "yyyy-MM-dd"):
+    for form in ("MM/dd/yyyy", "dd/MM/yyyy", "dd.MM.yyyy", "yyyy-MM-dd"):
         day = F.to_date(F.try_to_timestamp(value, F.lit(form)))
         # 36,524 and 36,525 days, each a product of two sizes of similar magnitude.
         for first, after, high, low in (("1900-01-01", "2000-01-01", 92, 397), ("2000-01-01", "2100-01-01", 75, 487)):
@@ -141,20 +215,23 @@ def _date(value: Column, key: str) -> Column:
     return result
 
 
-def _credential(value: Column, key: str) -> Column:
-    name = F.regexp_extract(value, r"^[A-Za-z_]+\s?[=:]\s?\"?", 0)
-    secret = F.regexp_replace(F.substring(value, F.length(name) + 1, F.length(value)), "\"$", "")
-    return F.concat(name, permute_text(secret, key, "credential"), F.regexp_extract(value, "\"$", 0))
+def _credential(value: Column, key: Column) -> Column:
+    name = F.regexp_extract(value, r"^[^=:]+[=:]\s*[\"']?", 0)
+    quote = F.regexp_extract(value, "[\"']$", 0)
+    secret = F.substring(value, F.length(name) + 1, F.length(value) - F.length(name) - F.length(quote))
+    return F.concat(name, permute_text(secret, key, "credential"), quote)
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one found value; a number or date that isn't valid stays as it is."""
     def whole(pattern: str) -> Column:
         return value.rlike(rf"^(?:{pattern})$")
     return (F.when(whole(_EMAIL), permute_text(F.lower(value), key, "email"))
             .when(whole(_ACCESS_KEY), F.concat(F.lit("AKIA"), permute_text(F.substring(value, 5, 16), key, "access key")))
             .when(whole(_CREDENTIAL), _credential(value, key)).when(whole(_IP), _ip(value, key))
-            .when(whole(_DATE), _date(value, key)).when(whole(_PHONE), _phone(value, key)).otherwise(_card(value, key)))
+            .when(whole(_IP6), _ip6(value, key)).when(whole(_DATE), _date(value, key))
+            .when(whole(_SOCIAL), _social(value, key)).when(whole(_IBAN), _iban(value, key))
+            .when(whole(_PHONE), _phone(value, key)).otherwise(_card(value, key)))
 
 
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
@@ -162,8 +239,10 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     that changed.  Other columns stay (one named n_replaced is overwritten); a null text stays null
     with 0 replaced.
     """
+    secret, result = free_name(documents, "secret"), free_name(documents, "result")
+
     def joined(text: Column, found: Column) -> Column:
-        new = F.transform(found, lambda value: pseudonym(value, key))
+        new = F.transform(found, lambda value: pseudonym(value, F.col(secret)))
         return _let(new, lambda values: F.struct(
             F.array_join(F.flatten(F.zip_with(F.split(text, PERSONAL, -1), values, lambda gap, value: F.array(
                 gap, F.coalesce(value, F.lit(""))))), "").alias("text"),
@@ -172,6 +251,7 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     found = F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))
     done = F.when(F.col("text").rlike("[0-9@=:]"), _let(found, lambda values: F.when(
         F.size(values) > 0, joined(F.col("text"), values))))
-    return (documents.drop("n_replaced", "_done").withColumn("_done", done)
-            .withColumns({"text": F.coalesce("_done.text", "text"),
-                          "n_replaced": F.coalesce("_done.n", F.lit(0).cast("long"))}).drop("_done"))
+    keys = documents.sparkSession.createDataFrame([(key,)], "key string")
+    return (documents.withColumn(secret, keys.scalar()).withColumn(result, done)
+            .withColumns({"text": F.coalesce(F.col(result)["text"], "text"),
+                          "n_replaced": F.coalesce(F.col(result)["n"], F.lit(0).cast("long"))}).drop(secret, result))

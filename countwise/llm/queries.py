@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from countwise.sources.tables import read_table
 
 #: The vocabulary file in the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
-#: Setting that holds the secret key of the pseudonyms.
-KEY_SETTING = "spark.countwise.pseudonymKey"
+#: Setting that holds the key of the pseudonyms.  Spark hides settings with "secret" in their name from its logs.
+KEY_SETTING = "spark.countwise.pseudonyms.secret"
 
 
 def vocabulary_path() -> str:
@@ -62,9 +63,10 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def pseudonymous_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document with pseudonyms in place of personal data."""
+    """Every document with pseudonyms in place of personal data.  Without a key in the settings a new
+    one is drawn, so that values are linked within this result only."""
     documents = read_table(spark, tables, "documents")
-    return pseudonyms.pseudonymise(documents, spark.conf.get(KEY_SETTING, "not secret"))
+    return pseudonyms.pseudonymise(documents, spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32))
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

@@ -32,6 +32,14 @@ def discard(*frames: DataFrame) -> None:
         path.getFileSystem(frame.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of the frame has it."""
+    taken = {column.lower() for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def spread(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

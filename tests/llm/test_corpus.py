@@ -217,7 +217,7 @@ def test_pseudonyms_keep_formats_and_links(spark, documents, nothing):
     assert "4111111111111112" in new[1]["text"] and "2020-13-01" in new[1]["text"] and "1984-02-29" not in new[1]["text"]
     assert new[2]["text"] == f"card {card}, {'.'.join(date.split('-')[::-1])}" and new[3]["text"] is None
     assert sum(int(d) if k % 2 else int(d) * 2 - 9 * (int(d) > 4) for k, d in enumerate(card)) % 10 == 0
-    numbers = spark.range(92 * 7).select(pseudonyms.permute_number(F.col("id"), 92, 7, "k", "x").alias("n"))
+    numbers = spark.range(92 * 7).select(pseudonyms.permute_number(F.col("id"), 92, 7, F.lit("k"), "x").alias("n"))
     assert sorted(row["n"] for row in numbers.collect()) == [*range(92 * 7)]
     assert by_id(pseudonyms.pseudonymise(documents, "key"))[12]["text"] == TEXTS[12]
     assert pseudonyms.pseudonymise(nothing, "key").count() == 0
@@ -238,6 +238,28 @@ def test_credentials_are_replaced_to_their_end_in_any_case(spark):
     assert found[2]["text"] != texts[2] and [found[k]["n_replaced"] for k in range(3)] == [1, 1, 1]
 
 
+def test_personal_data_in_more_formats(spark):
+    # Made-up personal data and credentials, and prose that looks alike.
+    values = ['client_secret: "blue-horse-7"', "api-key=abcd1234efgh", "12/31/1984", "1984-02-29T10:00:00Z", "123-45-6789",
+              "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "2001:db8::ff00:42:8329", "password: swordfish", "{'token': 'a b c d'}",
+              "DE89370400440532013000", "2001:0DB8:0:0:0:ff00:0042:8329"]
+    prose = ["Our secret: nobody knows it", "from 12:30:45 to 13:00", "DE88 3704 0044 0532 0130 00", "000-12-3456", "max_tokens: none", "std::string x"]
+    frame = spark.createDataFrame([(k, text, "s", 1) for k, text in enumerate(values + prose)], "doc_id long, text string, secret string, result int")
+    done = pseudonyms.pseudonymise(frame, "the key itself")
+    found = by_id(done)
+    new = [found[k]["text"] for k in range(len(values))]
+    assert [found[k]["n_replaced"] for k in range(len(found))] == [1] * len(values) + [0] * len(prose)
+    assert all(a != b for a, b in zip(new, values)) and [found[len(values) + k]["text"] for k in range(len(prose))] == prose
+    shapes = [r'client_secret: "[a-z]{4}-[a-z]{5}-\d"', r"api-key=[a-z]{4}\d{4}[a-z]{4}", r"\d\d/\d\d/19\d\d", r"19\d\d-\d\d-\d\dT10:00:00Z",
+              r"\d{3}-\d\d-\d{4}", r"DE\d\d( \d{4}){4} \d\d", r"GB\d\d[A-Z]{4}\d{14}", r"([0-9a-f]{4}:){7}[0-9a-f]{4}", "password: [a-z]{9}",
+              r"\{'token': '[a-z] [a-z] [a-z] [a-z]'\}"]
+    assert all(re.fullmatch(shape, text) for shape, text in zip(shapes, new))
+    assert new[10] == new[5].replace(" ", "") and new[11] == new[7]
+    for account in (new[5].replace(" ", ""), new[6]):
+        assert int("".join(str(int(x, 36)) for x in account[4:] + account[:4])) % 97 == 1
+    assert "the key itself" not in done._jdf.queryExecution().toString() and done.columns == [*frame.columns, "n_replaced"]
+
+
 def test_leaks_with_other_values(spark, documents, nothing):
     item = "A train leaves the old station with Alice on board and Alice travels 60 km in 2 hours before it stops for tea"
     benchmark = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (4, APPLES)], "item_id long, text string")
