@@ -7,8 +7,8 @@ A document is reported for an item when enough of the item's windows appear in i
 doesn't count if it changes a name to another one than most of the copy does.  Numbers and units are
 free to change, since two quantities can share a number by chance.
 
-Windows that consist mostly of placeholders, and items shorter than a window, are looked up by their
-exact words.
+Windows that consist mostly of placeholders are looked up by their exact words.  An item shorter than a
+window is one window as a whole.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ WINDOW = 8
 #: Placeholders a window may hold; with more, too little of the wording is left to tell, and its
 #: exact words count.
 MOST_SLOTS = 4
+#: Shorter items, such as "Yes" or "Not given", stand in any text and are never reported.  A short item is a
+#: template if as many words of it aren't placeholders.
+LEAST_WORDS = 4
 #: Least share of an item's windows that a document must hold, or else so many words in a row unchanged.
 LEAST_PERCENT, LONG_RUN = 50, 13
 #: Benchmark windows looked up in one pass over the corpus (16 MB); more take further passes.
@@ -51,8 +54,8 @@ def _word_hashes(texts: list[str]) -> np.ndarray:
 
 
 def templates(texts: pa.Array) -> Iterator[tuple]:
-    """Per slice: first row, words, each word's own hash, its value (odd for names only), which words
-    are placeholders, the windows' first words and hashes, and which have few placeholders."""
+    """Per slice: first row, words, each word's own hash, its hash or placeholder, its value (odd for names
+    only), which words are placeholders, the windows' first words and hashes, and which have few placeholders."""
     units = np.sort(_word_hashes(UNITS))
     for row, _, data, offsets in slices(texts):
         lower = lower_case(data)
@@ -77,7 +80,7 @@ def templates(texts: pa.Array) -> Iterator[tuple]:
         held = np.concatenate([[0], np.cumsum(slot)])
         few = held[np.minimum(at + WINDOW, len(slot))] - held[at] <= MOST_SLOTS
         values = own & ~np.uint64(1) | (placed == _NAME)
-        yield row, words, own, values, slot, at, windows, few
+        yield row, words, own, placed, values, slot, at, windows, few
 
 
 def _rows(ids: np.ndarray, words, at: np.ndarray, windows: np.ndarray, size: int, exact: bool, values: list) -> pa.RecordBatch:
@@ -88,36 +91,45 @@ def _rows(ids: np.ndarray, words, at: np.ndarray, windows: np.ndarray, size: int
          pa.array(values, pa.list_(pa.int64()))], names=["id", "at", "window", "size", "exact", "slots"])
 
 
+def _held(values: np.ndarray, slot: np.ndarray, at: np.ndarray, size: int) -> list[np.ndarray]:
+    """The values of each window's placeholders."""
+    return [values[k: k + size][slot[k: k + size]].view(np.int64) for k in at]
+
+
 def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each window of the items once, as a template or by its exact words."""
     for batch in batches:
         ids = batch["id"].to_numpy(zero_copy_only=False)
-        for row, words, own, values, slot, at, windows, few in templates(batch["text"]):
-            held = [values[k: k + WINDOW][slot[k: k + WINDOW]].view(np.int64) for k in at[few]]
-            yield _rows(ids[row:], words, at[few], windows[few], WINDOW, False, held)
+        for row, words, own, placed, values, slot, at, windows, few in templates(batch["text"]):
+            yield _rows(ids[row:], words, at[few], windows[few], WINDOW, False, _held(values, slot, at[few], WINDOW))
             at, windows = words.windows(own, WINDOW)
             yield _rows(ids[row:], words, at[~few], windows[~few] ^ _EXACT, WINDOW, True, [[]] * int((~few).sum()))
-            for size in range(1, WINDOW):
-                at, windows = words.windows(own, size)
-                whole = words.counts[words.text[at]] == size
-                yield _rows(ids[row:], words, at[whole], windows[whole] ^ _EXACT, size, True, [[]] * int(whole.sum()))
-
-
-def _found_windows(wanted: np.ndarray, sizes: list[int]):
-    """The texts' windows that are in ``wanted`` (sorted); exact ones have one of ``sizes`` words."""
+            for size in range(LEAST_WORDS, WINDOW):
+                whole = words.first[:-1][words.counts == size]
+                slots = np.array([slot[k: k + size].sum() for k in whole], int)
+                template = (slots > 0) & (size - slots >= LEAST_WORDS)
+                for exact, hashes, chosen in ((False, placed, whole[template]), (True, own, whole[~template])):
+                    at, windows = words.windows(hashes, size)
+                    windows = windows[np.searchsorted(at, chosen)] ^ (_EXACT if exact else np.uint64(0))
+                    yield _rows(ids[row:], words, chosen, windows, size, exact,
+                                [[]] * len(chosen) if exact else _held(values, slot, chosen, size))
+
+
+def _found_windows(wanted: np.ndarray, kinds: list[tuple[int, bool]]):
+    """The texts' windows that are in ``wanted`` (sorted): templates of WINDOW words, and others of these
+    ``kinds``, their numbers of words and whether they are exact."""
     def among(windows: np.ndarray) -> np.ndarray:
         return wanted[np.minimum(np.searchsorted(wanted, windows), len(wanted) - 1)] == windows
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["id"].to_numpy(zero_copy_only=False)
-            for row, words, own, values, slot, at, windows, few in templates(batch["text"]):
+            for row, words, own, placed, values, slot, at, windows, few in templates(batch["text"]):
                 hit = few & among(windows)
-                held = [values[k: k + WINDOW][slot[k: k + WINDOW]].view(np.int64) for k in at[hit]]
-                yield _rows(ids[row:], words, at[hit], windows[hit], WINDOW, False, held)
-                for size in sizes:
-                    at, windows = words.windows(own, size)
-                    windows = windows ^ _EXACT
+                yield _rows(ids[row:], words, at[hit], windows[hit], WINDOW, False, _held(values, slot, at[hit], WINDOW))
+                for size, exact in kinds:
+                    at, windows = words.windows(own if exact else placed, size)
+                    windows = windows ^ (_EXACT if exact else np.uint64(0))
                     hit = np.flatnonzero(among(windows))
                     if size < WINDOW:
                         # A whole item: its first place in each text is enough.
@@ -126,7 +138,8 @@ def _found_windows(wanted: np.ndarray, sizes: list[int]):
                         new[1:] = ((windows[order[1:]] != windows[order[:-1]])
                                    | (words.text[at[order[1:]]] != words.text[at[order[:-1]]]))
                         hit = order[new]
-                    yield _rows(ids[row:], words, at[hit], windows[hit], size, True, [[]] * len(hit))
+                    yield _rows(ids[row:], words, at[hit], windows[hit], size, exact,
+                                [[]] * len(hit) if exact else _held(values, slot, at[hit], size))
     return scan
 
 
@@ -136,15 +149,15 @@ def leaks(documents: DataFrame, benchmark: DataFrame, least_percent: int = LEAST
     values differ from the benchmark's).
 
     An item is found by ``least_percent`` of its windows, or by LONG_RUN of its words in a row.  One
-    with fewer than eight words is found wherever exactly these stand in a row.  Null and empty
-    texts, and rows without an id, find nothing.
+    with four to seven words is found wherever these stand in a row, with other values if at least four
+    are no values; a shorter one is never found.  Null and empty texts, and rows without an id, find nothing.
     """
     items = (benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("id"), "text")
              .mapInArrow(_item_windows, _WINDOWS))
     items = written(items.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "window", "size", "exact",
                                  F.col("slots").alias("item_slots")), "benchmark-windows")
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), "text")
-    sizes = sorted(row["size"] for row in items.where("exact").select("size").distinct().collect())
+    kinds = sorted(map(tuple, items.where(F.col("exact") | (F.col("size") < WINDOW)).select("size", "exact").distinct().collect()))
     found, after = None, None
     while True:
         block = items.select("window").distinct().orderBy("window")
@@ -154,7 +167,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame, least_percent: int = LEAST
             break
         after = wanted[-1] if len(wanted) else 0
         matched = (texts if len(wanted) else texts.limit(0)).mapInArrow(
-            _found_windows(np.sort(wanted.view(np.uint64)), sizes), _WINDOWS).drop("size", "exact")
+            _found_windows(np.sort(wanted.view(np.uint64)), kinds), _WINDOWS).drop("size", "exact")
         found = matched if found is None else found.unionByName(matched)
         if len(wanted) < BLOCK:
             break

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countwise.llm.jaccard import near_duplicate_groups
-from countwise.llm.tables import components, discard, sized, spread, written
+from countwise.llm.tables import components, discard, free_name, sized, spread, written
 from countwise.llm.words import RunningHash, mix
 
 EDITS = 2
@@ -284,20 +284,21 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     where that one lost lines.  Lines of copies don't count as earlier ones, since they may go
     with the copy.  n_chars, if there, follows the text.
     """
+    text_hash, found = free_name(documents, "text_hash"), free_name(documents, "flags")
     copies = sized(near_duplicate_groups(documents).where("doc_id <> component_id")
                    .groupBy("doc_id").agg(F.min("component_id").alias("copy_of")), "copies")
     flags = (line_classes(documents.join(copies, "doc_id", "left_anti")).groupBy("doc_id", "text_hash")
              .agg(F.bool_or("repeats").alias("any"),
                   F.sort_array(F.collect_set(F.struct("line_no", "repeats", "size"))).alias("flags"))
-             .where("any").select("doc_id", "text_hash", "flags"))
+             .where("any").select("doc_id", F.col("text_hash").alias(text_hash), F.col("flags").alias(found)))
 
     def removed(line: Column, flag: Column) -> Column:
         return flag["repeats"] & ((flag["size"] >= LEAST_CHARACTERS) | line.rlike(_SENTENCE))
-    cut = F.zip_with(F.split("text", "\n", -1), "flags", lambda line, flag: F.when(~removed(line, flag), line))
-    text = F.when(F.col("flags").isNull(), F.col("text")).otherwise(F.array_join(cut, "\n"))
-    changed = (documents.drop("copy_of").withColumn("text_hash", F.xxhash64("text"))
-               .join(flags, ["doc_id", "text_hash"], "left").join(copies, "doc_id", "left").withColumn("text", text))
+    cut = F.zip_with(F.split("text", "\n", -1), found, lambda line, flag: F.when(~removed(line, flag), line))
+    text = F.when(F.col(found).isNull(), F.col("text")).otherwise(F.array_join(cut, "\n"))
+    changed = (documents.drop("copy_of").withColumn(text_hash, F.xxhash64("text"))
+               .join(flags, ["doc_id", text_hash], "left").join(copies, "doc_id", "left").withColumn("text", text))
     if "n_chars" in documents.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("flags").isNull(), F.col("n_chars"))
+        changed = changed.withColumn("n_chars", F.when(F.col(found).isNull(), F.col("n_chars"))
                                      .otherwise(F.length("text").cast("long")))
     return changed.select(*documents.drop("copy_of").columns, "copy_of")

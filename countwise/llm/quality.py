@@ -6,15 +6,15 @@ upper quartile plus a multiple of the spread between the quartiles.  Fences are
 to the texts, and a text beyond one of them is rejected, together with texts that fail two
 rules that hold everywhere (too few words, too much repetition).
 
-A language and source with few texts uses the fence of its language, and a language with few
-texts that of the whole corpus.  Null and empty languages or sources form one group.
+The fence of a language and source is blended with that of its language, and this one with that of the
+whole corpus: the fewer texts a group has, the more the wider group counts.  Null and empty languages or sources form one group.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -26,8 +26,8 @@ MEASURED = StructType([StructField(name, LongType()) for name in MEASURES])
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-#: A group needs this many texts for fences of its own.
-MIN_GROUP = 200
+#: The wider group's fence counts like this many texts of the group's own.
+WIDER_TEXTS = 200
 #: Fence: upper quartile + SPREADS * max(quartile distance, the rate's least distance).
 SPREADS = 4.0
 RATES = {"symbol_rate": 0.06, "word_length": 1.0, "dup_line_rate": 0.2, "repeat_rate": 0.05, "stutter_rate": 0.1}
@@ -115,11 +115,15 @@ def fences(documents: DataFrame, accuracy: int = 1000) -> DataFrame:
     checkpoint_root(documents.sparkSession)
     levels = levels.select("group_lang", "group_source", "level", "n", limits.alias("limits")).checkpoint()
     own = levels.where("level = 0").select("group_lang", "group_source", "n", F.col("limits").alias("own"))
-    by_lang = levels.where(f"level = 1 AND n >= {MIN_GROUP}").select("group_lang", F.col("limits").alias("by_lang"))
+    by_lang = levels.where("level = 1").select("group_lang", F.col("n").alias("n_lang"), F.col("limits").alias("by_lang"))
     overall = levels.where("level = 3").select(F.col("limits").alias("overall"))
-    chosen = F.coalesce(F.when(F.col("n") >= MIN_GROUP, F.col("own")), F.col("by_lang"), F.col("overall"))
-    return (own.join(by_lang, "group_lang", "left").join(F.broadcast(overall))
-            .select("group_lang", "group_source", chosen.alias("limits")))
+
+    def blended(n: str, own: Column, wider: Column) -> Column:
+        return (F.col(n) * own + WIDER_TEXTS * wider) / (F.col(n) + WIDER_TEXTS)
+    limits = F.struct(*[blended("n", F.col("own")[name], blended("n_lang", F.col("by_lang")[name], F.col("overall")[name]))
+                        .alias(name) for name in RATES])
+    return (own.join(by_lang, "group_lang").join(F.broadcast(overall))
+            .select("group_lang", "group_source", limits.alias("limits")))
 
 
 def judge(documents: DataFrame) -> DataFrame:
@@ -145,5 +149,6 @@ def judge(documents: DataFrame) -> DataFrame:
 
 
 def keep_good(documents: DataFrame) -> DataFrame:
-    """The documents that pass every rule, with their own columns."""
-    return judge(documents).where("kept").select(*documents.columns)
+    """The documents that pass every rule, with their own columns, whatever these are called."""
+    judged = judge(documents.select("text", "lang", "source", F.struct("*").alias("document")))
+    return judged.where("kept").select("document.*")

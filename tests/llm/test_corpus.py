@@ -283,6 +283,37 @@ def test_leaks_of_short_items_lists_and_long_quotes(spark):
     assert sorted((row["doc_id"], row["item_id"]) for row in found.collect()) == [(k, k) for k in range(4)]
 
 
+def test_short_items_and_their_numbers(spark):
+    items = ["Yes", "Not given", "How many legs do 7 spiders have", "What is 12 plus 30", "Who is Alice Smith now"]
+    texts = ["yes, that is not given here", "Tell me how many legs do 9 spiders have?", "How many legs do 7 spiders have", "what is 13 plus 31",
+             "so what is 12 plus 30 then", "Who is Bob Jones now", "Yes"]
+    found = decontaminate.leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"], r["changed"]) for r in found.collect()) == [(1, 2, 1), (2, 2, 0), (4, 3, 0)]
+
+
+def test_stages_keep_columns_with_helper_names(spark):
+    names = ["limits", "kept", "flags", "text_hash", "m", "group_lang", "any", "component_id", "n_texts", "n"]
+    rows = [(k, prose(60 + k, 60), "en", "web", *range(len(names))) for k in range(4)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} int" for n in names))
+    benchmark = spark.createDataFrame([(1, prose(99, 40))], "item_id long, text string")
+    for stage in (quality.keep_good, lines.without_repeated_lines, jaccard.keep_one_of_each_group,
+                  lambda d: decontaminate.without_leaks(d, benchmark)):
+        done = stage(frame)
+        assert sorted(map(tuple, done.select(frame.columns).collect())) == rows
+
+
+def test_fences_change_slowly_with_a_groups_size(spark):
+    def fence(own):
+        rows = [(f"{'ab ' * 20}{'# ' * (k % 3)}", "en", "big") for k in range(300)]
+        rows += [(f"{'abcdef ' * 20}{'# ' * (k % 9)}", "en", "small") for k in range(own)]
+        found = quality.fences(spark.createDataFrame(rows, "text string, lang string, source string"))
+        return found.where("group_source = 'small'").first()["limits"]
+    few, more, many = fence(3), fence(198), fence(201)
+    assert all(abs(more[name] - many[name]) < 0.05 * many[name] for name in quality.RATES)
+    assert few["word_length"] < more["word_length"]
+
+
 def test_tokens_equal_those_of_the_library(documents, nothing):
     from tokenizers import Tokenizer
 
