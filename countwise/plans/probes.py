@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.functions.times import producer_label
-from countwise.operators import occupancy, stays
+from countwise.operators import occupancy, stays, visits
 from countwise.sources.tables import read_table
 
 _COMPLETE = "mac IS NOT NULL AND capture_time IS NOT NULL AND lng_lat IS NOT NULL"
@@ -99,6 +99,24 @@ FROM (SELECT mac, lng_lat, lag(lng_lat) OVER (PARTITION BY mac ORDER BY n) AS fr
 WHERE from_place IS NOT NULL GROUP BY ALL
 """
 
+# Devices per hour and place, and the median of all other days at the same hour.
+OCCUPANCY_AGAINST_USUAL_SQL = f"""
+WITH r AS (SELECT CAST(floor(epoch(capture_time) / 3600) AS BIGINT) AS h, lng_lat, mac FROM probe_sightings WHERE {_COMPLETE})
+, c AS (SELECT h, lng_lat, count(DISTINCT mac) AS devices FROM r GROUP BY h, lng_lat), d AS (SELECT DISTINCT h // 24 AS day FROM r)
+, u AS (SELECT c.h, c.lng_lat, c.devices, median(CASE WHEN d.day IS NOT NULL THEN coalesce(o.devices, 0) END) AS usual
+        FROM c LEFT JOIN d ON d.day <> c.h // 24 LEFT JOIN c o ON o.lng_lat = c.lng_lat AND o.h = d.day * 24 + c.h % 24 GROUP BY ALL)
+SELECT to_timestamp(h * 3600) AS hour_start, lng_lat, devices, usual, devices - usual AS excess FROM u
+"""
+
+# Devices by the day they were first seen at a place and the days after which they are there.
+PLACE_VISITOR_RETENTION_SQL = f"""
+WITH v AS (SELECT DISTINCT lng_lat, mac, CAST(floor(epoch(capture_time) / 86400) AS INTEGER) AS day FROM probe_sightings WHERE {_COMPLETE})
+, f AS (SELECT *, min(day) OVER (PARTITION BY lng_lat, mac) AS first FROM v)
+, n AS (SELECT lng_lat, first, day - first AS days_later, count(*) AS devices FROM f GROUP BY ALL)
+SELECT n.lng_lat, DATE '1970-01-01' + n.first AS first_day, n.days_later, n.devices, n.devices / z.devices AS share
+FROM n JOIN n z ON z.lng_lat = n.lng_lat AND z.first = n.first AND z.days_later = 0
+"""
+
 
 def sightings(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "probe_sightings")
@@ -161,3 +179,13 @@ def device_stays(spark: SparkSession, tables: str) -> DataFrame:
 def place_moves(spark: SparkSession, tables: str) -> DataFrame:
     """How devices move between places: ``from_place, to_place, moves, devices``."""
     return stays.place_moves(sightings(spark, tables))
+
+
+def occupancy_against_usual(spark: SparkSession, tables: str) -> DataFrame:
+    """Hourly devices per place next to the usual number: ``hour_start, lng_lat, devices, usual, excess``."""
+    return visits.against_usual(sightings(spark, tables))
+
+
+def place_visitor_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Devices that come back to a place: ``lng_lat, first_day, days_later, devices, share``."""
+    return visits.visitor_retention(sightings(spark, tables))
