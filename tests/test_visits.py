@@ -61,6 +61,14 @@ def test_people_per_device(spark):
     assert sorted(map(tuple, found.collect())) == [("1", "2", 3, 2, 1.5), ("3", "4", 1, 0, None), ("5", "6", 0, 0, None), ("7", "8", 0, 1, 0.0)]
 
 
+def test_people_and_their_devices(spark):
+    schema = "face_card_id string, capture_ts long, lng string, lat string"
+    faces = [("p", 60 * k, "1", "2") for k in range(4)] + [("p", 1, "1", "2"), ("q", 0, "1", "2"), ("q", 60, "3", "4")]
+    devices = [("m", 60 * k + 5, "1", "2") for k in range(3)] + [("m", 600, "1", "2"), ("m", 601, "1", "2"), ("n", 0, "1", "2")]
+    found = traces.face_device_matches(spark.createDataFrame(faces, schema), spark.createDataFrame(devices, schema))
+    assert [tuple(row) for row in found.collect()] == [("p", "m", 3, 3 / 5)]
+
+
 def test_daily_load_and_a_day_loaded_again(spark, scratch):
     def payload(mac, second, place="L"):
         return json.dumps({"mac": mac, "capture_time": int((T0 - dt.datetime(1970, 1, 1)).total_seconds()) + second, "lng_lat": place}).encode()
