@@ -88,12 +88,13 @@ def run_append_files(result: DataFrame, work_dir: str, fmt: str = "parquet", nam
 
 def run_batches(result: DataFrame, work_dir: str, fn, output_mode: str = "append",
                 name: str = "batches", state_partitions: int | None = None,
-                every: str | None = None) -> QueryReport:
-    """Run ``result`` with a per-micro-batch function ``fn(batch, batch_id)``."""
+                every: str | None = None, unbounded_state: bool = False) -> QueryReport:
+    """Run ``result`` with a per-micro-batch function ``fn(batch, batch_id)``; ``unbounded_state`` as above."""
     spark = result.sparkSession
     return run_stream(spark, result.writeStream.outputMode(output_mode).foreachBatch(fn),
                       join_path(work_dir, "checkpoint-" + name), every,
-                      state_partitions=staged_partitions(spark, work_dir, state_partitions, every))
+                      state_partitions=staged_partitions(spark, work_dir, state_partitions, every),
+                      state_on_disk=unbounded_state)
 
 
 def save_report(spark: SparkSession, report: QueryReport, work_dir: str, name: str = "report") -> DataFrame:

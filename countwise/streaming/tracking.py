@@ -1,8 +1,8 @@
-"""Per-micro-batch stateful steps that Spark's operators do not expose.
+"""A per-micro-batch stateful step that Spark's operators do not expose.
 
-Both keep their state in small tables written next to their output, keyed
-by batch id, so a restarted query that replays its last batch finds the
-same state and writes the same result.
+It keeps its state in small files written next to its output, keyed by
+batch id, so a restarted query that replays its last batch finds the same
+state and writes the same result.
 """
 
 from __future__ import annotations
@@ -11,12 +11,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from countwise.operators.streams import first_rows_per_key
 from countwise.session import join_path
 from countwise.sources import fs
-from countwise.streaming.sinks import EPOCH, EpochTable
+from countwise.streaming.sinks import EpochTable
 
 
 class LateRows:
@@ -58,28 +56,3 @@ class LateRows:
         fs.write_small_text(spark, join_path(self.max_dir, f"{int(epoch_id)}.txt"),
                             batch_max.isoformat() if batch_max else "")
         known[int(epoch_id)] = batch_max
-
-
-class FirstPerKey:
-    """Emit each key once, with its first row in ``order`` (append-only output).
-
-    Within a batch the first row per key is taken with ``min_by``; keys
-    emitted by earlier batches are removed with an anti-join against the
-    output table, which holds one row per key.
-    """
-
-    def __init__(self, path: str, key: str, order: str, columns: list[str]):
-        self.table = EpochTable(path)
-        self.key, self.order, self.columns = key, order, columns
-
-    def schema(self, rows: DataFrame) -> StructType:
-        """The output's columns, also before anything is written."""
-        return rows.select(self.key, *self.columns).schema
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = first_rows_per_key(batch, self.key, self.order, self.columns)
-        if self.table.schema is None:
-            self.table.schema = firsts.schema
-        seen = self.table.read(spark).where(F.col(EPOCH) < epoch_id).select(self.key)
-        self.table.write(firsts.join(seen, self.key, "left_anti"), epoch_id)
