@@ -92,19 +92,3 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     """Bytes under a file or folder."""
     fs, p = _fs(spark, path)
     return int(fs.getContentSummary(p).getLength())
-
-
-def move_all(spark: SparkSession, moves: list[tuple[str, str, int | None]]) -> None:
-    """Rename many files into place (``src, dst, mtime_ms``), with one
-    file-system handle; destination folders must exist."""
-    if not moves:
-        return
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path
-    fs, _ = _fs(spark, moves[0][1])
-    for src, dst, mtime_ms in moves:
-        d = path(dst)
-        if not fs.rename(path(src), d):
-            raise OSError(f"could not move {src} to {dst}")
-        if mtime_ms is not None:
-            fs.setTimes(d, int(mtime_ms), -1)

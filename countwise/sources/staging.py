@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from countwise.session import join_path
 #: Name of the folder that a staged table is watched in.
 WATCHED = "watched"
 
+#: Files of one batch that are moved at the same time.
+FILES_AT_ONCE = 16
+
 _EXT = {"json": "json", "text": "txt", "parquet": "parquet", "csv": "csv"}
 
 
@@ -103,22 +107,25 @@ def stage_as_file_stream(df: DataFrame, batch: str | Column, watched_dir: str, s
     ext = _EXT.get(fmt, fmt)
     slots = k * (2 if settle else 1)
     base_ms = int(time.time() * 1000) - 1000 * slots * (len(batches) + 1)
-    moved, moves, copies = [], [], []
-    for i, value in enumerate(batches):
-        for j in range(k):
-            name = f"{prefix}-{value:015d}" + (f"-{j:05d}" if k > 1 else "")
-            target = join_path(watched_dir, f"{name}.{ext}")
-            mtime = base_ms + 1000 * (i * slots + j)
-            if (value, j) in found:
-                moves.append((found[(value, j)], target, mtime))
-            else:
-                copies.append((target, mtime))
-            moved.append(target)
+    moved = []
+
+    def place(source: str | None, target: str, mtime: int) -> None:
+        if source is None:
+            fs.copy(spark, empty, target, mtime_ms=mtime)
+        else:
+            fs.move(spark, source, target, mtime_ms=mtime)
+
+    # Batches follow one another, since some file systems date a file when it is moved; a batch's files move together.
+    with ThreadPoolExecutor(min(k, FILES_AT_ONCE)) as pool:
+        for i, value in enumerate(batches):
+            names = [f"{prefix}-{value:015d}" + (f"-{j:05d}" if k > 1 else "") for j in range(k)]
+            targets = [join_path(watched_dir, f"{name}.{ext}") for name in names]
+            times = [base_ms + 1000 * (i * slots + j) for j in range(k)]
+            list(pool.map(place, [found.get((value, j)) for j in range(k)], targets, times))
+            moved += targets
             if settle:
-                copies.append((join_path(watched_dir, f"{name}-settle.{ext}"), mtime + 1000 * k))
-    fs.move_all(spark, moves)
-    for target, mtime in copies:
-        fs.copy(spark, empty, target, mtime_ms=mtime)
+                list(pool.map(place, [None] * k, [join_path(watched_dir, f"{name}-settle.{ext}") for name in names],
+                              [mtime + 1000 * k for mtime in times]))
     return moved
 
 
