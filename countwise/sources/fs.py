@@ -53,6 +53,28 @@ def move(spark: SparkSession, src: str, dst: str, mtime_ms: int | None = None) -
         fs.setTimes(d, int(mtime_ms), -1)
 
 
+def move_all(spark: SparkSession, moves: list[tuple[str, str, int]]) -> None:
+    """Rename many files of one file system, each given as (source, target, modification time), in their order.
+
+    The targets' folder must exist.  What the files share is looked up once, so each takes four calls."""
+    if not moves:
+        return
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs, _ = _fs(spark, moves[0][0])
+    for source, target, mtime_ms in moves:
+        to = new_path(target)
+        if not fs.rename(new_path(source), to):
+            raise OSError(f"could not move {source} to {target}")
+        fs.setTimes(to, int(mtime_ms), -1)
+
+
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """The path on this machine's disks or mounts; None for HDFS, object stores and the like."""
+    fs, p = _fs(spark, path)
+    uri = fs.makeQualified(p).toUri()
+    return str(uri.getPath()) if str(uri.getScheme()) == "file" else None
+
+
 def copy(spark: SparkSession, src: str, dst: str, mtime_ms: int | None = None) -> None:
     """Copy one file (keeps the source); optionally set the copy's modification time."""
     jvm = spark.sparkContext._jvm

@@ -11,10 +11,15 @@ never sees a half-written file, and with ``maxFilesPerTrigger`` equal to
 
 from __future__ import annotations
 
+import os
 import re
 import time
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +56,57 @@ def _empty_file(df: DataFrame, fmt: str, folder: str, options: dict) -> str:
     return path
 
 
+def _line_files(folder: str):
+    """Write rows (__batch, __part, line) that come in order into a text file for each batch and part: rows
+    (__batch, __part, path).  A repeated task writes new files."""
+    def write(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attempt = TaskContext.get().taskAttemptId()
+        found: dict[tuple[int, int], str] = {}
+        for some in rows:
+            batch, part = some["__batch"].to_numpy(), some["__part"].to_numpy()
+            starts = np.flatnonzero((np.diff(batch, prepend=batch[:1] - 1) != 0) | (np.diff(part, prepend=part[:1]) != 0))
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                key = int(batch[start]), int(part[start])
+                path = found.setdefault(key, os.path.join(folder, f"{key[0]}-{key[1]}-{attempt}"))
+                with open(path, "a", encoding="utf-8", newline="") as file:
+                    file.writelines((line or "") + "\n" for line in some["line"].slice(start, end - start).to_pylist())
+        yield pa.RecordBatch.from_pydict({"__batch": pa.array([key[0] for key in found], pa.int64()),
+                                          "__part": pa.array([key[1] for key in found], pa.int32()),
+                                          "path": pa.array(found.values(), pa.string())})
+    return write
+
+
+def _write_lines(ordered: DataFrame, column: str, staging_dir: str, folder: str) -> dict[tuple[int, int], str]:
+    """Text files on a shared disk, written by the tasks themselves.  Hadoop's local file system starts a process
+    for each new file and folder, which takes far longer than writing a small file."""
+    spark = ordered.sparkSession
+    if fs.exists(spark, staging_dir):
+        raise FileExistsError(f"the staging folder {staging_dir} already exists")
+    fs.make_dirs(spark, staging_dir)
+    rows = ordered.select("__batch", "__part", F.col(column).cast("string").alias("line"))
+    files = rows.mapInArrow(_line_files(folder), "__batch long, __part int, path string").collect()
+    return {(batch, part): join_path(staging_dir, os.path.basename(path)) for batch, part, path in files}
+
+
+def _write_partitions(ordered: DataFrame, fmt: str, staging_dir: str, options: dict) -> dict[tuple[int, int], str]:
+    """Files of any format, written by Spark into a folder for each batch and part."""
+    # A session's limit on records per file would split a part into several files.
+    writer = (ordered.write.mode("errorifexists").partitionBy("__batch", "__part").format(fmt)
+              .option("maxRecordsPerFile", 0))
+    for key, value in options.items():
+        writer = writer.option(key, value)
+    writer.save(staging_dir)
+
+    found: dict[tuple[int, int], str] = {}
+    for path in fs.list_files(ordered.sparkSession, join_path(staging_dir, "__batch=*", "__part=*", "part-*")):
+        m = re.search(r"__batch=(-?\d+)/__part=(\d+)/", path)
+        key = (int(m.group(1)), int(m.group(2)))
+        if key in found:
+            raise RuntimeError(f"part {key[1]} of batch {key[0]} was written as several files: {found[key]}, {path}")
+        found[key] = path
+    return found
+
+
 def stage_as_file_stream(df: DataFrame, batch: str | Column, watched_dir: str, staging_dir: str,
                          fmt: str = "parquet", order_by: tuple[str, ...] = (),
                          prefix: str = "batch", options: dict | None = None,
@@ -81,23 +137,16 @@ def stage_as_file_stream(df: DataFrame, batch: str | Column, watched_dir: str, s
     part = F.pmod(F.hash(*[F.col(c) for c in payload]), F.lit(k)) if k > 1 else F.lit(0)
     data = data.withColumn("__part", part)
     # each (batch, part) lands in one task, so it becomes exactly one file;
-    # different parts of one batch are written by different tasks
-    ordered = data.repartition("__batch", "__part").sortWithinPartitions("__batch", "__part", *order_by)
+    # different parts of one batch are written by different tasks.  Small tables
+    # are spread as well: their time goes into the number of files
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = data.repartition(tasks, "__batch", "__part").sortWithinPartitions("__batch", "__part", *order_by)
     ordered = ordered.select(*payload, "__batch", "__part")
-    # A session's limit on records per file would split a part into several files.
-    writer = (ordered.write.mode("errorifexists").partitionBy("__batch", "__part").format(fmt)
-              .option("maxRecordsPerFile", 0))
-    for key, value in options.items():
-        writer = writer.option(key, value)
-    writer.save(staging_dir)
-
-    found: dict[tuple[int, int], str] = {}
-    for path in fs.list_files(spark, join_path(staging_dir, "__batch=*", "__part=*", "part-*")):
-        m = re.search(r"__batch=(-?\d+)/__part=(\d+)/", path)
-        key = (int(m.group(1)), int(m.group(2)))
-        if key in found:
-            raise RuntimeError(f"part {key[1]} of batch {key[0]} was written as several files: {found[key]}, {path}")
-        found[key] = path
+    disk = fs.local_path(spark, staging_dir) if fmt == "text" and not options else None
+    if disk:
+        found = _write_lines(ordered, payload[0], staging_dir, disk)
+    else:
+        found = _write_partitions(ordered, fmt, staging_dir, options)
     batches = sorted({b for b, _ in found})
     empty = None
     if k > 1 or settle:
@@ -115,6 +164,12 @@ def stage_as_file_stream(df: DataFrame, batch: str | Column, watched_dir: str, s
         else:
             fs.move(spark, source, target, mtime_ms=mtime)
 
+    if k == 1 and not settle:
+        moved = [join_path(watched_dir, f"{prefix}-{value:015d}.{ext}") for value in batches]
+        fs.move_all(spark, [(found[value, 0], target, base_ms + 1000 * i)
+                            for i, (value, target) in enumerate(zip(batches, moved))])
+        return moved
+
     # Batches follow one another, since some file systems date a file when it is moved; a batch's files move together.
     with ThreadPoolExecutor(min(k, FILES_AT_ONCE)) as pool:
         for i, value in enumerate(batches):

@@ -4,6 +4,8 @@ text output across part files, and staging whole files into a folder."""
 import glob
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from countwise.operators import ordering, traces
@@ -79,3 +81,15 @@ def test_staging_several_files_per_batch(spark, scratch):
                 os.path.join(scratch, "job"), table)
     counts = sorted((r.batch_id, r["count"]) for r in table.read(spark).collect())
     assert counts == [(0, 40), (1, 1), (2, 40)]
+
+
+def test_text_files_are_written_without_a_folder_each(spark, scratch):
+    rows = spark.createDataFrame([(2, 1, "c"), (1, 2, None), (1, 1, "ä\r"), (-3, 1, "")], "b int, n int, value string")
+    staging = os.path.join(scratch, "staging")
+    moved = stage_as_file_stream(rows, "b", os.path.join(scratch, "watched"), staging, fmt="text", order_by=("n",),
+                                 columns=["value"])
+    assert [open(path, encoding="utf-8", newline="").read() for path in moved] == ["\n", "ä\r\n\n", "c\n"]
+    assert not [entry for entry in os.scandir(staging) if entry.is_dir()]
+    assert sorted(moved, key=os.path.getmtime) == moved
+    with pytest.raises(FileExistsError):
+        stage_as_file_stream(rows, "b", os.path.join(scratch, "watched"), staging, fmt="text", columns=["value"])
