@@ -29,8 +29,8 @@ def staged_partitions(spark: SparkSession, work_dir: str, state_partitions: int
     """State partitions: as given, or sized from the replay staged under ``work_dir``, if there is one."""
     if state_partitions or every:
         return state_partitions
-    staged = sum(fs.total_bytes(spark, folder) for folder in fs.list_folders(spark, join_path(work_dir, "*", WATCHED)))
-    return state_partitions_for(spark, staged)
+    folders = [*fs.list_folders(spark, join_path(work_dir, WATCHED)), *fs.list_folders(spark, join_path(work_dir, "*", WATCHED))]
+    return state_partitions_for(spark, sum(fs.total_bytes(spark, folder) for folder in folders))
 
 
 def _publishing(sink: EpochTable, topic: Topic):

@@ -12,6 +12,7 @@ from countwise.operators import ordering, traces
 from countwise.plans.traces import ingest_face_csv
 from countwise.sources.files import read_lines, write_text
 from countwise.sources.staging import stage_as_file_stream
+from countwise.streaming.queries import staged_partitions
 
 
 def test_face_csv_ingest_round_trip(spark, scratch):
@@ -93,3 +94,10 @@ def test_text_files_are_written_without_a_folder_each(spark, scratch):
     assert sorted(moved, key=os.path.getmtime) == moved
     with pytest.raises(FileExistsError):
         stage_as_file_stream(rows, "b", os.path.join(scratch, "watched"), staging, fmt="text", columns=["value"])
+
+
+def test_state_is_sized_from_files_watched_in_the_work_folder(spark, scratch):
+    os.makedirs(os.path.join(scratch, "watched"))
+    with open(os.path.join(scratch, "watched", "actions-1.txt"), "w") as file:
+        file.write("{}\n")
+    assert staged_partitions(spark, scratch, None, None) == 1
