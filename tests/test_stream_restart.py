@@ -2,6 +2,7 @@
 same final state as one run: no batch lost, none counted twice."""
 
 import datetime as dt
+import glob
 import json
 import os
 import time
@@ -17,6 +18,7 @@ from countwise.sources.files import stream_action_json, stream_lines, stream_par
 from countwise.sources.staging import hour_index, stage_as_file_stream
 from countwise.sources.topics import Topic
 from countwise.streaming.queries import run_updates
+from countwise.streaming.runner import CHECKSUM_FILES
 from tests.streams_data import LATE_DATA, T0, minute, probe_rows
 from countwise.schemas import PROBE_SIGHTING_SCHEMA
 
@@ -174,3 +176,18 @@ def test_word_message_and_action_jobs_continue_in_their_work_folder(spark, scrat
     assert previews.read(spark).count() == 3
     assert sorted((row["window_start"].minute, row["count"]) for row in closed.collect()) == [(0, 2), (5, 1)]
     assert sorted((row["window_start"].minute, row["count"]) for row in whole.collect()) == [(0, 2), (5, 1), (9, 1)]
+
+
+def test_checkpoints_have_no_extra_checksum_files_unless_asked_for(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "batch int, text string")
+    for asked in (False, True):
+        work = join_path(scratch, str(asked))
+        stage_as_file_stream(rows, "batch", join_path(work, "watched"), join_path(work, "staging"))
+        stream = spark.readStream.schema("text string").parquet(join_path(work, "watched"))
+        if asked:
+            spark.conf.set(CHECKSUM_FILES, "true")
+        try:
+            run_updates(stream.groupBy("text").count(), work, ["text"])
+        finally:
+            spark.conf.unset(CHECKSUM_FILES)
+        assert bool(glob.glob(join_path(work, "checkpoint", "**", "*.crc"), recursive=True)) == asked
