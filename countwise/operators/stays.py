@@ -13,17 +13,29 @@ from pyspark.sql import functions as F
 
 from countwise.functions.times import time_micros
 from countwise.operators.occupancy import ENTITY, PLACE, TIME, complete_rows
+from countwise.sources import fs
 
 BUCKET_SECONDS = 3600
+#: Bytes of the input's files for each task.  Every task sorts its captures more than once, and they take many
+#: times the room in memory that they do in a file.
+BYTES_PER_TASK = 4 * 1024 * 1024
 
 
-def _steps(df: DataFrame, entity: str, time: str, place: str, bucket_seconds: int) -> DataFrame:
+def _tasks(df: DataFrame) -> int:
+    """Tasks for the steps over all captures: their number grows with the input, not their size."""
+    spark = df.sparkSession
+    held = sum(fs.total_bytes(spark, path) for path in df.inputFiles())
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-held // BYTES_PER_TASK))
+
+
+def _steps(df: DataFrame, entity: str, time: str, place: str, bucket_seconds: int,
+           tasks: int | None = None) -> DataFrame:
     """Distinct captures with the place before and after each in its bucket (null at the bucket's ends).
 
     All of it follows one exchange on entity and bucket."""
     bucket = F.floor(time_micros(time) / F.lit(bucket_seconds * 1_000_000))
     captures = (complete_rows(df, entity, time, place).select(entity, time, place, bucket.alias("bucket"))
-                .repartition(entity, "bucket").distinct())
+                .repartition(tasks or _tasks(df), entity, "bucket").distinct())
     order = Window.partitionBy(entity, "bucket").orderBy(time, place)
     return captures.withColumn("before", F.lag(place).over(order)).withColumn("after", F.lead(place).over(order))
 
@@ -41,9 +53,10 @@ def device_stays(df: DataFrame, entity: str = ENTITY, time: str = TIME, place: s
     place, however long the gaps in it.  Repeated captures count once; rows without an entity, a time or
     a place are left out.  ``staytime`` is in whole seconds, rounded down.
     """
+    tasks = _tasks(df)
     in_order = Window.partitionBy(entity, "bucket").orderBy(time, place)
     begins = F.col("before").isNull() | (F.col("before") != F.col(place))
-    runs = (_steps(df, entity, time, place, bucket_seconds)
+    runs = (_steps(df, entity, time, place, bucket_seconds, tasks)
             .withColumn("run", F.sum(begins.cast("int")).over(in_order))
             .groupBy(entity, "bucket", "run", place)
             .agg(F.min(time).alias("arrived"), F.max(time).alias("departed"), F.count("*").alias("captures"),
@@ -52,7 +65,7 @@ def device_stays(df: DataFrame, entity: str = ENTITY, time: str = TIME, place: s
     # The last run of a bucket goes on if the next one begins at the same place.
     over_borders = Window.partitionBy(entity).orderBy("bucket", "run")
     goes_on = (F.lag("bucket").over(over_borders) != F.col("bucket")) & (F.lag(place).over(over_borders) == F.col(place))
-    pieces = runs.where(at_border).withColumn("new", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+    pieces = runs.where(at_border).repartition(tasks, entity).withColumn("new", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
     joined = _whole(pieces.withColumn("stay", F.sum("new").over(over_borders)), [entity, "stay", place])
     columns = [entity, place, "arrived", "departed", "captures"]
     stays = runs.where(~at_border).select(*columns).unionByName(joined.select(*columns))

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from countwise.operators import stays
@@ -70,3 +71,18 @@ def test_a_busy_device_is_spread_over_tasks(spark):
     steps = stays._steps(table, "mac", "capture_time", "lng_lat", 3600)
     assert steps.groupBy("bucket").count().agg(F.max("count")).first()[0] <= 360
     assert steps.where("before IS NULL OR after IS NULL").count() <= 2 * 113
+
+
+@pytest.mark.parametrize("job", [stays.device_stays])
+def test_tasks_grow_in_number_not_in_size(spark, tmp_path, monkeypatch, job):
+    path = str(tmp_path / "captures")
+    spark.range(500).select(F.col("id").cast("string").alias("mac"), F.timestamp_seconds("id").alias("capture_time"),
+                            F.lit("X").alias("lng_lat")).coalesce(1).write.parquet(path)
+    monkeypatch.setattr(stays, "BYTES_PER_TASK", 100)
+    table = spark.read.parquet(path)
+    tasks = stays._tasks(table)
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plan = job(table)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    exchanges = [line for line in plan if "RepartitionByExpression" in line]
+    assert all(line.endswith(f"], {tasks}") for line in exchanges)
+    assert {line.count("#") for line in exchanges} == {1, 2}  # by device, and by device and bucket
