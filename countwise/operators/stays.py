@@ -77,13 +77,14 @@ def place_moves(df: DataFrame, entity: str = ENTITY, time: str = TIME, place: st
                 bucket_seconds: int = BUCKET_SECONDS, out: str = "devices") -> DataFrame:
     """Moves from one stay to the entity's next: ``from_place, to_place, moves, devices``, where the last is the
     number of entities that made such a move.  Stays are those of ``device_stays``."""
-    steps = _steps(df, entity, time, place, bucket_seconds)
+    tasks = _tasks(df)
+    steps = _steps(df, entity, time, place, bucket_seconds, tasks)
 
     def moved(origin: Column, rows: DataFrame) -> DataFrame:
         return (rows.withColumn("from_place", origin).where(F.col("from_place") != F.col(place))
                 .select(entity, "from_place", F.col(place).alias("to_place")))
 
-    ends = steps.where(F.col("before").isNull() | F.col("after").isNull())
+    ends = steps.where(F.col("before").isNull() | F.col("after").isNull()).repartition(tasks, entity)
     order = Window.partitionBy(entity).orderBy("bucket", time, place)
     earlier = F.when(F.lag("bucket").over(order) != F.col("bucket"), F.lag(place).over(order))
     moves = moved(F.col("before"), steps).unionByName(moved(earlier, ends))

@@ -73,7 +73,7 @@ def test_a_busy_device_is_spread_over_tasks(spark):
     assert steps.where("before IS NULL OR after IS NULL").count() <= 2 * 113
 
 
-@pytest.mark.parametrize("job", [stays.device_stays])
+@pytest.mark.parametrize("job", [stays.device_stays, stays.place_moves])
 def test_tasks_grow_in_number_not_in_size(spark, tmp_path, monkeypatch, job):
     path = str(tmp_path / "captures")
     spark.range(500).select(F.col("id").cast("string").alias("mac"), F.timestamp_seconds("id").alias("capture_time"),
