@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from countwise.operators import ordering, traces
 from countwise.plans.traces import ingest_face_csv
-from countwise.sources.files import read_lines, write_text
+from countwise.sources.files import read_lines, stream_lines, write_text
 from countwise.sources.staging import stage_as_file_stream
-from countwise.streaming.queries import staged_partitions
+from countwise.streaming.queries import run_batches, staged_partitions
 
 
 def test_face_csv_ingest_round_trip(spark, scratch):
@@ -101,3 +101,15 @@ def test_state_is_sized_from_files_watched_in_the_work_folder(spark, scratch):
     with open(os.path.join(scratch, "watched", "actions-1.txt"), "w") as file:
         file.write("{}\n")
     assert staged_partitions(spark, scratch, None, None) == 1
+
+
+def test_a_micro_batch_of_many_files_starts_no_job_to_look_them_up(spark, scratch):
+    watched = os.path.join(scratch, "watched")
+    os.makedirs(watched)
+    for number in range(40):
+        with open(os.path.join(watched, f"{number:02d}.txt"), "w") as file:
+            file.write("line\n")
+    key, seen = "spark.sql.sources.parallelPartitionDiscovery.threshold", []
+    before = spark.conf.get(key)
+    run_batches(stream_lines(spark, watched, 100), scratch, lambda batch, _: seen.append((batch.count(), int(spark.conf.get(key)))))
+    assert seen[0][0] == 40 and seen[0][1] >= 100 and spark.conf.get(key) == before
