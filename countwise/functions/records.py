@@ -39,7 +39,7 @@ def _is_one_value(text: Column) -> Column:
     return F.coalesce((F.size(listed) == 1) & member.isNotNull(), F.lit(False))
 
 
-def decode_probe_json(text: str | Column) -> tuple[Column, list[Column]]:
+def decode_probe_json(text: str | Column, parsed: Column | None = None) -> tuple[Column, list[Column]]:
     """Decode probe JSON text into the 19 record fields.
 
     Returns ``(is_object, fields)``: ``is_object`` is true when the text is
@@ -48,10 +48,11 @@ def decode_probe_json(text: str | Column) -> tuple[Column, list[Column]]:
     text; ``id`` and ``terminal_fieldstrenth`` take JSON integers within 32
     bits; coordinates take JSON numbers; ``capture_time`` takes a JSON
     integer as epoch seconds or ISO-8601 text with a zone offset.  Anything
-    else is NULL.
+    else is NULL.  ``parsed`` is the text as a variant, if a column holds it:
+    otherwise each field parses the text anew.
     """
     text = col_of(text)
-    v = F.try_parse_json(text)
+    v = F.try_parse_json(text) if parsed is None else parsed
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)) & _is_one_value(text)
     fields = []
     for name, dtype in PROBE_RECORD_FIELDS:
@@ -84,8 +85,8 @@ def decode_probe_payloads(messages: DataFrame, payload: str = "payload",
     """
     raw = F.col(payload)
     text = F.when(F.is_valid_utf8(raw), raw.cast("string"))
-    decoded = messages.select(*keep, text.alias("__text"))
-    is_object, fields = decode_probe_json(F.col("__text"))
+    decoded = messages.select(*keep, text.alias("__text")).withColumn("__parsed", F.try_parse_json("__text"))
+    is_object, fields = decode_probe_json(F.col("__text"), F.col("__parsed"))
     decoded = decoded.select(*keep, "__text", is_object.alias("__is_object"), *fields)
     reason = (F.when(F.col("__text").isNull(), F.lit("payload missing or not UTF-8"))
               .when(~F.col("__is_object"), F.lit("not one JSON object"))

@@ -20,13 +20,17 @@ from countwise.sources.staging import hour_index
 from countwise.sources.tables import read_table
 from countwise.sources.topics import Topic, publish
 from countwise.streaming.queries import run_append_files, run_batches
-from countwise.streaming.replay import replay_as_stream
+from countwise.streaming.replay import files_per_batch, replay_as_stream
 from countwise.streaming.sinks import EpochTable
 
 INGEST_COLUMNS = ["msg_offset", "publish_time", "id", "mac", "capture_time", "lng_lat", "brand",
                   "collection_equipmentid", "collection_equipment_longitude", "collection_equipment_latitude"]
 
 
+#: Bytes of the topic's archive for each file of a micro-batch.  Decoding takes far longer than reading, so tasks are small.
+BYTES_PER_FILE = 256 * 1024
+
+
 def payload_stream(spark: SparkSession, tables: str, work_dir: str, per: str = "hour",
                    settle: bool = False) -> DataFrame:
     """The raw topic archive as a stream in offset order, one micro-batch per
@@ -35,7 +39,8 @@ def payload_stream(spark: SparkSession, tables: str, work_dir: str, per: str = "
     batch = hour_index("publish_time")
     if per == "day":
         batch = F.floor(batch / 24).cast("bigint")
-    return replay_as_stream(df, batch, work_dir, "probe_payloads", order_by=("msg_offset",), settle=settle)
+    return replay_as_stream(df, batch, work_dir, "probe_payloads", order_by=("msg_offset",), settle=settle,
+                            files=files_per_batch(df, batch, BYTES_PER_FILE))
 
 
 class PayloadIngest:

@@ -123,3 +123,9 @@ def test_payload_streams_equal_sighting_streams_over_decoded_rows(spark, sf001,
         .write.parquet(f"{scratch}/probe_sightings.parquet")
     assert_same(payloads.payload_sighting_counts(spark, sf001), scratch, probe_streams.SIGHTING_COUNTS_SQL)
     assert_same(payloads.payload_occupancy(spark, sf001), scratch, probe_streams.OCCUPANCY_SQL)
+
+
+def test_fields_share_one_parsed_payload(spark):
+    decoded = decode_probe_payloads(spark.createDataFrame([(1, None, b"{}")], "msg_offset long, publish_time timestamp, payload binary"))
+    # One for the fields, and two to see whether something follows the object.
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") <= 4
