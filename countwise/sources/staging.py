@@ -29,6 +29,9 @@ from countwise.session import join_path
 #: Name of the folder that a staged table is watched in.
 WATCHED = "watched"
 
+#: Bytes of the table for each task that sorts and writes new files.
+BYTES_PER_TASK = 16 * 1024 * 1024
+
 #: Files of one batch that are moved at the same time.
 FILES_AT_ONCE = 16
 
@@ -138,8 +141,9 @@ def stage_as_file_stream(df: DataFrame, batch: str | Column, watched_dir: str, s
     data = data.withColumn("__part", part)
     # each (batch, part) lands in one task, so it becomes exactly one file;
     # different parts of one batch are written by different tasks.  Small tables
-    # are spread as well: their time goes into the number of files
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # are spread as well: their time goes into the number of files.  Large ones
+    # get more tasks, not larger ones
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-fs.input_bytes(df) // BYTES_PER_TASK))
     ordered = data.repartition(tasks, "__batch", "__part").sortWithinPartitions("__batch", "__part", *order_by)
     ordered = ordered.select(*payload, "__batch", "__part")
     disk = fs.local_path(spark, staging_dir) if fmt == "text" and not options else None

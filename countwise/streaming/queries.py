@@ -2,7 +2,7 @@
 sink's content as a batch DataFrame.
 
 A new query's state partitions are sized from the input staged under its
-work folder (one per 128 MB, capped by ``spark.sql.shuffle.partitions``):
+work folder (one per 64 MB, capped by ``spark.sql.shuffle.partitions``):
 a small replay does not pay for hundreds of state stores per micro-batch,
 and a large one gets the session's full parallelism.  So does a query that
 keeps running (``every``), whose input isn't known when it starts.
@@ -25,12 +25,16 @@ from countwise.streaming.runner import QueryReport, run_stream, state_partitions
 from countwise.streaming.sinks import EPOCH, EpochTable, KeyedTable, latest_by_key
 
 
+#: Staged bytes for each state partition.
+STAGED_BYTES = 64 * 1024 * 1024
+
+
 def staged_partitions(spark: SparkSession, work_dir: str, state_partitions: int | None, every: str | None) -> int | None:
     """State partitions: as given, or sized from the replay staged under ``work_dir``, if there is one."""
     if state_partitions or every:
         return state_partitions
     folders = [*fs.list_folders(spark, join_path(work_dir, WATCHED)), *fs.list_folders(spark, join_path(work_dir, "*", WATCHED))]
-    return state_partitions_for(spark, sum(fs.total_bytes(spark, folder) for folder in folders))
+    return state_partitions_for(spark, sum(fs.total_bytes(spark, folder) for folder in folders), STAGED_BYTES)
 
 
 def _publishing(sink: EpochTable, topic: Topic):

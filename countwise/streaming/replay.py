@@ -17,13 +17,13 @@ from countwise.sources import fs
 from countwise.sources.files import stream_parquet
 from countwise.sources.staging import files_per_batch_for, stage_as_file_stream
 
-BYTES_PER_FILE = 128 * 1024 * 1024
+#: Bytes of the table for each new file.  One task sorts, writes and reads it, and its rows take many times that room in memory.
+BYTES_PER_FILE = 8 * 1024 * 1024
 
 
 def files_per_batch(df: DataFrame, batch: Column, bytes_per_file: int = BYTES_PER_FILE) -> int:
     """Files per batch for a table: one per ``bytes_per_file`` of an average batch."""
-    spark = df.sparkSession
-    total = sum(fs.total_bytes(spark, path) for path in df.inputFiles())
+    total = fs.input_bytes(df)
     if total <= bytes_per_file:
         return 1
     batches = df.select(batch.alias("__b")).distinct().count()

@@ -24,6 +24,9 @@ from countwise.sources import fs
 
 EPOCH = "batch_id"
 
+#: Bytes of a table's files for each task that looks for the latest rows.
+BYTES_PER_TASK = 16 * 1024 * 1024
+
 
 class EpochTable:
     """A table written one micro-batch at a time (use as ``foreachBatch``)."""
@@ -69,9 +72,16 @@ class EpochTable:
         return reader.load(self.path)
 
 
+_FIXED_SIZE = (T.LongType, T.IntegerType, T.DoubleType, T.BooleanType, T.TimestampType, T.DateType)
+
+
 def latest_by_key(updates: DataFrame, keys: list[str], order: str = EPOCH) -> DataFrame:
     """The last update of each key (highest ``order``): the table's current state."""
     values = [c for c in updates.columns if c not in keys and c != order]
+    if all(isinstance(updates.schema[c].dataType, _FIXED_SIZE) for c in values):
+        # Spark aggregates such values by hashing; with a struct it sorts all rows.
+        latest = updates.groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in values])
+        return latest.select(*[c for c in updates.columns if c != order])
     packed = F.struct(*[F.col(c) for c in values]).alias("__row")
     latest = updates.groupBy(*keys).agg(F.max_by(packed, F.col(order)).alias("__row"))
     picked = {**{k: F.col(k) for k in keys}, **{c: F.col(f"__row.{c}").alias(c) for c in values}}
@@ -122,6 +132,10 @@ class KeyedTable(EpochTable):
         if batches:
             updates = spark.read.schema(T.StructType([*self.schema.fields, T.StructField(EPOCH, T.LongType())]))
             rows = rows.unionByName(updates.option("basePath", self.path).parquet(*batches.values()))
+        # Every task sorts its rows, so a large table gets more tasks, not larger ones.
+        tasks = -(-fs.input_bytes(rows) // BYTES_PER_TASK)
+        if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+            rows = rows.repartition(tasks, *self.keys)
         return latest_by_key(rows, self.keys)
 
     def _folder(self, number: int) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from countwise.operators import ordering, traces
 from countwise.plans.traces import ingest_face_csv
+from countwise.sources import staging
 from countwise.sources.files import read_lines, stream_lines, write_text
 from countwise.sources.staging import stage_as_file_stream
 from countwise.streaming.queries import run_batches, staged_partitions
@@ -113,3 +114,13 @@ def test_a_micro_batch_of_many_files_starts_no_job_to_look_them_up(spark, scratc
     before = spark.conf.get(key)
     run_batches(stream_lines(spark, watched, 100), scratch, lambda batch, _: seen.append((batch.count(), int(spark.conf.get(key)))))
     assert seen[0][0] == 40 and seen[0][1] >= 100 and spark.conf.get(key) == before
+
+
+def test_large_tables_are_staged_by_more_tasks(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "table")
+    spark.range(200).write.parquet(path)
+    monkeypatch.setattr(staging, "BYTES_PER_TASK", 100)
+    monkeypatch.setattr(staging, "_write_partitions", lambda ordered, *_: tasks.append(ordered.rdd.getNumPartitions()) or {})
+    tasks = []
+    stage_as_file_stream(spark.read.parquet(path), "id", os.path.join(scratch, "w"), os.path.join(scratch, "s"), columns=[])
+    assert tasks[0] > int(spark.conf.get("spark.sql.shuffle.partitions"))

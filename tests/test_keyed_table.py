@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from countwise.streaming.sinks import EPOCH, KeyedTable
+from countwise.streaming import sinks
+from countwise.streaming.sinks import EPOCH, KeyedTable, latest_by_key
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
 
@@ -73,3 +74,20 @@ def test_merged_rows_hold_until_the_stream_changes_them(spark, table):
     put(spark, table(), 1, a=2)
     put(spark, table(), 2, b=6)
     assert rows(table().latest(spark)) == {"a": 2, "b": 6, "c": 7}
+
+
+def test_large_tables_are_read_by_more_tasks(spark, scratch, table, monkeypatch):
+    one = table()
+    put(spark, one, 0, a=1, b=2)
+    put(spark, one, 1, b=3)
+    monkeypatch.setattr(sinks, "BYTES_PER_TASK", 100)
+    latest = one.latest(spark)
+    assert rows(latest) == {"a": 1, "b": 3}
+    assert latest.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_latest_counts_are_found_without_a_sort(spark):
+    updates = spark.createDataFrame([("a", 1, 0), ("a", None, 2), ("b", 5, 1), ("a", 3, 1)], f"k string, n long, {EPOCH} long")
+    latest = latest_by_key(updates, ["k"])
+    assert rows(latest) == {"a": None, "b": 5}
+    assert "SortAggregate" not in latest._jdf.queryExecution().toString()
