@@ -1,9 +1,14 @@
 """The main text of web pages.
 
 A page's mark-up says which text belongs to the article and which to menus, footers, adverts and
-the like.  Where a page marks no article, its site decides about what is left: the word streams of
-the host's pages are joined and their suffixes sorted, long runs that recur on another page stand
-next to each other, blocks that such runs cover are boilerplate, and the unique ones are the article.
+the like.  The site then tells which text is boilerplate: the word streams of the host's pages are
+joined and their suffixes sorted, and long runs that recur on another page stand next to each other.
+
+* Where pages mark an article, the streams hold what stands beside it.  Blocks inside articles that
+  runs of these cover are boilerplate as well if most of the site's articles have them, such as a
+  notice put between two paragraphs.  Other repeats are none: articles quote each other.
+* Where pages mark no article, the streams hold all that may belong to one.  Blocks that repeated
+  runs cover are boilerplate, and the unique ones are the article.
 
 Suffixes are sorted by their first RUN words, which is enough: a longer repeat is a chain of such
 runs and covers the same words.  The pages of a large host are dealt over several suffix arrays,
@@ -23,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from countwise.llm.tables import written
+from countwise.llm.tables import sized, written
 from countwise.llm.words import find_words, slices
 
 #: Words of a run, and the number of different pages that make it boilerplate.
@@ -80,13 +85,18 @@ def tags(html: str) -> Iterator[tuple[int, int, str, str, str]]:
 
 
 def page_blocks(html: str) -> tuple[list[str], list[str]]:
-    """A page's text blocks: of the article, and others that may belong to one.
+    """A page's text blocks: of the article, and others that may belong to one."""
+    return page_parts(html)[:2]
+
+
+def page_parts(html: str) -> tuple[list[str], list[str], list[str]]:
+    """A page's text blocks: of the article, others that may belong to one, and all but the article's.
 
     A name such as sidebar can also describe the layout of an element that holds the article.  So
     articles inside named elements count, but only those inside the fewest: the comments or
     related posts of a page are often articles as well, one element further in.  Likewise, the other
     blocks are those inside no more named elements than most of the page's unmarked text.  Menus,
-    footers, forms and the like are in neither list.
+    footers, forms and the like are in neither of these.
     """
     found: list[tuple[int, int, str]] = []
     # Open elements: tag, zone (0 article, 1 beside it by name, 2 not marked, 3 beside it by kind), names around it.
@@ -148,32 +158,55 @@ def page_blocks(html: str) -> tuple[list[str], list[str]]:
         letters[names] += len(block) * (zone in (1, 2))
     most = max(letters, key=lambda names: (letters[names], -names), default=0)
     return ([block for zone, names, block in found if zone == 0 and names == fewest],
-            [block for zone, names, block in found if zone in (1, 2) and names <= most])
+            [block for zone, names, block in found if zone in (1, 2) and names <= most],
+            [block for zone, names, block in found if zone or names != fewest])
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (page_id, url, text, blocks): blocks only for a page that marks no article."""
+    """Rows (page_id, url, marked, blocks, beside): the blocks of the article and those beside it; for a page
+    that marks no article, all that may belong to one."""
     for batch in batches:
-        texts, blocks = [], []
+        marked, blocks, beside = [], [], []
         for html in batch["html"]:
-            article, others = page_blocks(html.as_py() or "")
-            texts.append("\n".join(article))
-            blocks.append(None if article or not others else others)
-        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()),
-                                          pa.array(blocks, pa.list_(pa.string()))],
-                                         names=["page_id", "url", "text", "blocks"])
+            article, others, rest = page_parts(html.as_py() or "")
+            marked.append(bool(article))
+            blocks.append(article or others)
+            beside.append(rest if article else [])
+        lists = [pa.array(column, pa.list_(pa.string())) for column in (blocks, beside)]
+        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(marked, pa.bool_()), *lists],
+                                         names=["page_id", "url", "marked", "blocks", "beside"])
 
 
-def _runs(blocks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _runs(blocks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The blocks' runs of RUN words (of a shorter block, all): block, first word, hash."""
     parts = []
-    for row, _, data, offsets in slices(pa.array(blocks, pa.string())):
+    for row, _, data, offsets in slices(blocks):
         words = find_words(data, offsets)
         block, at, run = words.shingles(words.hashes(), RUN)
         parts.append((block + row, at - words.first[block], run))
     return tuple(map(np.concatenate, zip(*parts))) if parts else (np.zeros(0, int),) * 3
 
 
+def _ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first and last run of every block that has RUN words: page, host, content, block, first, last."""
+    for batch in batches:
+        blocks = batch["blocks"]
+        begins = blocks.offsets.to_numpy() - blocks.offsets[0].as_py()
+        block, at, run = _runs(blocks.flatten())
+        order = np.lexsort((at, block))
+        block, run = block[order], run[order].astype(np.uint64).view(np.int64)
+        new = np.diff(block, prepend=-1) != 0
+        first, last = np.flatnonzero(new), np.flatnonzero(np.append(new[1:], True)[:len(new)])
+        # A shorter block has one run.  Names and headings stand in menus by nature.
+        long = first < last
+        first, last = first[long], last[long]
+        page = np.searchsorted(begins, block[first], "right") - 1
+        yield pa.RecordBatch.from_arrays(
+            [*(batch[name].take(pa.array(page)) for name in ("page", "host", "content")),
+             pa.array(block[first] - begins[page], pa.int64()), pa.array(run[first]), pa.array(run[last])],
+            names=["page", "host", "content", "block", "first", "last"])
+
+
 def suffix_ranks(words: np.ndarray, left: np.ndarray) -> np.ndarray:
     """Each suffix's place in the order of their first RUN words; equal ones share a place.
 
@@ -217,40 +250,73 @@ def _site_runs(host: tuple, pages: pa.Table) -> pa.Table:
 def _block_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for page, host, blocks in zip(batch["page"], batch["host"], batch["blocks"]):
-            block, at, run = _runs(blocks.as_py())
+            block, _, run = _runs(blocks.values)
             yield pa.RecordBatch.from_pydict({
                 "page": pa.array([page.as_py()] * len(block), pa.int64()),
                 "host": pa.array([host.as_py()] * len(block), pa.string()), "block": block.astype(np.int64),
                 "run": run.astype(np.uint64).view(np.int64)})
 
 
+def _repeated(pages: DataFrame) -> DataFrame:
+    """The runs that stand on PAGES or more different pages of a host: host, run, pages.  ``pages``: host, content, blocks.
+
+    Copies of a page, which have the same ``content``, count once.
+    """
+    different = pages.dropDuplicates(["host", "content"])
+    parts = different.groupBy("host").agg(F.ceil(F.sum(F.length(F.array_join("blocks", " ")) + 1) / PART).alias("parts"))
+    return (different.join(parts, "host").select("host", F.pmod("content", "parts").alias("part"), "blocks")
+            .groupBy("host", "part").applyInArrow(_site_runs, "host string, run long, pages long")
+            .groupBy("host", "run").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= PAGES))
+
+
+def _covered(pages: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The blocks (page, block) of which most runs are repeated.  ``pages``: page, host, blocks."""
+    return (pages.select("page", "host", "blocks").mapInArrow(_block_runs, "page long, host string, block long, run long")
+            .join(repeated.withColumn("again", F.lit(1)), ["host", "run"], "left")
+            .groupBy("page", "block").agg(F.avg(F.coalesce("again", F.lit(0))).alias("share"))
+            .where("share > 0.5").select("page", "block"))
+
+
+def _notices(marked: DataFrame) -> DataFrame:
+    """The blocks (page, block) inside articles that repeat what the site's pages have beside theirs.
+
+    Such a block starts and ends with a repeated run, which few blocks do, and only those are read as a
+    whole.  It stands in most of the site's articles, and in PAGES at least: adverts and lists beside articles
+    also show titles and lines of single ones.
+    """
+    repeated = written(_repeated(marked.where("size(beside) > 0").select("host", "content", F.col("beside").alias("blocks"))),
+                       "site-runs")
+    ends = marked.select("page", "host", "content", "blocks").mapInArrow(
+        _ends, "page long, host string, content long, block long, first long, last long")
+    for end in ("first", "last"):
+        ends = ends.join(repeated.select("host", F.col("run").alias(end)), ["host", end], "left_semi")
+    ends = written(ends, "notice-ends")
+    several = (ends.groupBy("host", "first", "last").agg(F.count_distinct("content").alias("articles"))
+               .join(marked.groupBy("host").agg(F.count_distinct("content").alias("all")), "host")
+               .where((F.col("articles") >= PAGES) & (2 * F.col("articles") > F.col("all"))))
+    found = ends.join(several, ["host", "first", "last"], "left_semi").select("page", "block")
+    read = marked.join(sized(found.select("page").distinct(), "pages-with-notices"), "page", "left_semi")
+    return _covered(read, repeated).join(found, ["page", "block"], "left_semi")
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, text (blocks joined by line breaks) and n_chars.
 
     White space inside a block becomes one space, character references are decoded, and a line
     break element ends a block.  A null or empty page has an empty text; pages without a host in their
-    url form one site.  A page that marks no article and has no block of its own keeps them all, since it
-    is rather a copy than nothing but boilerplate.
+    url form one site.  A page that has no block of its own keeps them all, since it is rather a copy than
+    nothing but boilerplate.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[^:/]+://([^/?#]+)", 1), F.lit("")))
+    lists = ArrayType(StringType())
     read = written(pages.select("page_id", "url", "html").mapInArrow(
-        _read, pages.select("page_id", "url").schema.add("text", "string").add("blocks", ArrayType(StringType()))), "page-texts")
-    done = read.where("blocks IS NULL").select("page_id", "url", "text")
-
-    unmarked = written(read.where("blocks IS NOT NULL").withColumn("host", host)
-                       .withColumn("page", F.monotonically_increasing_id()), "unmarked-pages")
-    # Copies of a page count once.
-    different = unmarked.withColumn("content", F.xxhash64("blocks")).dropDuplicates(["host", "content"])
-    parts = different.groupBy("host").agg(F.ceil(F.sum(F.length(F.array_join("blocks", " ")) + 1) / PART).alias("parts"))
-    repeated = (different.join(parts, "host").select("host", F.pmod("content", "parts").alias("part"), "blocks")
-                .groupBy("host", "part").applyInArrow(_site_runs, "host string, run long, pages long")
-                .groupBy("host", "run").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= PAGES).drop("pages"))
-    shares = (unmarked.select("page", "host", "blocks").mapInArrow(_block_runs, "page long, host string, block long, run long")
-              .join(repeated.withColumn("again", F.lit(1)), ["host", "run"], "left")
-              .groupBy("page", "block").agg(F.avg(F.coalesce("again", F.lit(0))).alias("share")))
-    boilerplate = shares.where("share > 0.5").groupBy("page").agg(F.collect_set("block").alias("boilerplate"))
-    own = F.filter("blocks", lambda _, at: ~F.array_contains(F.coalesce("boilerplate", F.array().cast("array<long>")),
-                                                             at.cast("long")))
-    kept = F.when(F.size(own) > 0, own).otherwise(F.col("blocks"))
-    rest = unmarked.join(boilerplate, "page", "left").select("page_id", "url", F.array_join(kept, "\n").alias("text"))
-    return done.unionByName(rest).withColumn("n_chars", F.length("text").cast("long"))
+        _read, pages.select("page_id", "url").schema.add("marked", "boolean").add("blocks", lists).add("beside", lists))
+        .withColumns({"host": host, "content": F.xxhash64("blocks"), "page": F.monotonically_increasing_id()}), "page-blocks")
+    unmarked = read.where("NOT marked AND size(blocks) > 0")
+    alike = _covered(unmarked, _repeated(unmarked.select("host", "content", "blocks")))
+    boilerplate = sized(alike.unionByName(_notices(read.where("marked")))
+                        .groupBy("page").agg(F.collect_set("block").alias("boilerplate")), "boilerplate")
+    own = F.filter("blocks", lambda _, at: ~F.array_contains("boilerplate", at.cast("long")))
+    kept = F.when(F.col("boilerplate").isNotNull() & (F.size(own) > 0), own).otherwise(F.col("blocks"))
+    return (read.join(boilerplate, "page", "left").select("page_id", "url", F.array_join(kept, "\n").alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))

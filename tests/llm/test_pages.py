@@ -52,3 +52,20 @@ def test_small_and_large_sites(spark, monkeypatch):
         monkeypatch.setattr(pages, "PART", part)
         found = {row["page_id"]: row["text"] for row in pages.main_text(frame).collect()}
         assert found == {0: "Own words of page 0,", 1: "Own words of page 1, and more", 9: "Alone on its site", 10: "Same text", 11: "Same text"}
+
+
+def test_notices_inside_articles_are_known_from_beside_others(spark):
+    notice = "Read all of our news every morning in your own mail box, free of charge"
+    quoted = "These words are quoted by five articles of this site and stand nowhere else on it"
+    shared = "These words stand in two articles and are shown beside two others of the site"
+    title = "A long title which the other pages of the site also show in their lists"
+    rows = [(k, f"<article><h1>Title {k}</h1><p>Own words of page {k}<p>{notice}<p>{quoted}<p>{shared if k < 2 else k}</article>")
+            for k in range(5)]
+    rows += [(k, f"<aside><p>{notice}<p>{title}<p>Title 1<p>{shared}</aside><article>Own words of page {k}</article>")
+             for k in range(5, 7)]
+    rows = [(k, f"http://n.org/{k}", html) for k, html in [*rows, (9, f"<article><h1>{title}</h1></article>")]]
+    rows += [(k, f"http://m.org/{k}", f"<article>{notice}</article>") for k in (7, 8)]
+    found = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {row["page_id"]: row["text"] for row in found.collect()} == {
+        k: f"Title {k}\nOwn words of page {k}\n{quoted}\n{shared if k < 2 else k}" for k in range(5)} | {
+        k: f"Own words of page {k}" for k in range(5, 7)} | {9: title, 7: notice, 8: notice}
