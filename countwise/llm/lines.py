@@ -79,11 +79,12 @@ class Texts:
 
 def segment_keys(texts: Texts, edits: int) -> tuple[np.ndarray, np.ndarray]:
     """The texts' entries in the segment index: text, key."""
-    return _keys(texts, edits, 0, lambda number, start: (start, start))
+    return _keys(texts, edits, 0, lambda number, start: (start, start), own=True)
 
 
 def substring_keys(texts: Texts, edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys under which each text finds linked texts that are as long or shorter: text, key."""
+    """The keys under which each text finds linked texts that are as long or shorter, besides those of its own
+    segments: text, key."""
     found = []
     for less in range(edits + 1):
         def places(number: int, start: np.ndarray, less: int = less) -> tuple[np.ndarray, np.ndarray]:
@@ -94,8 +95,8 @@ def substring_keys(texts: Texts, edits: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _keys(texts: Texts, edits: int, less: int, places) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of substrings for an index of texts shorter by ``less``."""
+def _keys(texts: Texts, edits: int, less: int, places, own: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of substrings for an index of texts shorter by ``less``.  ``own``: with the texts' own segments."""
     indexed = texts.size - less
     who, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for number in range(edits + 1):
@@ -103,7 +104,7 @@ def _keys(texts: Texts, edits: int, less: int, places) -> tuple[np.ndarray, np.n
         first, last = places(number, start)
         for shift in range(int((last - first).max(initial=-1)) + 1):
             at = first + shift
-            fits = np.flatnonzero((at <= last) & (at >= 0) & (at + end - start <= texts.size))
+            fits = np.flatnonzero((at <= last) & (at >= 0) & (at + end - start <= texts.size) & (own or less > 0 or at != start))
             begin = texts.start[fits] + at[fits]
             part = texts.hashing.of(begin, begin + (end - start)[fits])
             who.append(fits)
@@ -165,17 +166,38 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "text_hash", "line_no", "size", "line"])
 
 
-def _keyed(find):
-    """Rows (key, line, sketch) for the keys that ``find`` gives each line."""
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, lines, _ in _lines(batch["text"]):
-                texts = Texts(list({line for line in lines if len(line) >= LEAST_CHARACTERS}))
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, line, sketch, held): the keys under which each line looks for others, and whether it is held there."""
+    for batch in batches:
+        for _, lines, _ in _lines(batch["text"]):
+            texts = Texts(list({line for line in lines if len(line) >= LEAST_CHARACTERS}))
+            names, sketches = texts.keys(), texts.sketches()
+            for held, find in ((True, segment_keys), (False, substring_keys)):
                 who, keys = find(texts, EDITS)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(column.view(np.int64)) for column in (keys, texts.keys()[who], texts.sketches()[who])],
-                    names=["key", "line", "sketch"])
-    return scan
+                    [*(pa.array(column.view(np.int64)) for column in (keys, names[who], sketches[who])),
+                     pa.array(np.full(len(who), held))], names=["key", "line", "sketch", "held"])
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by key, held (first) and line: one for each line, and only keys that hold a line and have another."""
+    last, joined, holds = None, False, False
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks().to_batches()[0]
+        key, line = rows["key"].to_numpy(), rows["line"].to_numpy()
+        new = np.ones(len(rows), bool)
+        new[1:] = (key[1:] != key[:-1]) | (line[1:] != line[:-1])
+        rows, key = rows.filter(pa.array(new)), key[new]
+        same = np.concatenate([[joined], key[1:] == key[:-1], [False]])
+        held = rows["held"].to_numpy(zero_copy_only=False)
+        if last is not None:
+            held[0] = holds
+        start = np.maximum.accumulate(np.where(same[:-1], 0, np.arange(len(rows))))
+        kept = (same[:-1] | same[1:]) & held[start]
+        last, joined, holds = rows.slice(len(rows) - 1), bool(same[-2]), bool(held[start[-1]])
+        yield rows.slice(0, len(rows) - 1).filter(pa.array(kept[:-1]))
+    if joined and holds:
+        yield last
 
 
 def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,16 +242,11 @@ def groups(texts: DataFrame, lines: DataFrame) -> DataFrame:
     each round; that joins most of a large group of variants.  Then all that meet and are still in
     different groups are compared, which finds every link that could join two groups.
     """
-    def keyed(find, held: bool) -> DataFrame:
-        rows = texts.select("text").mapInArrow(_keyed(find), "key long, line long, sketch long")
-        return rows.withColumn("held", F.lit(held))
-
-    met = (keyed(segment_keys, True).unionByName(keyed(substring_keys, False))
-           .repartition(spread(texts.sparkSession), "key").distinct())
     # Most keys belong to one line alone.
-    shared = (met.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"), F.bool_or("held").alias("held"))
-              .where("low < high AND held").select("key"))
-    kept = written(met.join(shared, "key", "left_semi"), "shared-line-keys")
+    order = ["key", F.desc("held"), "line"]
+    kept = written(texts.select("text").mapInArrow(_keyed, "key long, line long, sketch long, held boolean")
+                   .repartition(spread(texts.sparkSession), "key").sortWithinPartitions(*order)
+                   .mapInArrow(_shared, "key long, line long, sketch long, held boolean"), "shared-line-keys")
     differing = F.col("held.sketch").bitwiseXOR(F.col("sought.sketch"))
     letters = (1 << _LETTER_BITS) - 1
     alike = ((F.bit_count(differing.bitwiseAND(F.lit(letters))) <= 2 * EDITS)
@@ -243,7 +260,7 @@ def groups(texts: DataFrame, lines: DataFrame) -> DataFrame:
             one = (one.groupBy("key").agg(F.min(F.struct(F.xxhash64("line", F.lit(number)).alias("turn"), "line", "sketch", "component"))
                                           .alias("first")).select("key", "first.*"))
         meeting = (F.col("held.key") == F.col("sought.key")) & (F.col("held.component") != F.col("sought.component")) & alike
-        new = _linked(one.alias("held").join(named.where("NOT held").alias("sought"), meeting).select(*pair), texts, lines)
+        new = _linked(one.alias("held").join(named.alias("sought"), meeting).select(*pair), texts, lines)
         links = new if links is None else links.unionByName(new)
         found = components(links)
     discard(kept)
