@@ -21,7 +21,7 @@ def good_documents(spark: SparkSession, documents: DataFrame, tables: str) -> Da
 
 
 def original_lines(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
-    """Without lines that recur from earlier documents; copies are marked and stay whole."""
+    """Without lines that recur from earlier documents; near duplicates of one are marked as copies."""
     return lines.without_repeated_lines(documents)
 
 

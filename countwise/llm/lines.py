@@ -156,14 +156,14 @@ def within_edits(first: list[str], second: list[str], edits: int) -> np.ndarray:
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line: doc_id, text_hash, line_no, size and, unless it is blank, line."""
+    """Every line: turn, doc_id, text_hash, line_no, size and, unless it is blank, line."""
     for batch in batches:
         for rows, lines, numbers in _lines(batch["text"]):
             texts = Texts(lines)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(rows)), batch["text_hash"].take(pa.array(rows)), pa.array(numbers),
+                [*(batch[name].take(pa.array(rows)) for name in ("turn", "doc_id", "text_hash")), pa.array(numbers),
                  pa.array(texts.size), pa.array(texts.keys().view(np.int64), mask=texts.size == 0)],
-                names=["doc_id", "text_hash", "line_no", "size", "line"])
+                names=["turn", "doc_id", "text_hash", "line_no", "size", "line"])
 
 
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,13 +276,17 @@ def line_classes(documents: DataFrame) -> DataFrame:
     Lines under LEAST_CHARACTERS are in one class when they are equal.  Blank lines belong to no
     class: null, 0 and false.  A null text is one blank line.  Documents without a doc_id are left out; rows that repeat a document count as one.
     """
-    texts = (documents.where("doc_id IS NOT NULL")
-             .select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text"))
-    lines = written(texts.mapInArrow(_index, "doc_id long, text_hash long, line_no long, size long, line long"), "lines")
+    return _classes(documents.where("doc_id IS NOT NULL").select(
+        F.lit(0).alias("turn"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text"))
+
+
+def _classes(texts: DataFrame) -> DataFrame:
+    """``line_classes`` of texts (turn, doc_id, text_hash, text), of which those with a lower turn come first."""
+    lines = written(texts.mapInArrow(_index, "turn int, doc_id long, text_hash long, line_no long, size long, line long"), "lines")
     taking_part = lines.where("line IS NOT NULL")
     known = groups(texts, taking_part).withColumnRenamed("node", "line")
     # The first place of each text, then of each class.
-    place = F.struct("doc_id", "line_no")
+    place = F.struct("turn", "doc_id", "line_no")
     firsts = (taking_part.groupBy("line").agg(F.min(place).alias("first")).join(known, "line", "left")
               .withColumn("component", F.coalesce("component", "line")))
     firsts = firsts.join(firsts.groupBy("component").agg(F.min("first").alias("class"), F.count("*").alias("n_texts")), "component")
@@ -296,25 +300,28 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without lines that stand in an earlier one, or earlier in the same; of lines
     under LEAST_CHARACTERS, only sentences are removed.
 
-    A near duplicate of an earlier document is a copy as a whole: it keeps its lines, and copy_of
-    (null for all others) names the first document of its group, so that it can be removed even
-    where that one lost lines.  Lines of copies don't count as earlier ones, since they may go
-    with the copy.  n_chars, if there, follows the text.
+    For a near duplicate of an earlier document, copy_of (null for all others) names the first document of its
+    group, so that it can be removed even where that one lost lines.  Copies lose their repeated lines as well,
+    but come after all other documents: no line is removed because only a copy has it, which may go as a whole.
+    Documents without a doc_id come last.  n_chars, if there, follows the text.
     """
-    text_hash, found = free_name(documents, "text_hash"), free_name(documents, "flags")
+    text_hash, found, key = (free_name(documents, name) for name in ("text_hash", "flags", "key"))
     copies = sized(near_duplicate_groups(documents).where("doc_id <> component_id")
                    .groupBy("doc_id").agg(F.min("component_id").alias("copy_of")), "copies")
-    flags = (line_classes(documents.join(copies, "doc_id", "left_anti")).groupBy("doc_id", "text_hash")
+    marked = (documents.drop("copy_of").join(copies, "doc_id", "left").withColumn(text_hash, F.xxhash64("text"))
+              .withColumn(key, F.coalesce(F.col("doc_id").cast("long"), text_hash)))
+    turn = F.when(F.col("doc_id").isNull(), 2).when(F.col("copy_of").isNotNull(), 1).otherwise(0)
+    flags = (_classes(marked.select(turn.alias("turn"), F.col(key).alias("doc_id"), F.col(text_hash).alias("text_hash"), "text"))
+             .groupBy("doc_id", "text_hash")
              .agg(F.bool_or("repeats").alias("any"),
                   F.sort_array(F.collect_set(F.struct("line_no", "repeats", "size"))).alias("flags"))
-             .where("any").select("doc_id", F.col("text_hash").alias(text_hash), F.col("flags").alias(found)))
+             .where("any").select(F.col("doc_id").alias(key), F.col("text_hash").alias(text_hash), F.col("flags").alias(found)))
 
     def removed(line: Column, flag: Column) -> Column:
         return flag["repeats"] & ((flag["size"] >= LEAST_CHARACTERS) | line.rlike(_SENTENCE))
     cut = F.zip_with(F.split("text", "\n", -1), found, lambda line, flag: F.when(~removed(line, flag), line))
     text = F.when(F.col(found).isNull(), F.col("text")).otherwise(F.array_join(cut, "\n"))
-    changed = (documents.drop("copy_of").withColumn(text_hash, F.xxhash64("text"))
-               .join(flags, ["doc_id", text_hash], "left").join(copies, "doc_id", "left").withColumn("text", text))
+    changed = marked.join(flags, [key, text_hash], "left").withColumn("text", text)
     if "n_chars" in documents.columns:
         changed = changed.withColumn("n_chars", F.when(F.col(found).isNull(), F.col("n_chars"))
                                      .otherwise(F.length("text").cast("long")))

@@ -121,7 +121,7 @@ def test_repeated_lines(spark, nothing):
     assert [classes[k]["class_doc_id"] for k in ((1, 0), (2, 1), (3, 0), (4, 0), (4, 1))] == [1, 1, 1, 1, 1]
     assert classes[1, 0]["n_texts"] == 3 and classes[2, 2]["class_doc_id"] == 2
     kept = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(frame).collect()}
-    assert kept == {1: rows[0][1], 2: f"{own[1]}\nshort", 3: f"{own[2]}\n\n", 4: rows[3][1], 5: None, 6: ""}
+    assert kept == {1: rows[0][1], 2: f"{own[1]}\nshort", 3: f"{own[2]}\n\n", 4: "", 5: None, 6: ""}
     assert lines.line_classes(nothing).count() == 0
 
 
@@ -134,6 +134,14 @@ def test_short_lines_have_classes_and_repeated_sentences_go(spark):
     assert [found[k]["text"] for k in range(3)] == [rows[0][1]] + [f"{prose(50 + k, 20)}\n}}\n" for k in (1, 2)]
 
 
+def test_lines_only_copies_share_stay_and_documents_without_an_id_lose_theirs(spark):
+    own, added, last = prose(41, 90), prose(42, 8), prose(43, 30)
+    rows = [(1, own), (2, f"{own}\n{added}"), (3, f"{last}\n{added}"), (None, f"{added}\nNothing else has these words in a line")]
+    found = by_id(lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {k: (row["text"], row["copy_of"]) for k, row in found.items()} == {
+        1: (own, None), 2: ("", 1), 3: (rows[2][1], None), None: ("Nothing else has these words in a line", None)}
+
+
 def test_copies_stay_whole_and_other_repeats_are_cut(spark):
     shared = [prose(k, 12) for k in range(20, 26)]
     own = [prose(k, n) for k, n in ((31, 40), (32, 40), (33, 8), (34, 90))]
@@ -144,7 +152,7 @@ def test_copies_stay_whole_and_other_repeats_are_cut(spark):
     cut = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     found = by_id(cut)
     assert {k: (row["text"], row["copy_of"]) for k, row in found.items()} == {
-        1: (rows[0][1], None), 2: (rows[1][1], None), 3: (own[2], None), 4: (own[3], None), 5: (rows[4][1], 4)}
+        1: (rows[0][1], None), 2: (rows[1][1], None), 3: (own[2], None), 4: (own[3], None), 5: (f"{own[3]} and more", 4)}
     kept = corpus_pipeline.distinct_documents(spark, cut, "")
     assert {row["doc_id"] for row in kept.collect()} == {1, 2, 3, 4} and kept.columns == ["doc_id", "text"]
 
