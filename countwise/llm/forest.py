@@ -38,8 +38,8 @@ HASHES = ORDERS * DEPTH
 #: Bits of a label after the values that a region shares.
 _BEYOND = 8 * (DEPTH - LEAST_DEPTH)
 #: How many places before and after a text in an order its candidates stand, from and to, in one pass after
-#: another.  The first pass joins most texts to a group, so that few are left for the wider one.
-PLACES = (1, 2), (3, 16)
+#: another.  Each pass joins texts to groups, so that few are left for the wider ones.
+PLACES = (1, 1), (2, 3), (4, 16)
 
 _FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 
