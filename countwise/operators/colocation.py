@@ -18,6 +18,8 @@ an adjacent bucket:
 * the explicit pair list is a band join on (place, bucket) against the
   three neighbour buckets, after collapsing repeated records into weights;
   each pair is found exactly once and then expanded to its multiplicity;
+* distinct partners are counted from each entity's stays, and a busy place is
+  split into parts, so that no pair is shuffled or stored;
 * counts at any time use the closed form n * (N - n) per entity and place,
   with the place totals joined back (no window over a whole place).
 """
@@ -26,6 +28,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from countwise.operators.partners import count_partners
+
+#: Records of a place whose entities are held together while their partners are counted.
+PART_RECORDS = 500_000
 
 
 def _cols(names) -> list[str]:
@@ -126,31 +134,31 @@ def pairs_within_gap(df: DataFrame, place, entity: str, time: str, gap: int,
 
 
 def partner_counts_within_gap(df: DataFrame, place, entity: str, time: str, gap: int,
-                              out: str = "partners") -> DataFrame:
+                              out: str = "partners", part_records: int = PART_RECORDS) -> DataFrame:
     """Per (place, entity): how many distinct other entities had a record at
     the place within ``gap`` of one of the entity's records; positive only.
 
     Records are first reduced to an entity's earliest and latest time in each
     bucket.  Entities in one bucket always meet; those in neighbouring ones
     do if the later's earliest time is within the gap of the other's latest.
+    A place with more than ``part_records`` records is counted in parts.
     """
     places = _cols(place)
-    width = max(int(gap), 1)
-    stays = (df.select(*places, entity, _bucket(time, gap).alias("__b"), _offset(time, gap).alias("__t"))
-             .groupBy(*places, entity, "__b").agg(F.min("__t").alias("__first"), F.max("__t").alias("__last")))
-    left = stays.select(*places, "__b", F.col(entity).alias("__one"), "__last")
-    right = stays.select(*places, F.col("__b").alias("__home"), F.col(entity).alias("__other"), "__first")
-
-    def met(k: int) -> DataFrame:
-        later = right.withColumn("__b", F.try_add(F.col("__home"), F.lit(-k).cast("bigint")))
-        near = F.lit(True) if k == 0 else F.col("__first") + k * width - F.col("__last") <= gap
-        return left.join(later, places + ["__b"]).where((F.col("__one") != F.col("__other")) & near)
-
-    same = met(0).select(*places, F.col("__one").alias(entity), F.col("__other").alias("__partner"))
-    after = met(1)
-    pairs = (same.unionByName(after.select(*places, F.col("__one").alias(entity), F.col("__other").alias("__partner")))
-             .unionByName(after.select(*places, F.col("__other").alias(entity), F.col("__one").alias("__partner"))))
-    return pairs.distinct().groupBy(*places, entity).agg(F.count(F.lit(1)).alias(out))
+    records = df.select(*places, entity, F.col(time).cast("bigint").alias("__t")).dropna()
+    stays = (records.withColumn("__b", _bucket("__t", gap)).repartition(*places, entity).groupBy(*places, entity, "__b")
+             .agg(F.min("__t").alias("first"), F.max("__t").alias("last")))
+    visitors = stays.groupBy(*places, entity).agg(F.collect_list(F.struct("first", "last")).alias("__stays"))
+    busy = (records.groupBy(*places).agg(F.ceil(F.count(F.lit(1)) / part_records).cast("int").alias("__parts"))
+            .where("__parts > 1"))
+    parts = F.coalesce("__parts", F.lit(1))
+    rows = (visitors.join(F.broadcast(busy), places, "left").withColumn("__home", F.pmod(F.hash(entity), parts))
+            .withColumn("__part", F.explode(F.sequence(F.lit(0), parts - 1)))
+            .select(*places, "__part", (F.col("__home") == F.col("__part")).alias("__own"), entity, "__stays"))
+    keys = [*places, "__part"]
+    found = T.StructType([*[rows.schema[name] for name in [*keys, entity]], T.StructField("__met", T.LongType())])
+    met = (rows.repartition(*keys).sortWithinPartitions(*keys, F.desc("__own"))
+           .mapInArrow(count_partners(keys, entity, int(gap)), found))
+    return met.groupBy(*places, entity).agg(F.sum("__met").alias(out))
 
 
 def pair_counts_any_time(df: DataFrame, place, entity: str, out: str = "pairs") -> DataFrame:

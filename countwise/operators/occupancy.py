@@ -175,8 +175,8 @@ def capture_headcount(df: DataFrame, gap_micros: int = GAP_MICROS) -> DataFrame:
 
 def capture_partners(df: DataFrame, gap_micros: int = GAP_MICROS) -> DataFrame:
     """Per (lng_lat, mac): distinct other devices captured there within the gap."""
-    caps = distinct_captures(df).withColumn("__t", time_micros(TIME))
-    return colocation.partner_counts_within_gap(caps.drop(TIME), PLACE, ENTITY, "__t", gap_micros)
+    caps = complete_rows(df, ENTITY, TIME, PLACE).select(PLACE, ENTITY, time_micros(TIME).alias("__t"))
+    return colocation.partner_counts_within_gap(caps, PLACE, ENTITY, "__t", gap_micros)
 
 
 def coincident_messages(df: DataFrame) -> DataFrame:

@@ -118,3 +118,30 @@ def test_colocation_plans_have_no_cartesian_product(spark):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_partners_of_a_busy_place_are_counted_in_parts_without_pairs(spark):
+    # made-up visits: 60 devices of which any two can meet in each of 40 minutes, and a quiet place
+    rows = [("busy", f"m{i % 60}", i * 7 % 2400) for i in range(3000)] + [("quiet", "m1", 0), ("quiet", "m2", 60), ("quiet", "m3", 121)]
+    df = spark.createDataFrame(rows, "p string, e string, t long")
+    met = {}
+    for p, e, t in set(rows):
+        met.setdefault((p, e), set()).update(o for q, o, u in set(rows) if q == p and o != e and abs(t - u) <= 60)
+    want = {who: len(others) for who, others in met.items() if others}
+    for part_records in (7, 500, 10_000):
+        counts = colocation.partner_counts_within_gap(df, "p", "e", "t", 60, part_records=part_records)
+        assert {(p, e): n for p, e, n in counts.collect()} == want
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "__other" not in plan and plan.count("Join") == 1, "visitors are joined with their place's size only"
+
+
+def test_partners_do_not_depend_on_batches(spark):
+    frame = spark.range(400).selectExpr("if(id % 3 = 0, double('NaN'), id % 3) AS p", "id % 50 AS e", "id * 13 % 977 AS t")
+    counted = []
+    for size in ("3", "10000"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        try:
+            counted.append(sorted(map(str, colocation.partner_counts_within_gap(frame, "p", "e", "t", 60, part_records=40).collect())))
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert counted[0] == counted[1] and counted[0]
